@@ -101,13 +101,28 @@ def usage_by_child(listing: DataFrame, root: str) -> DataFrame:
 
 
 def directory_sizes(listing: DataFrame) -> DataFrame:
-    """Every existing directory with the count and bytes of distinct files below it."""
-    f = files(listing).select("path", "length")
-    contributions = f.select(F.explode(proper_ancestors(F.col("path"))).alias("dir"), F.lit(1).alias("n"), F.col("length").alias("b"))
-    dir_rows = listing.where(F.col("kind") == "dir").select(F.col("path").alias("dir"))
-    dir_anc = listing.where(F.col("kind") == "dir").select(F.explode(proper_ancestors(F.col("path"))).alias("dir"))
-    zeros = dir_rows.unionByName(dir_anc).select("dir", F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("b"))
-    return contributions.unionByName(zeros).groupBy("dir").agg(
+    """Every existing directory with the count and bytes of distinct files below it.
+
+    One scan: after de-duplicating paths, each entry emits one row per
+    proper ancestor (counting it there if it is a file) and a directory row
+    emits a zero row for itself; a single grouped shuffle sums them.
+    """
+    entries = distinct_entries(listing.select("path", "kind", "length"))
+    is_file = F.col("kind") == "file"
+    up = F.transform(
+        proper_ancestors(F.col("path")),
+        lambda a: F.struct(
+            a.alias("dir"),
+            F.when(is_file, 1).otherwise(0).alias("n"),
+            F.when(is_file, F.col("length")).otherwise(F.lit(0).cast("bigint")).alias("b"),
+        ),
+    )
+    own = F.when(
+        F.col("kind") == "dir",
+        F.array(F.struct(F.col("path").alias("dir"), F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("b"))),
+    ).otherwise(F.array().cast("array<struct<dir:string,n:int,b:bigint>>"))
+    rows = entries.select(F.inline(F.concat(up, own)))
+    return rows.groupBy("dir").agg(
         F.sum("n").cast("bigint").alias("files"), F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes")
     )
 

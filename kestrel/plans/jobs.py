@@ -248,7 +248,7 @@ kmeans_scores_2d = _kmeans_query("scores_2d", "score_lines")
 kmeans_scores_3d = _kmeans_query("scores_3d", "score_lines")
 
 
-def kmeans_reference_text(spark: SparkSession, tables: str) -> DataFrame:
+def kmeans_printed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The printed lines of all four one-step jobs: ``job``, ``cluster_id``, ``line``.
 
     Centroids print as the JVM prints doubles ('3.0', '1.0E7'), or with two

@@ -20,19 +20,29 @@ class OutputExistsError(RuntimeError):
     """The target folder of a write that must create it already exists."""
 
 
+# Folders created by ``write_lines`` in this process.  Only these may be
+# replaced: an overwrite never removes data that this process did not write.
+_created: set[str] = set()
+
+
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", line_col: str | None = None) -> None:
     """Write one line per row of a single string column.
 
-    ``mode`` is ``errorifexists`` (refuse an existing folder), ``overwrite``
-    or ``append``.
+    ``mode`` is ``errorifexists`` (refuse an existing folder), ``append``
+    (add part files) or ``overwrite`` (replace the part files of a folder
+    that this process created, or create it).
     """
-    col = line_col or df.columns[0]
-    if mode in ("error", "errorifexists"):
-        from kestrel.session import path_exists
+    from kestrel.session import path_exists
 
-        if path_exists(df.sparkSession, path):
-            raise OutputExistsError(f"output folder already exists: {path}")
+    col = line_col or df.columns[0]
+    exists = path_exists(df.sparkSession, path)
+    if mode in ("error", "errorifexists") and exists:
+        raise OutputExistsError(f"output folder already exists: {path}")
+    if mode == "overwrite" and exists and path not in _created:
+        raise OutputExistsError(f"refusing to replace a folder this process did not create: {path}")
     df.select(F.col(col).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
+    if not exists:
+        _created.add(path)
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:

@@ -2,10 +2,11 @@
 
 The aggregate's state lives in the query's checkpoint, so a stopped query
 resumes where it left off without losing or double-counting input.  After
-each micro-batch the keys it changed are published under
-``<output>/batch_id=<n>``; a retried batch overwrites its own folder, so
-publishing is idempotent.  The current result is, per key, the row of the
-latest batch that changed it.
+each micro-batch the keys it changed are appended under
+``<output>/batch_id=<n>``.  A batch replayed after a failure recomputes the
+same rows from the same offsets and state, so a second copy changes nothing:
+the current result is, per key, the value of the latest batch that changed
+it.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def publish_changes(output: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's changed rows to its own folder."""
+    """A ``foreachBatch`` function appending each batch's changed rows to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
     return write
 
