@@ -19,8 +19,13 @@ from kestrel.functions.paths import name, parent, proper_ancestors, strip_traili
 
 
 def distinct_entries(listing: DataFrame) -> DataFrame:
-    """One row per path."""
-    return listing.dropDuplicates(["path"])
+    """One row per path.
+
+    Repeated rows of a path are whole copies, so ``distinct`` over the
+    selected columns keeps one per path; it plans as a hash aggregate,
+    where keeping the first row per path would need a sort.
+    """
+    return listing.distinct()
 
 
 def files(listing: DataFrame) -> DataFrame:
