@@ -148,3 +148,18 @@ def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 5
     history = iterate(points, coords, seeds, max_steps=max_steps, tol=0.0)
     last = history[-1]
     return last.centroids, last.n_points
+
+
+def cluster_quality(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence[float]]) -> DataFrame:
+    """One step's clusters with their spread around the new centroid.
+
+    ``(cluster_id, n_points, sse, radius)``: ``sse`` is the sum of squared
+    distances to the cluster mean (from population variances, one pass),
+    ``radius`` the largest distance to the seed the points were assigned to.
+    """
+    assigned = assign(points, coords, centroids)
+    return assigned.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        (sum((F.var_pop(c) for c in coords), F.lit(0.0)) * F.count(F.lit(1))).alias("sse"),
+        F.sqrt(F.max("dist")).alias("radius"),
+    )

@@ -184,3 +184,10 @@ def size_quantiles(listing: DataFrame, qs: list[float], accuracy: int = 10000) -
     arr = F.array(*[F.lit(q) for q in qs])
     est = files(listing).agg(F.percentile_approx("length", arr, accuracy).alias("v"))
     return est.select(F.inline(F.arrays_zip(arr.alias("q"), F.col("v").alias("length"))))
+
+
+def usage_by_owner(listing: DataFrame) -> DataFrame:
+    """``(owner, files, bytes)`` over distinct files; a null owner is one group."""
+    return files(listing.select("path", "kind", "length", "owner")).groupBy("owner").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")
+    )

@@ -85,3 +85,30 @@ def customers_ranked(totals: DataFrame) -> DataFrame:
     """Customer totals with ``rank`` by total descending (nulls last), then id."""
     order = [F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc_nulls_first()]
     return with_position(totals, order, "rank")
+
+
+def resent(txns: DataFrame) -> DataFrame:
+    """Transaction ids found in more than one source file.
+
+    ``(txn_id, n_files, n_rows, first_file)``: re-sent transactions and
+    re-delivered files are counted by every report each time they arrive;
+    this shows where.  Needs ``file_path`` on the rows.
+    """
+    per_id = txns.groupBy("txn_id").agg(
+        F.count_distinct("file_path").alias("n_files"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("file_path").alias("first_file"),
+    )
+    return per_id.where(F.col("n_files") > 1)
+
+
+# An ISO date with a real month; other layouts give no month.
+ISO_DATE = r"\A[0-9]{4}-(0[1-9]|1[0-2])-[0-9]{2}\z"
+
+
+def monthly_category_sales(valid_txns: DataFrame) -> DataFrame:
+    """``(month, category, total_sales, txn_count)``; month is 'yyyy-MM', null for other date layouts."""
+    month = F.when(F.col("date").rlike(ISO_DATE), F.substring("date", 1, 7))
+    return valid_txns.groupBy(month.alias("month"), "category").agg(
+        F.sum(line_total()).alias("total_sales"), F.count(F.lit(1)).alias("txn_count")
+    )

@@ -152,6 +152,11 @@ def kmeans_text_output(spark: SparkSession, tables: str) -> DataFrame:
     return res.select("cluster_id", line.alias("line"))
 
 
+def kmeans_cluster_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Size, squared error and radius of each cluster of the 3-D two-seed step."""
+    return K.cluster_quality(scan_scores_csv(spark, tables), SCORE3, SCORES_3D_SEEDS)
+
+
 def _iteration_frame(spark: SparkSession, coords: list[str], history: list[K.StepResult]) -> DataFrame:
     last = history[-1]
     rows = [
@@ -325,3 +330,13 @@ KMEANS_POINTS_COMMA_SQL = _step_sql(SCAN_POINTS_COMMA_SQL, XY, COMMA_SEEDS)
 KMEANS_POINTS_SPACE_SQL = _step_sql(SCAN_POINTS_SPACE_SQL, XY, SPACE_SEEDS)
 KMEANS_SCORES_2D_SQL = _step_sql(SCAN_SCORES_SPACE_SQL, SCORE2, SCORES_2D_SEEDS)
 KMEANS_SCORES_3D_SQL = _step_sql(SCAN_SCORES_CSV_SQL, SCORE3, SCORES_3D_SEEDS)
+
+_ASSIGNED_3D = _assign2_sql(SCAN_SCORES_CSV_SQL, SCORE3, SCORES_3D_SEEDS, "math, science, english")
+KMEANS_CLUSTER_QUALITY_SQL = f"""
+WITH a AS ({_ASSIGNED_3D}),
+m AS (SELECT cluster_id, AVG(math) AS mm, AVG(science) AS ms, AVG(english) AS me FROM a GROUP BY cluster_id)
+SELECT CAST(a.cluster_id AS INTEGER) AS cluster_id, COUNT(*) AS n_points,
+  SUM((math - mm) * (math - mm) + (science - ms) * (science - ms) + (english - me) * (english - me)) AS sse,
+  sqrt(MAX(dist)) AS radius
+FROM a JOIN m USING (cluster_id) GROUP BY a.cluster_id
+"""

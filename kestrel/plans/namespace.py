@@ -63,6 +63,11 @@ def file_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return N.size_quantiles(_listing(spark, tables), FILE_SIZE_QS)
 
 
+def owner_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and bytes per owner across the namespace."""
+    return N.usage_by_owner(read_table(spark, tables, "fs_entries"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``fs_entries`` and ``path_manifest``.
 
@@ -134,3 +139,7 @@ WITH m AS (
 )
 SELECT check_id, path, kind, CASE WHEN expected_kind IS NOT NULL THEN kind = expected_kind END AS agrees FROM k
 """
+OWNER_USAGE_SQL = f"""
+SELECT owner, COUNT(*) AS files, CAST(SUM(length) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT path, kind, length, owner FROM fs_entries) WHERE kind = 'file' GROUP BY owner
+"""

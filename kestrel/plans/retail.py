@@ -84,6 +84,17 @@ def approx_distinct_customers(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def resent_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid transaction ids that arrived in more than one file."""
+    return R.resent(valid_transactions(spark, tables).select("file_path", "txn_id"))
+
+
+def monthly_category_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales and row counts per transaction month and category."""
+    valid = valid_transactions(spark, tables).select("date", "category", "quantity", "price")
+    return R.monthly_category_sales(valid)
+
+
 # Quantiles asked of per-customer totals.
 SPEND_QUANTILES = [0.5, 0.9, 0.99]
 
@@ -171,3 +182,14 @@ DUMP_TUPLES_SQL = f"""
 SELECT '(' || COALESCE(category, '') || ',' || COALESCE(CAST(total_sales AS VARCHAR), '') || ')' AS line
 FROM ({CATEGORY_SALES_SQL})
 """
+RESENT_TRANSACTIONS_SQL = f"""
+{_VALID_CTE}
+SELECT txn_id, COUNT(DISTINCT file_path) AS n_files, COUNT(*) AS n_rows, MIN(file_path) AS first_file
+FROM valid GROUP BY txn_id HAVING COUNT(DISTINCT file_path) > 1
+"""
+MONTHLY_CATEGORY_SALES_SQL = f"""
+{_VALID_CTE}
+SELECT CASE WHEN regexp_full_match(date, '[0-9]{{4}}-(0[1-9]|1[0-2])-[0-9]{{2}}') THEN substr(date, 1, 7) END AS month,
+  category, CAST(SUM({_TOTAL_SQL}) AS BIGINT) AS total_sales, COUNT(*) AS txn_count
+FROM valid GROUP BY 1, 2
+"""

@@ -20,6 +20,10 @@ CASES = [
     (retail.top_category, retail.TOP_CATEGORY_SQL),
     (retail.customers_ranked, retail.CUSTOMERS_RANKED_SQL),
     (retail.check_txn_fields, retail.CHECK_TXN_FIELDS_SQL),
+    (retail.resent_transactions, retail.RESENT_TRANSACTIONS_SQL),
+    (retail.monthly_category_sales, retail.MONTHLY_CATEGORY_SALES_SQL),
+    (namespace.owner_usage, namespace.OWNER_USAGE_SQL),
+    (clustering.kmeans_cluster_quality, clustering.KMEANS_CLUSTER_QUALITY_SQL),
     (text.tokens, text.TOKENS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_sorted, text.WORD_COUNT_SORTED_SQL),
