@@ -53,27 +53,31 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     return top.select("word", "count", rank.cast("int").alias("rank"))
 
 
-def totals(lines: DataFrame, counts: DataFrame, line_col: str = "line") -> DataFrame:
+def totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row: ``lines``, ``blank_lines``, ``tokens``, ``distinct_words``.
 
-    The line figures and the distinct-word figure come from two aggregates
-    that are stacked and summed, rather than joined.
+    One pass: every line emits a null-word row carrying its line figures and
+    one row per token; a grouped count per word (the null group folded
+    map-side like any frequent word) then sums to the four figures.
     """
-    n = F.size(token_array(F.col(line_col)))
-    per_line = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(n == 0, 1)).alias("blank_lines"),
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("tokens"),
-        F.lit(0).cast("bigint").alias("distinct_words"),
+    toks = token_array(F.col(line_col))
+    line_row = F.array(F.struct(
+        F.lit(None).cast("string").alias("word"),
+        F.lit(1).alias("is_line"),
+        F.when(F.size(toks) == 0, 1).otherwise(0).alias("is_blank"),
+    ))
+    token_rows = F.transform(toks, lambda w: F.struct(w.alias("word"), F.lit(0).alias("is_line"), F.lit(0).alias("is_blank")))
+    rows = lines.select(F.inline(F.concat(line_row, token_rows)))
+    per_word = rows.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("is_line").alias("lines"), F.sum("is_blank").alias("blank")
     )
-    distinct = counts.agg(
-        F.lit(0).cast("bigint").alias("lines"),
-        F.lit(0).cast("bigint").alias("blank_lines"),
-        F.lit(0).cast("bigint").alias("tokens"),
-        F.count(F.lit(1)).alias("distinct_words"),
+    word = F.col("word").isNotNull()
+    return per_word.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("blank"), F.lit(0)).cast("bigint").alias("blank_lines"),
+        F.coalesce(F.sum(F.when(word, F.col("n"))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count(F.when(word, 1)).cast("bigint").alias("distinct_words"),
     )
-    both = per_line.unionByName(distinct)
-    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in ("lines", "blank_lines", "tokens", "distinct_words")])
 
 
 def approx_distinct(lines: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:

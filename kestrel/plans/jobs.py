@@ -27,7 +27,7 @@ from kestrel.operators import retail as R
 from kestrel.operators import wordcount as W
 from kestrel.plans import clustering as C
 from kestrel.plans.text import read_word_counts, store_word_counts
-from kestrel.session import new_work_path, path_exists
+from kestrel.session import checkpoint_dir, new_work_path, path_exists
 from kestrel.sources import points as PT
 from kestrel.sources import scores as SC
 from kestrel.sources.files import numbered_lines
@@ -88,11 +88,14 @@ def run_retail_reports(spark: SparkSession, input_path: str, output_path: str, t
     valid rows' few columns) is persisted once for the five reports.
     """
     _refuse_existing(spark, output_path)
+    checkpoint_dir(spark)
     lines = read_input_lines(spark, input_path, table)
     valid = R.valid(parse_transactions(lines)).select("txn_id", "customer_id", "category", "quantity", "price")
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sales = R.category_sales(valid)
+        # Category totals are few rows; checkpointing them serves the stored
+        # report, the top category and the returned result from one compute.
+        sales = R.category_sales(valid).checkpoint(eager=True)
         reports = {
             "category_sales": sales,
             "top_category": R.top_categories(sales, 1),
@@ -104,7 +107,7 @@ def run_retail_reports(spark: SparkSession, input_path: str, output_path: str, t
             write_lines(df.select(delimited_line([F.col(c) for c in df.columns]).alias("line")), f"{output_path}/{name}")
     finally:
         valid.unpersist()
-    return R.category_sales(R.valid(parse_transactions(lines)))
+    return sales
 
 
 def retail_reports_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -211,6 +214,7 @@ def run_kmeans(
     """
     preset = PRESETS[preset_name]
     _refuse_existing(spark, output_path)
+    checkpoint_dir(spark)
     lines = read_input_lines(spark, input_path, table, preset.layout if table else None)
     judged = preset.judge(lines)
     if strict:

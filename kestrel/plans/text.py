@@ -32,8 +32,7 @@ def top_words(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def word_count_totals(spark: SparkSession, tables: str) -> DataFrame:
-    lines = _lines(spark, tables)
-    return W.totals(lines, W.word_count(lines))
+    return W.totals(_lines(spark, tables))
 
 
 def word_count_per_file(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,23 +49,28 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     raw = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
         .select(
-            _decoded(F.col("_metadata.file_path")).alias("_file"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_blk"),
             F.monotonically_increasing_id().alias("_mid"),
             drop_final_cr(F.col("value")).alias("line"),
         )
     )
     blocks = raw.groupBy("_file", "_blk").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    # One row per split; the window runs over the splits of one file.
+    # One row per split; the window runs over the splits of one file.  The
+    # path is decoded here, once per split, and hidden files drop out before
+    # the join.
     earlier = Window.partitionBy("_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_file", "_blk", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    offsets = blocks.select(
+        "_file", "_blk", "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        _relative(_decoded(F.col("_file")), qroot).alias("path"),
+    ).where(visible(F.col("path")))
     numbered = raw.join(offsets, ["_file", "_blk"])
-    rel = _relative(F.col("_file"), qroot)
     return numbered.select(
-        rel.alias("path"),
+        "path",
         (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
         "line",
-    ).where(visible(F.col("path")))
+    )
 
 
 def binary_files(spark: SparkSession, root: str) -> DataFrame:

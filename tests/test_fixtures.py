@@ -31,9 +31,9 @@ def test_tokens_positions_and_blank_lines(spark):
     assert got == [(1, 1, "a"), (1, 2, "b")]
 
 
-def test_word_count_totals_stack_without_join(spark):
+def test_word_count_totals_in_one_pass(spark):
     df = lines_df(spark, ["a b", "", "a", "   "])
-    r = W.totals(df, W.word_count(df)).first()
+    r = W.totals(df).first()
     assert (r.lines, r.blank_lines, r.tokens, r.distinct_words) == (4, 2, 3, 2)
 
 
