@@ -137,16 +137,30 @@ def farthest_point_seeds(points: DataFrame, coords: Sequence[str], k: int = 2) -
     return seeds
 
 
+def quantile_seeds(points: DataFrame, coords: Sequence[str], k: int = 2) -> Centroids:
+    """Seeds on the diagonal of per-coordinate quantiles: seed i sits at quantile (i + 0.5) / k.
+
+    One aggregation pass; outliers do not move quantiles, so the seeds start
+    inside the bulk of the data.
+    """
+    qs = [(i + 0.5) / k for i in range(k)]
+    row = points.agg(*[F.percentile_approx(c, qs, 10000).alias(c) for c in coords]).first()
+    return [[float(row[c][i]) for c in coords] for i in range(k)]
+
+
 def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 500) -> tuple[Centroids, list[int]]:
     """Fit k clusters without given seeds, to a fixed point of Lloyd's step.
 
-    Iterates until a step leaves every centroid exactly where it was, so
-    assigning the points to the returned centroids gives the returned
-    counts and each centroid is the mean of its points.
+    Starts from quantile seeds (farthest-point seeds if that leaves a
+    cluster empty) and iterates until a step leaves every centroid exactly
+    where it was, so assigning the points to the returned centroids gives
+    the returned counts and each centroid is the mean of its points.
     """
-    seeds = farthest_point_seeds(points, coords, k)
-    history = iterate(points, coords, seeds, max_steps=max_steps, tol=0.0)
-    last = history[-1]
+    for seeding in (quantile_seeds, farthest_point_seeds):
+        history = iterate(points, coords, seeding(points, coords, k), max_steps=max_steps, tol=0.0)
+        last = history[-1]
+        if all(n > 0 for n in last.n_points):
+            break
     return last.centroids, last.n_points
 
 

@@ -191,7 +191,7 @@ def kmeans_iterate_trace(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def kmeans_fit_unseeded(spark: SparkSession, tables: str) -> DataFrame:
-    """Two clusters fitted to a fixed point of Lloyd's step from farthest-point seeds."""
+    """Two clusters fitted to a fixed point of Lloyd's step from quantile seeds."""
     centroids, counts = K.fit(scan_points_comma(spark, tables).select(*XY), XY, 2)
     rows = [(i, c[0], c[1], n) for i, (c, n) in enumerate(zip(centroids, counts))]
     return spark.createDataFrame(rows, "cluster_id int, x double, y double, n_points bigint")
