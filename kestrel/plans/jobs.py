@@ -31,7 +31,7 @@ from kestrel.session import checkpoint_dir, new_work_path, path_exists
 from kestrel.sources import points as PT
 from kestrel.sources import scores as SC
 from kestrel.sources.files import numbered_lines
-from kestrel.sources.sinks import OutputExistsError, delimited_line, write_lines
+from kestrel.sources.sinks import OutputExistsError, delimited_line, write_delimited, write_lines
 from kestrel.sources.transactions import parse_transactions
 from kestrel.tables import read_table
 
@@ -104,7 +104,7 @@ def run_retail_reports(spark: SparkSession, input_path: str, output_path: str, t
             "customers_ranked": R.customers_ranked(R.customer_totals(valid)),
         }
         for name, df in reports.items():
-            write_lines(df.select(delimited_line([F.col(c) for c in df.columns]).alias("line")), f"{output_path}/{name}")
+            write_delimited(df, f"{output_path}/{name}")
     finally:
         valid.unpersist()
     return sales

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import wordcount as W
 from kestrel.session import new_work_path
-from kestrel.sources.sinks import key_value_line, read_key_values, read_lines, write_lines
+from kestrel.sources.sinks import read_key_values, read_lines, write_key_values
 from kestrel.tables import read_table
 
 
@@ -49,8 +49,7 @@ def frequent_words_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def store_word_counts(counts: DataFrame, path: str) -> None:
     """Write ``word<TAB>count`` lines in ascending word order into a new folder."""
-    lines = counts.orderBy("word").select(key_value_line(F.col("word"), F.col("count")).alias("line"))
-    write_lines(lines, path, "errorifexists")
+    write_key_values(counts, "word", "count", path, ordered=True)
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:

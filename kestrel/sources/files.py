@@ -73,20 +73,24 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def binary_files(spark: SparkSession, root: str) -> DataFrame:
+def binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """The ``binaryFile`` listing of the visible, non-empty files below ``root``.
 
     Columns ``path`` (relative), ``modificationTime``, ``length`` and
-    ``content``; ``content`` is only read when selected.
+    ``content``; ``content`` is only read when selected.  ``glob`` (such as
+    ``*.log``) keeps files whose name matches it.
     """
     qroot = qualified_root(spark, root)
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    df = reader.load(root)
     return df.withColumn("path", _relative(F.col("path"), qroot)).where(visible(F.col("path")) & (F.col("length") > 0))
 
 
-def inventory(spark: SparkSession, root: str) -> DataFrame:
-    """``(path, length, modified)`` of each visible data file; contents are not read."""
-    return binary_files(spark, root).select("path", "length", F.col("modificationTime").alias("modified"))
+def inventory(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """``(path, length, modified)`` of each visible data file, optionally matching ``glob``; contents are not read."""
+    return binary_files(spark, root, glob).select("path", "length", F.col("modificationTime").alias("modified"))
 
 
 def heads(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataF
 
 
 def key_value_line(key: Column, value: Column) -> Column:
-    """``key<TAB>value``."""
+    """``key<TAB>value``; a null key or value is left out with its tab, as text job output does."""
     return F.concat_ws("\t", key.cast("string"), value.cast("string"))
 
 
@@ -84,3 +84,18 @@ def tuple_line(cols: Sequence[Column]) -> Column:
 def copy_lines(spark: SparkSession, src: str, dst: str) -> None:
     """Copy the lines of a text dataset into a new folder; the source is not touched."""
     write_lines(spark.read.option("lineSep", "\n").text(src), dst, "errorifexists", "value")
+
+
+def write_key_values(df: DataFrame, key: str, value: str, path: str, ordered: bool = True) -> None:
+    """Store ``key<TAB>value`` lines in a new folder, in ascending key order if ``ordered``.
+
+    Ordering is a range-partitioned sort, so part files follow one another
+    in key order.
+    """
+    src = df.orderBy(key) if ordered else df
+    write_lines(src.select(key_value_line(F.col(key), F.col(value)).alias("line")), path)
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Store every column as delimited lines: no header, no quoting, null as empty."""
+    write_lines(df.select(delimited_line([F.col(c) for c in df.columns], sep).alias("line")), path, mode)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import truncating_int
+from kestrel.sources.delimited import load_delimited
 from kestrel.functions.text import drop_final_cr
 
 # Field names in file order.
@@ -31,21 +32,12 @@ def _raw_fields(line: Column) -> list[Column]:
     return [F.get(parts, i) for i in range(len(TXN_FIELDS))]
 
 
-def _empty_as_null(s: Column) -> Column:
-    return F.when(s != "", s)
-
-
 def parse_transactions(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """One typed row per input line, repeats kept.
 
     ``keep`` columns (such as the file and line number) are carried in front.
     """
-    raw = lines.select(*keep, F.array(*_raw_fields(F.col(line_col))).alias("_f"))
-    cols = []
-    for i, name in enumerate(TXN_FIELDS):
-        f = F.col("_f")[i]
-        cols.append((truncating_int(f) if name in INT_FIELDS else _empty_as_null(f)).alias(name))
-    return raw.select(*keep, *cols)
+    return load_delimited(lines, TXN_SCHEMA, ",", line_col, keep)
 
 
 def field_errors(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:

@@ -138,3 +138,25 @@ def test_customer_bags_sorted_with_null_totals_first(spark):
     r = R.customer_bags(valid).first()
     assert r.n_rows == 4
     assert [(b.txn_id, b.total) for b in r.bag] == [(1, 6), (2, None), (2, 1), (2, 1)]
+
+
+def test_load_delimited_with_a_declared_schema(spark):
+    from kestrel.sources.delimited import load_delimited
+
+    df = lines_df(spark, ["a|1.9|-2.5e1|x", "|99999999999|NaN", "b|7|3\r"])
+    got = [tuple(r) for r in load_delimited(df, "s string, n bigint, d double, i int", "|").collect()]
+    assert got == [("a", 1, -25.0, None), (None, 99999999999, None, None), ("b", 7, 3.0, None)]
+
+
+def test_key_value_and_delimited_writers(spark, scratch):
+    from kestrel.sources.sinks import OutputExistsError, read_key_values, read_lines, write_delimited, write_key_values
+
+    df = spark.createDataFrame([("b", 2), ("a", None), (None, 3)], "k string, v int")
+    write_key_values(df, "k", "v", f"{scratch}/kv")
+    kv = sorted((r.key, r.value) for r in read_key_values(spark, f"{scratch}/kv").collect())
+    # A null key or value is written without its tab, so the line reads back as a key alone.
+    assert kv == [("3", None), ("a", None), ("b", "2")]
+    write_delimited(df, f"{scratch}/d", sep=";")
+    assert sorted(r.line for r in read_lines(spark, f"{scratch}/d").collect()) == [";3", "a;", "b;2"]
+    with pytest.raises(OutputExistsError):
+        write_delimited(df, f"{scratch}/d")
