@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import MAX_INLINE_CENTROIDS, nearest
+from kestrel.operators.collect import sorted_lists, text_prefix_bucket
 
 Centroids = list[list[float]]
 
@@ -58,10 +59,12 @@ def step(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence[
 def members(assigned: DataFrame, id_col: str) -> DataFrame:
     """``(cluster_id, members)``: member ids sorted as text, duplicates kept.
 
-    The list is materialised per cluster; a membership table (the assigned
-    rows themselves) is the form that scales without bound.
+    The list is materialised per cluster, from pieces split by id prefix and
+    sorted in parallel; a membership table (the assigned rows themselves) is
+    the form that scales without bound.
     """
-    return assigned.groupBy("cluster_id").agg(F.sort_array(F.collect_list(F.col(id_col).cast("string"))).alias("members"))
+    ids = F.col(id_col).cast("string")
+    return sorted_lists(assigned, ["cluster_id"], ids, text_prefix_bucket(ids), "members")
 
 
 @dataclass

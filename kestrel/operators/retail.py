@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.collect import high_bits_bucket, sorted_lists
 from kestrel.operators.ranking import with_position
 
 
@@ -60,13 +61,13 @@ def customer_bags(valid_txns: DataFrame) -> DataFrame:
     """``(customer_id, n_rows, bag)`` with one ``(txn_id, total)`` per row.
 
     The bag is the result itself, so it is materialised; elements are sorted
-    by txn_id then total, null totals first.  Partial lists are built
-    map-side and merged after the shuffle.
+    by txn_id then total, null totals first.  Pieces of each bag, split by
+    ranges of txn_id, are sorted in parallel and concatenated in order, so a
+    customer holding a large share of the rows is not sorted in one task.
     """
-    return valid_txns.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sort_array(F.collect_list(F.struct(F.col("txn_id"), line_total().alias("total")))).alias("bag"),
-    )
+    element = F.struct(F.col("txn_id"), line_total().alias("total"))
+    return sorted_lists(valid_txns, ["customer_id"], element, high_bits_bucket(F.col("txn_id")), "bag", "n_rows") \
+        .select("customer_id", "n_rows", "bag")
 
 
 def categories_ranked(sales: DataFrame) -> DataFrame:

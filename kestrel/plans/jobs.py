@@ -184,13 +184,18 @@ class BadLineError(ValueError):
 
 
 def kmeans_step_lines(preset: KMeansPreset, points: DataFrame) -> DataFrame:
-    """One step with the printed line: ``cluster_id``, coordinates, ``n_points``, ``line``."""
+    """One step with the printed line: ``cluster_id``, coordinates, ``n_points``, ``line``.
+
+    Member lists, where the layout prints them, are built by
+    ``kmeans.members`` and joined to the k centroid rows.
+    """
     assigned = K.assign(points, preset.coords, preset.seeds)
     aggs = [F.avg(c).alias(c) for c in preset.coords] + [F.count(F.lit(1)).alias("n_points")]
-    if preset.id_col:
-        aggs.append(F.sort_array(F.collect_list(F.col(preset.id_col).cast("string"))).alias("members"))
     res = assigned.groupBy("cluster_id").agg(*aggs)
-    members = F.col("members") if preset.id_col else None
+    members = None
+    if preset.id_col:
+        res = res.join(K.members(assigned, preset.id_col), "cluster_id")
+        members = F.col("members")
     text = preset.text([F.col(c) for c in preset.coords], members)
     line = F.concat(F.col("cluster_id").cast("string"), F.lit("\t"), text)
     return res.select("cluster_id", *preset.coords, "n_points", line.alias("line"))

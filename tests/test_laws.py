@@ -116,3 +116,18 @@ def test_results_survive_repartitioning(spark, sf001):
     a = {(r.word, r["count"]) for r in W.word_count(lines).collect()}
     b = {(r.word, r["count"]) for r in W.word_count(lines.repartition(13)).collect()}
     assert a == b
+
+
+def test_customer_bags_equal_a_brute_force_grouping(spark, sf001, odd):
+    for tables in (sf001, odd):
+        valid = retail.valid_transactions(spark, tables).select("customer_id", "txn_id", "quantity", "price").collect()
+        want = {}
+        for r in valid:
+            total = None if r.quantity is None or r.price is None else r.quantity * r.price
+            want.setdefault(r.customer_id, []).append((r.txn_id, total))
+        for k in want:
+            want[k].sort(key=lambda e: (e[0], e[1] is not None, e[1] if e[1] is not None else 0))
+        got = {r.customer_id: (r.n_rows, [(b.txn_id, b.total) for b in r.bag]) for r in retail.customer_bags(spark, tables).collect()}
+        assert set(got) == set(want)
+        for k, v in want.items():
+            assert got[k] == (len(v), v)
