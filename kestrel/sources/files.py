@@ -12,6 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import drop_final_cr
+from kestrel.session import checkpoint_dir
+
+# Largest number of input splits whose offsets are broadcast to every task
+# (about 150 bytes each); a larger table is joined with a shuffle instead.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def qualified_root(spark: SparkSession, root: str) -> str:
@@ -65,6 +70,13 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
         _relative(_decoded(F.col("_file")), qroot).alias("path"),
     ).where(visible(F.col("path")))
+    # The offsets hold one row per split.  They are checkpointed and counted,
+    # then broadcast if that count is within the limit, so the lines
+    # themselves are never shuffled; beyond it a shuffle join takes over.
+    checkpoint_dir(spark)
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_file", "_blk"])
     return numbered.select(
         "path",

@@ -80,3 +80,26 @@ def test_numbered_lines_of_a_folder(spark, scratch):
     assert heads(spark, root, 5).count() == 6
     assert {r.path: r.length for r in inventory(spark, root).collect()} == {"a b%c+d.txt": 20, "sub dir/k[1].log": 2}
     assert {r.path: bytes(r.tail) for r in tails(spark, root, 4).collect()} == {"a b%c+d.txt": b"5\nl6", "sub dir/k[1].log": b"z\n"}
+
+
+def test_line_numbers_are_exact_across_many_splits(spark, scratch):
+    from kestrel.sources.files import heads, numbered_lines
+
+    root = os.path.join(scratch, "big")
+    os.makedirs(root)
+    expected = []
+    for f in range(3):
+        lines = [f"file{f} line {i} " + "x" * (i % 37) for i in range(1, 4001)]
+        with open(os.path.join(root, f"f{f}.txt"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(f"f{f}.txt", i, s) for i, s in enumerate(lines, start=1)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = numbered_lines(spark, root)
+        got = sorted((r.path, r.line_no, r.line) for r in df.collect())
+        assert got == sorted(expected)
+        first = sorted((r.path, r.line_no) for r in heads(spark, root, 2).collect())
+        assert first == [("f0.txt", 1), ("f0.txt", 2), ("f1.txt", 1), ("f1.txt", 2), ("f2.txt", 1), ("f2.txt", 2)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
