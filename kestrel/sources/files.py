@@ -44,11 +44,12 @@ def visible(rel: Column) -> Column:
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """``(path, line_no, line)`` for every line of every visible file below ``root``.
 
-    Lines end at LF; one CR before it is removed; a last line without LF
-    counts.  Line numbers are exact without ordering a whole file in one
-    task: each split's rows keep their read order, so a row's place in its
-    split comes from its ``monotonically_increasing_id``, and a small table
-    of per-split row counts gives each split's offset in its file.
+    Lines end at LF; a CR just before the LF is removed; a last line without
+    LF counts (and keeps a final CR, since no LF follows it).  Line numbers
+    are exact without ordering a whole file in one task: each split's rows
+    keep their read order, so a row's place in its split comes from its
+    ``monotonically_increasing_id``, and a small table of per-split row
+    counts gives each split's offset in its file.
     """
     qroot = qualified_root(spark, root)
     raw = (
@@ -56,18 +57,27 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_blk"),
+            F.col("_metadata.file_size").alias("_size"),
             F.monotonically_increasing_id().alias("_mid"),
-            drop_final_cr(F.col("value")).alias("line"),
+            F.col("value"),
         )
     )
-    blocks = raw.groupBy("_file", "_blk").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    # One row per split; the window runs over the splits of one file.  The
+    blocks = raw.groupBy("_file", "_blk", "_size").agg(
+        F.min("_mid").alias("_first"),
+        F.count(F.lit(1)).alias("_n"),
+        # Bytes the split's lines take if each ends with an LF.
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
+    )
+    # One row per split; the windows run over the splits of one file.  The
     # path is decoded here, once per split, and hidden files drop out before
     # the join.
-    earlier = Window.partitionBy("_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    file_w = Window.partitionBy("_file")
+    earlier = file_w.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "_file", "_blk", "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(file_w).alias("_lines"),
+        (F.sum("_bytes").over(file_w) == F.col("_size")).alias("_ends_lf"),
         _relative(_decoded(F.col("_file")), qroot).alias("path"),
     ).where(visible(F.col("path")))
     # The offsets hold one row per split.  They are checkpointed and counted,
@@ -78,11 +88,10 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     if offsets.count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_file", "_blk"])
-    return numbered.select(
-        "path",
-        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
-        "line",
-    )
+    line_no = F.col("_before") + F.col("_mid") - F.col("_first") + 1
+    unterminated_last = (line_no == F.col("_lines")) & ~F.col("_ends_lf")
+    line = F.when(unterminated_last, F.col("value")).otherwise(drop_final_cr(F.col("value")))
+    return numbered.select("path", line_no.alias("line_no"), line.alias("line"))
 
 
 def binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

@@ -69,6 +69,8 @@ def test_numbered_lines_of_a_folder(spark, scratch):
         fh.write(b"l1\nl2\r\nl3\rx\nl4\nl5\nl6")
     with open(os.path.join(root, "sub dir", "k[1].log"), "wb") as fh:
         fh.write(b"z\n")
+    with open(os.path.join(root, "cr.txt"), "wb") as fh:
+        fh.write(b"p\r\nq\r")
     with open(os.path.join(root, "_hidden", "x"), "wb") as fh:
         fh.write(b"q\n")
     with open(os.path.join(root, "_y=1"), "wb") as fh:
@@ -76,10 +78,12 @@ def test_numbered_lines_of_a_folder(spark, scratch):
     open(os.path.join(root, "empty"), "wb").close()
     got = sorted((r.path, r.line_no, r.line) for r in numbered_lines(spark, root).collect())
     assert got == [("a b%c+d.txt", 1, "l1"), ("a b%c+d.txt", 2, "l2"), ("a b%c+d.txt", 3, "l3\rx"),
-                   ("a b%c+d.txt", 4, "l4"), ("a b%c+d.txt", 5, "l5"), ("a b%c+d.txt", 6, "l6"), ("sub dir/k[1].log", 1, "z")]
-    assert heads(spark, root, 5).count() == 6
-    assert {r.path: r.length for r in inventory(spark, root).collect()} == {"a b%c+d.txt": 20, "sub dir/k[1].log": 2}
-    assert {r.path: bytes(r.tail) for r in tails(spark, root, 4).collect()} == {"a b%c+d.txt": b"5\nl6", "sub dir/k[1].log": b"z\n"}
+                   ("a b%c+d.txt", 4, "l4"), ("a b%c+d.txt", 5, "l5"), ("a b%c+d.txt", 6, "l6"),
+                   ("cr.txt", 1, "p"), ("cr.txt", 2, "q\r"), ("sub dir/k[1].log", 1, "z")]
+    assert heads(spark, root, 5).count() == 8
+    assert {r.path: r.length for r in inventory(spark, root, "*.txt").collect()} == {"a b%c+d.txt": 20, "cr.txt": 5}
+    assert {r.path: bytes(r.tail) for r in tails(spark, root, 4).collect()} == {
+        "a b%c+d.txt": b"5\nl6", "sub dir/k[1].log": b"z\n", "cr.txt": b"\r\nq\r"}
 
 
 def test_line_numbers_are_exact_across_many_splits(spark, scratch):
