@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import trim_control
-
-# A finite decimal: optional sign, digits with an optional point and
-# fraction (or a point and fraction alone), optional exponent.
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-
 # An integer field of the retail sheets: optional sign, digits, optional point
 # and fraction.  The fraction is dropped toward zero.
 INTEGRAL_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]*)?\z"
 
+# A finite decimal (optional sign, digits with an optional point and
+# fraction, or a point and fraction alone, optional exponent), captured in
+# group 1, with any characters up to U+0020 around it, so that one regex
+# pass both trims and checks a field.
+_PADDED_DECIMAL = (
+    r"\A[\x00-\x20]*+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*+\z"
+)
+
 
 def finite_double(field: Column) -> Column:
     """Double value of a field, or null unless it is a finite decimal.
 
     Characters up to U+0020 around the field are ignored.  NaN, Infinity,
     empty text and anything else give null, as does an exponent so large that
-    the value overflows.
+    the value overflows.  The field is matched once; a field that does not
+    match extracts as empty text, which casts to null.
     """
-    t = trim_control(field)
-    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != float("inf")), d)
+    d = F.regexp_extract(field, _PADDED_DECIMAL, 1).try_cast("double")
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def truncating_int(field: Column) -> Column:

@@ -67,6 +67,35 @@ def members(assigned: DataFrame, id_col: str) -> DataFrame:
     return sorted_lists(assigned, ["cluster_id"], ids, text_prefix_bucket(ids), "members")
 
 
+def step_with_members(
+    points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence[float]], id_col: str
+) -> DataFrame:
+    """One step with member lists: ``cluster_id``, mean per coordinate, ``n_points``, ``members``.
+
+    One scan and one aggregation serve both: points are grouped by cluster
+    and id prefix, each piece carrying its coordinate sums, count and sorted
+    ids; the k final rows add the sums and join the pieces in prefix order.
+    """
+    assigned = assign(points, coords, centroids)
+    ids = F.col(id_col).cast("string")
+    pieces = assigned.groupBy("cluster_id", text_prefix_bucket(ids).alias("_bucket")).agg(
+        *[F.sum(c).alias(c) for c in coords],
+        F.count(F.lit(1)).alias("_n"),
+        F.sort_array(F.collect_list(ids)).alias("_piece"),
+    )
+    merged = pieces.groupBy("cluster_id").agg(
+        *[F.sum(c).alias(c) for c in coords],
+        F.sum("_n").alias("_n"),
+        F.sort_array(F.collect_list(F.struct("_bucket", "_piece"))).alias("_pieces"),
+    )
+    return merged.select(
+        "cluster_id",
+        *[(F.col(c) / F.col("_n")).alias(c) for c in coords],
+        F.col("_n").cast("bigint").alias("n_points"),
+        F.flatten(F.transform("_pieces", lambda p: p["_piece"])).alias("members"),
+    )
+
+
 @dataclass
 class StepResult:
     """Centroids after one step, with the points assigned in it."""

@@ -186,16 +186,15 @@ class BadLineError(ValueError):
 def kmeans_step_lines(preset: KMeansPreset, points: DataFrame) -> DataFrame:
     """One step with the printed line: ``cluster_id``, coordinates, ``n_points``, ``line``.
 
-    Member lists, where the layout prints them, are built by
-    ``kmeans.members`` and joined to the k centroid rows.
+    Where the layout prints member lists, the centroids and the lists come
+    from one aggregation over one scan.
     """
-    assigned = K.assign(points, preset.coords, preset.seeds)
-    aggs = [F.avg(c).alias(c) for c in preset.coords] + [F.count(F.lit(1)).alias("n_points")]
-    res = assigned.groupBy("cluster_id").agg(*aggs)
     members = None
     if preset.id_col:
-        res = res.join(K.members(assigned, preset.id_col), "cluster_id")
+        res = K.step_with_members(points, preset.coords, preset.seeds, preset.id_col)
         members = F.col("members")
+    else:
+        res = K.step(points, preset.coords, preset.seeds)
     text = preset.text([F.col(c) for c in preset.coords], members)
     line = F.concat(F.col("cluster_id").cast("string"), F.lit("\t"), text)
     return res.select("cluster_id", *preset.coords, "n_points", line.alias("line"))

@@ -18,21 +18,28 @@ TOO_FEW_FIELDS = "too_few_fields"
 NOT_A_NUMBER = "not_a_number"
 
 
-def _judge(fields: Column, names: list[str], numeric_from: int) -> list[Column]:
-    """Typed fields and a reason column (null for a good line)."""
-    n_needed = len(names)
+def _judge(lines: DataFrame, fields: Column, names: list[str], numeric_from: int) -> DataFrame:
+    """``lines`` with typed fields and a reason column (null for a good line).
+
+    The split, the typed values and the verdict are three projections, so
+    each field is split and parsed once per row: Catalyst does not merge a
+    projection into one that uses a costly column of it several times.
+    """
+    keep = [F.col(c) for c in lines.columns]
+    split = lines.select(*keep, fields.alias("_fields"))
     values = []
     for i, name in enumerate(names):
-        raw = F.get(fields, i)
+        raw = F.get(F.col("_fields"), i)
         values.append(raw.alias(name) if i < numeric_from else finite_double(raw).alias(name))
-    any_bad_number = F.lit(False)
-    for i in range(numeric_from, n_needed):
-        any_bad_number = any_bad_number | finite_double(F.get(fields, i)).isNull()
+    typed = split.select(*keep, F.size("_fields").alias("_n_fields"), *values)
+    bad_number = F.lit(False)
+    for name in names[numeric_from:]:
+        bad_number = bad_number | F.col(name).isNull()
     reason = (
-        F.when(F.size(fields) < n_needed, F.lit(TOO_FEW_FIELDS))
-        .when(any_bad_number, F.lit(NOT_A_NUMBER))
+        F.when(F.col("_n_fields") < len(names), F.lit(TOO_FEW_FIELDS))
+        .when(bad_number, F.lit(NOT_A_NUMBER))
     )
-    return values + [reason.alias("reason")]
+    return typed.select(*keep, *[F.col(n) for n in names], reason.alias("reason"))
 
 
 def comma_fields(line: Column) -> Column:
@@ -42,12 +49,12 @@ def comma_fields(line: Column) -> Column:
 
 def judge_comma_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """All rows with ``x``, ``y`` and ``reason``; input columns are kept."""
-    return lines.select("*", *_judge(comma_fields(F.col(line_col)), ["x", "y"], 0))
+    return _judge(lines, comma_fields(F.col(line_col)), ["x", "y"], 0)
 
 
 def judge_space_points(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """All rows with ``x``, ``y`` and ``reason``; input columns are kept."""
-    return lines.select("*", *_judge(tokens(F.col(line_col)), ["x", "y"], 0))
+    return _judge(lines, tokens(F.col(line_col)), ["x", "y"], 0)
 
 
 def good(judged: DataFrame, *cols: str) -> DataFrame:
