@@ -29,6 +29,10 @@ SCORE3 = ["math", "science", "english"]
 
 KEY = ("file_path", "line_no")
 
+# Most seed sets stepped in one pass: each set adds one nearest-centroid
+# expression and one exploded row per point.
+MAX_SEED_SETS = 64
+
 
 def _layout(spark: SparkSession, tables: str, table: str, layout: str) -> DataFrame:
     return read_table(spark, tables, table).where(F.col("layout") == layout)
@@ -215,7 +219,9 @@ def _sets_step(points: DataFrame, coords: list[str], sets: dict[str, list[list[f
 def kmeans_centroid_sets(spark: SparkSession, tables: str) -> DataFrame:
     """One step for every seed set: 2-D sets on the comma points, 3-D sets on the csv3 scores."""
     names = [r["centroid_set"] for r in read_table(spark, tables, "start_centroids")
-             .select("centroid_set").distinct().orderBy("centroid_set").limit(10000).collect()]
+             .select("centroid_set").distinct().orderBy("centroid_set").limit(MAX_SEED_SETS + 1).collect()]
+    if len(names) > MAX_SEED_SETS:
+        raise ValueError(f"more than {MAX_SEED_SETS} centroid sets; each set is one inline expression per point")
     sets = {n: seed_set(spark, tables, n) for n in names}
     two = {n: s for n, s in sets.items() if len(s[0]) == 2}
     three = {n: s for n, s in sets.items() if len(s[0]) == 3}
@@ -340,3 +346,77 @@ SELECT CAST(a.cluster_id AS INTEGER) AS cluster_id, COUNT(*) AS n_points,
   sqrt(MAX(dist)) AS radius
 FROM a JOIN m USING (cluster_id) GROUP BY a.cluster_id
 """
+
+
+def _seed_dist_sql(point: str, coords: list[str], seed: str) -> str:
+    """Squared distance of a point to a ``start_centroids`` row, summed left to right."""
+    return " + ".join(
+        f"({point}.{c} - {seed}.coords[{j + 1}]) * ({point}.{c} - {seed}.coords[{j + 1}])" for j, c in enumerate(coords)
+    )
+
+
+def _nearest_seed_sql(points: str, coords: list[str], seeds: str, part: str) -> str:
+    """Each point of ``points`` with its nearest seed of ``seeds`` (ties to the lower id)."""
+    return f"""
+SELECT s.centroid_set, s.cluster_id, {", ".join(f"p.{c}" for c in coords)}
+FROM ({points}) p JOIN ({seeds}) s ON len(s.coords) = {len(coords)}
+QUALIFY row_number() OVER (
+  PARTITION BY {part}p.file_path, p.line_no ORDER BY {_seed_dist_sql("p", coords, "s")}, s.cluster_id) = 1
+"""
+
+
+_SEEDS_SQL = "SELECT DISTINCT centroid_set, cluster_id, coords FROM start_centroids"
+
+CENTROID_UPDATE_SQL = f"""
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, {", ".join(f"AVG({c}) AS {c}" for c in SCORE3)},
+  COUNT(*) AS n_points
+FROM ({_nearest_seed_sql(SCAN_SCORES_CSV_SQL, SCORE3, _SEEDS_SQL + " WHERE centroid_set = 'bands4_3d'", "")})
+GROUP BY cluster_id
+"""
+
+_SETS_2D = _nearest_seed_sql(SCAN_POINTS_COMMA_SQL, XY, _SEEDS_SQL, "s.centroid_set, ")
+_SETS_3D = _nearest_seed_sql(SCAN_SCORES_CSV_SQL, SCORE3, _SEEDS_SQL, "s.centroid_set, ")
+KMEANS_CENTROID_SETS_SQL = f"""
+SELECT centroid_set, CAST(cluster_id AS INTEGER) AS cluster_id, AVG(c1) AS c1, AVG(c2) AS c2, AVG(c3) AS c3,
+  COUNT(*) AS n_points
+FROM (
+  SELECT centroid_set, cluster_id, x AS c1, y AS c2, CAST(NULL AS DOUBLE) AS c3 FROM ({_SETS_2D})
+  UNION ALL
+  SELECT centroid_set, cluster_id, math AS c1, science AS c2, english AS c3 FROM ({_SETS_3D})
+)
+GROUP BY centroid_set, cluster_id
+"""
+
+
+def _iterate2_sql(points: str, coords: list[str], seeds: list[list[float]], max_steps: int, tol: float) -> str:
+    """Lloyd's iteration for two clusters as a recursive statement, one row per step."""
+    old = [[f"c{i}_{c}" for c in coords] for i in range(2)]
+    d = [" + ".join(f"({c} - {old[i][j]}) * ({c} - {old[i][j]})" for j, c in enumerate(coords)) for i in range(2)]
+    new = [[f"coalesce(AVG({c}) FILTER (WHERE cid = {i}), {old[i][j]})" for j, c in enumerate(coords)] for i in range(2)]
+    moved = "greatest(" + ", ".join(f"abs({new[i][j]} - {old[i][j]})" for i in range(2) for j in range(len(coords))) + ")"
+    state = ", ".join(x for row in old for x in row)
+    start = ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for row in seeds for v in row)
+    return f"""
+WITH RECURSIVE pts AS (SELECT {", ".join(coords)} FROM ({points})),
+it(step, {state}, n0, n1, moved) AS (
+  SELECT 0, {start}, CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST('inf' AS DOUBLE)
+  UNION ALL
+  SELECT step + 1, {", ".join(x for row in new for x in row)},
+    COUNT(*) FILTER (WHERE cid = 0), COUNT(*) FILTER (WHERE cid = 1), {moved}
+  FROM (
+    SELECT it.step, {", ".join(f"it.{x}" for row in old for x in row)}, {", ".join(f"pts.{c}" for c in coords)},
+      CASE WHEN ({d[1]}) < ({d[0]}) THEN 1 ELSE 0 END AS cid
+    FROM it, pts WHERE it.moved > {tol!r} AND it.step < {max_steps}
+  )
+  GROUP BY step, {state}
+),
+last AS (SELECT * FROM it WHERE step = (SELECT max(step) FROM it))
+SELECT 0 AS cluster_id, {", ".join(f"{old[0][j]} AS {c}" for j, c in enumerate(coords))}, n0 AS n_points,
+  CAST(step AS INTEGER) AS steps FROM last
+UNION ALL
+SELECT 1, {", ".join(old[1])}, n1, CAST(step AS INTEGER) FROM last
+"""
+
+
+KMEANS_ITERATE_SQL = _iterate2_sql(SCAN_POINTS_COMMA_SQL, XY, COMMA_SEEDS, 100, 1e-9)
+KMEANS_ITERATE_SCORES_3D_SQL = _iterate2_sql(SCAN_SCORES_CSV_SQL, SCORE3, SCORES_3D_SEEDS, 100, 1e-9)

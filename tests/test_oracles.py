@@ -42,6 +42,10 @@ CASES = [
     (clustering.check_score_lines, clustering.CHECK_SCORE_LINES_SQL),
     (clustering.nearest_centroid, clustering.NEAREST_CENTROID_SQL),
     (clustering.cluster_members, clustering.CLUSTER_MEMBERS_SQL),
+    (clustering.centroid_update, clustering.CENTROID_UPDATE_SQL),
+    (clustering.kmeans_centroid_sets, clustering.KMEANS_CENTROID_SETS_SQL),
+    (clustering.kmeans_iterate, clustering.KMEANS_ITERATE_SQL),
+    (clustering.kmeans_iterate_scores_3d, clustering.KMEANS_ITERATE_SCORES_3D_SQL),
     (clustering.cluster_members_2d, clustering.CLUSTER_MEMBERS_2D_SQL),
     (namespace.file_inventory, namespace.FILE_INVENTORY_SQL),
     (namespace.file_glob, namespace.FILE_GLOB_SQL),
