@@ -96,6 +96,40 @@ def step_with_members(
     )
 
 
+# Largest k whose step is one global aggregate of per-cluster conditional
+# sums (one partial row per task, merged in one small task, no keyed
+# shuffle); a larger k groups by cluster instead, which keeps the number of
+# aggregate columns independent of k.
+GLOBAL_STEP_MAX_K = 4
+
+
+def _step_rows(pts: DataFrame, coords: Sequence[str], centroids: Centroids, with_sse: bool) -> list[dict]:
+    """One update as plain rows (``cluster_id``, coordinates, ``n_points``, ``sse``), non-empty clusters only."""
+    k = len(centroids)
+    if k > GLOBAL_STEP_MAX_K:
+        return [r.asDict() for r in update(assign(pts, coords, centroids), coords, with_sse).collect()]
+    cid = nearest([F.col(c) for c in coords], centroids)["cluster_id"]
+    tagged = pts.select(*coords, cid.alias("_cid"))
+    aggs = []
+    for i in range(k):
+        mine = F.col("_cid") == i
+        aggs += [F.avg(F.when(mine, F.col(c))).alias(f"{c}_{i}") for c in coords]
+        aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"_n_{i}"))
+        if with_sse:
+            aggs.append(sum((F.var_pop(F.when(mine, F.col(c))) for c in coords), F.lit(0.0)).alias(f"_var_{i}"))
+    row = tagged.agg(*aggs).first()
+    out = []
+    for i in range(k):
+        n = int(row[f"_n_{i}"])
+        if n == 0:
+            continue
+        r = {"cluster_id": i, "n_points": n, **{c: row[f"{c}_{i}"] for c in coords}}
+        if with_sse:
+            r["sse"] = float(row[f"_var_{i}"]) * n
+        out.append(r)
+    return out
+
+
 @dataclass
 class StepResult:
     """Centroids after one step, with the points assigned in it."""
@@ -132,7 +166,7 @@ def iterate(
         current = [[float(v) for v in c] for c in seeds]
         history: list[StepResult] = []
         for n in range(1, max_steps + 1):
-            rows = update(assign(pts, coords, current), coords, with_sse).collect()
+            rows = _step_rows(pts, coords, current, with_sse)
             new = [list(c) for c in current]
             counts = [0] * k
             sse = [0.0] * k
