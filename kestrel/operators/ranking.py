@@ -41,3 +41,40 @@ def with_position(df: DataFrame, order: list[Column], name: str = "rank") -> Dat
         tagged.join(F.broadcast(offsets), "_part")
         .select(*[F.col(c) for c in df.columns], pos.alias(name))
     )
+
+
+# Largest offsets table (one row per group and sorted partition it touches)
+# broadcast to the tasks; a larger one is joined with a shuffle.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
+
+def with_group_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos") -> DataFrame:
+    """Add column ``name``: the 1-based position of each row within its key group, in ``order``.
+
+    A window partitioned by the keys would sort a hot group in one task.
+    Here the rows are range-partitioned by keys and order together (one
+    shuffle, balanced even when one key holds a large share of the rows), so
+    a hot group spans several partitions.  Per group and partition the rows
+    are counted; that table has about one row per group plus one per
+    partition, and its running sums give each piece's offset in its group.
+    ``order`` must make the order within a group total.  Null keys form one
+    group each.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    tagged = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    ).checkpoint(eager=True)
+    counts = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"), "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    ).checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    cond = [tagged[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [tagged["_part"] == offsets["_k_part"]]
+    pos = F.col("_before") + F.col("_mid") - F.col("_first") + 1
+    return tagged.join(offsets, cond).select(*[tagged[c] for c in df.columns], pos.alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.collect import high_bits_bucket, sorted_lists
-from kestrel.operators.ranking import with_position
+from kestrel.operators.ranking import with_group_position, with_position
 
 
 def valid(txns: DataFrame) -> DataFrame:
@@ -70,6 +70,29 @@ def customer_bags(valid_txns: DataFrame) -> DataFrame:
         .select("customer_id", "n_rows", "bag")
 
 
+def customer_bag_chunks(valid_txns: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
+    """``customer_bags`` cut into numbered chunks of at most ``chunk_rows`` elements.
+
+    ``(customer_id, chunk, n_rows, bag)``: chunk 0 holds a customer's first
+    ``chunk_rows`` elements in bag order (txn_id, then total with nulls
+    first), chunk 1 the next ones, and so on; concatenating a customer's
+    chunks in order gives its whole bag.  No row grows with a customer's
+    share of the data, so a hot customer's bag neither lands in one task
+    nor in one value.
+    """
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be at least 1")
+    rows = valid_txns.select("customer_id", "txn_id", line_total().alias("total"))
+    placed = with_group_position(
+        rows, ["customer_id"], [F.col("txn_id").asc_nulls_first(), F.col("total").asc_nulls_first()], "_pos"
+    )
+    chunk = F.floor((F.col("_pos") - 1) / chunk_rows).cast("bigint")
+    return placed.groupBy("customer_id", chunk.alias("chunk")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sort_array(F.collect_list(F.struct("txn_id", "total"))).alias("bag"),
+    )
+
+
 def categories_ranked(sales: DataFrame) -> DataFrame:
     """Category sales with ``rank`` by total descending (nulls last), then category."""
     order = [F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_first()]

@@ -44,6 +44,15 @@ def customer_bags(spark: SparkSession, tables: str) -> DataFrame:
     return R.customer_bags(_valid(spark, tables))
 
 
+# Most elements in one chunk of a customer's bag.
+BAG_CHUNK_ROWS = 10_000
+
+
+def customer_bag_chunks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's bag of (txn_id, total) in numbered chunks of at most ``BAG_CHUNK_ROWS``."""
+    return R.customer_bag_chunks(_valid(spark, tables), BAG_CHUNK_ROWS)
+
+
 def category_sales(spark: SparkSession, tables: str) -> DataFrame:
     return R.category_sales(_valid(spark, tables))
 

@@ -131,3 +131,36 @@ def test_customer_bags_equal_a_brute_force_grouping(spark, sf001, odd):
         assert set(got) == set(want)
         for k, v in want.items():
             assert got[k] == (len(v), v)
+
+
+def test_bag_chunks_concatenate_to_the_whole_bags(spark, sf001, odd):
+    from kestrel.operators import retail as R
+    from kestrel.plans.retail import _valid
+
+    for tables in (sf001, odd):
+        whole = {r.customer_id: [(b.txn_id, b.total) for b in r.bag] for r in retail.customer_bags(spark, tables).collect()}
+        chunks = R.customer_bag_chunks(_valid(spark, tables), 500).collect()
+        got: dict = {}
+        numbers: dict = {}
+        for r in sorted(chunks, key=lambda r: (r.customer_id is None, r.customer_id or 0, r.chunk)):
+            assert r.n_rows == len(r.bag)
+            got.setdefault(r.customer_id, []).extend((b.txn_id, b.total) for b in r.bag)
+            numbers.setdefault(r.customer_id, []).append((r.chunk, r.n_rows))
+        assert got == whole
+        for k, parts in numbers.items():
+            assert [c for c, _ in parts] == list(range(len(parts)))
+            assert all(n == 500 for _, n in parts[:-1]) and 1 <= parts[-1][1] <= 500
+
+
+def test_group_positions_are_exact_for_a_hot_group(spark):
+    from kestrel.operators.ranking import with_group_position
+
+    # A made-up table: key 1 holds most rows, key null a few, ties broken by v.
+    rows = [(1, i) for i in range(3000)] + [(None, i) for i in range(7)] + [(2, 5), (2, 1)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(5)
+    got = {(r.k, r.v): r.pos for r in with_group_position(df, ["k"], [F.col("v")], "pos").collect()}
+    want = {}
+    for k in (1, None, 2):
+        for i, v in enumerate(sorted(v for kk, v in rows if kk == k), start=1):
+            want[(k, v)] = i
+    assert got == want
