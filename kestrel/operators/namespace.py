@@ -161,18 +161,29 @@ def manifest_check(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Each expected path as 'dir', 'file' or 'missing', and whether that matches.
 
     Trailing '/' characters are removed from the manifest path ('/' stays);
-    nothing else is normalised.  Only directories and files named by the
-    manifest are kept (semi-joins) before the final joins.
+    nothing else is normalised.  Directory rows, derived ancestors and file
+    rows are cut to the paths the manifest names (one semi-join), folded
+    into one row per path by one aggregate, and joined to the manifest.
     """
     m = manifest.withColumn("_norm", strip_trailing_slashes(F.col("path")))
-    wanted = m.select(F.col("_norm").alias("p")).distinct()
-    dirs = directories(listing).join(wanted, F.col("path") == F.col("p"), "left_semi").select(F.col("path").alias("_dir"))
-    fls = (
-        listing.where(F.col("kind") == "file").select("path").join(wanted, F.col("path") == F.col("p"), "left_semi")
-        .distinct().select(F.col("path").alias("_file"))
+    wanted = m.select(F.col("_norm").alias("_p")).distinct()
+    own = listing.select("path", (F.col("kind") == "dir").alias("_is_dir"), (F.col("kind") == "file").alias("_is_file"))
+    ancestors = listing.select(
+        F.explode(proper_ancestors(F.col("path"))).alias("path"), F.lit(True).alias("_is_dir"), F.lit(False).alias("_is_file")
+    )
+    known = (
+        own.unionByName(ancestors)
+        .join(wanted, F.col("path") == F.col("_p"), "left_semi")
+        .groupBy("path")
+        .agg(F.max("_is_dir").alias("_is_dir"), F.max("_is_file").alias("_is_file"))
+        .withColumnRenamed("path", "_known")
+    )
+    j = m.join(known, m["_norm"] == known["_known"], "left")
+    kind = (
+        F.when(F.col("_is_dir"), F.lit("dir"))
+        .when(F.col("_is_file"), F.lit("file"))
+        .otherwise(F.lit("missing"))
     )
-    j = m.join(dirs, m["_norm"] == dirs["_dir"], "left").join(fls, m["_norm"] == fls["_file"], "left")
-    kind = F.when(F.col("_dir").isNotNull(), F.lit("dir")).when(F.col("_file").isNotNull(), F.lit("file")).otherwise(F.lit("missing"))
     return j.select(
         "check_id", m["path"], kind.alias("kind"),
         F.when(F.col("expected_kind").isNotNull(), kind == F.col("expected_kind")).alias("agrees"),
