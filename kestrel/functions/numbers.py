@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An integer field of the retail sheets: optional sign, digits, optional point
-# and fraction.  The fraction is dropped toward zero.
-INTEGRAL_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]*)?\z"
+# and fraction, with the signed whole part captured in group 1.  The
+# fraction is dropped toward zero.
+_INTEGRAL_WHOLE = r"\A([+-]?[0-9]+)(?:\.[0-9]*)?\z"
 
 # A finite decimal (optional sign, digits with an optional point and
 # fraction, or a point and fraction alone, optional exponent), captured in
@@ -30,12 +32,18 @@ def finite_double(field: Column) -> Column:
     return F.when(F.abs(d) < float("inf"), d)
 
 
-def truncating_int(field: Column) -> Column:
-    """32-bit integer of a field, or null.
+def truncating_integer(field: Column, dtype: str | T.DataType = "int") -> Column:
+    """Integer of a field (32-bit by default), or null.
 
     Accepts an optional sign, digits and an optional fraction, which is
     dropped toward zero ('12.99' gives 12, '-2.5' gives -2).  A value outside
-    the 32-bit range, an empty field and any other text give null.
+    the type's range, an empty field and any other text give null.  One
+    match both checks the field and captures its whole part; a field that
+    does not match extracts as empty text, which casts to null.
     """
-    whole = F.regexp_extract(field, r"\A([+-]?[0-9]+)", 1)
-    return F.when(field.rlike(INTEGRAL_PATTERN), whole.try_cast("int"))
+    return F.regexp_extract(field, _INTEGRAL_WHOLE, 1).try_cast(dtype)
+
+
+def truncating_int(field: Column) -> Column:
+    """32-bit integer of a field, or null (see ``truncating_integer``)."""
+    return truncating_integer(field, "int")

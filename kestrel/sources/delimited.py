@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.numbers import INTEGRAL_PATTERN, finite_double
+from kestrel.functions.numbers import finite_double, truncating_integer
 from kestrel.functions.text import drop_final_cr
 
 
@@ -24,8 +24,7 @@ def _convert(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return F.when(field != "", field)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        whole = F.regexp_extract(field, r"\A([+-]?[0-9]+)", 1)
-        return F.when(field.rlike(INTEGRAL_PATTERN), whole.try_cast(dtype))
+        return truncating_integer(field, dtype)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return finite_double(field).cast(dtype)
     return field.try_cast(dtype)
@@ -45,5 +44,7 @@ def load_delimited(
     if isinstance(schema, str):
         schema = T.DataType.fromDDL(schema)
     parts = F.split(drop_final_cr(F.col(line_col)), re.escape(sep), -1)
-    raw = lines.select(*keep, F.array(*[F.get(parts, i) for i in range(len(schema.fields))]).alias("_f"))
-    return raw.select(*keep, *[_convert(F.col("_f")[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
+    # The split is its own projection, so it runs once per row however many
+    # fields are taken from it; ``get`` gives null past the last field.
+    raw = lines.select(*keep, parts.alias("_f"))
+    return raw.select(*keep, *[_convert(F.get(F.col("_f"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
