@@ -144,6 +144,18 @@ def text_match_candidates(listing: DataFrame, folder: str, text: str) -> DataFra
     return f.where(hit).select("path", "length", "modified")
 
 
+def files_by_month(listing: DataFrame, root: str) -> DataFrame:
+    """``(month, files, bytes)``: distinct files strictly below ``root`` per modification month ('yyyy-MM', UTC).
+
+    The age profile that retention rules are chosen from; a file with no
+    modification time falls in a null month.
+    """
+    below = files(listing.where(under(F.col("path"), root)).select("path", "kind", "length", "modified"))
+    return below.groupBy(utc_text(F.col("modified"), "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes")
+    )
+
+
 def reclaim(candidates: DataFrame) -> DataFrame:
     """One row: number of files and their total bytes (0 if none)."""
     return candidates.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"))

@@ -68,6 +68,11 @@ def owner_usage(spark: SparkSession, tables: str) -> DataFrame:
     return N.usage_by_owner(read_table(spark, tables, "fs_entries"))
 
 
+def files_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and bytes below /user/hadoop per modification month."""
+    return N.files_by_month(_listing(spark, tables), HOME)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``fs_entries`` and ``path_manifest``.
 
@@ -143,3 +148,8 @@ OWNER_USAGE_SQL = f"""
 SELECT owner, COUNT(*) AS files, CAST(SUM(length) AS BIGINT) AS bytes
 FROM (SELECT DISTINCT path, kind, length, owner FROM fs_entries) WHERE kind = 'file' GROUP BY owner
 """
+FILES_BY_MONTH_SQL = f"""
+SELECT strftime(modified, '%Y-%m') AS month, COUNT(*) AS files, CAST(COALESCE(SUM(length), 0) AS BIGINT) AS bytes
+FROM {_ENTRIES} WHERE kind = 'file' AND starts_with(path, '{HOME}/') AND length(path) > {len(HOME) + 1}
+GROUP BY 1
+"""

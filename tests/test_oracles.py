@@ -23,6 +23,7 @@ CASES = [
     (retail.resent_transactions, retail.RESENT_TRANSACTIONS_SQL),
     (retail.monthly_category_sales, retail.MONTHLY_CATEGORY_SALES_SQL),
     (namespace.owner_usage, namespace.OWNER_USAGE_SQL),
+    (namespace.files_by_month, namespace.FILES_BY_MONTH_SQL),
     (clustering.kmeans_cluster_quality, clustering.KMEANS_CLUSTER_QUALITY_SQL),
     (text.tokens, text.TOKENS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
@@ -79,10 +80,7 @@ def test_matches_duckdb_at_sf001(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sql, sf001)
 
 
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("retail", "text", "clustering", "namespace"))]
-
-
-@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_duckdb_on_odd_tables(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
 
