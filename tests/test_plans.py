@@ -30,3 +30,26 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in p
     p = plan(namespace.file_glob(spark, sf001))
     assert "accessed" not in p and "owner" not in p
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_line_parsers_stay_compact(spark, sf001):
+    # A field used in several places must not copy its whole parse into each
+    # use: a parse tree that grows with every use outgrows generated code.
+    for q, bound in ((clustering.scan_scores_csv, 24), (clustering.scan_points_comma, 16),
+                     (clustering.scan_scores_space, 16), (retail.category_sales, 16)):
+        p = optimized(q(spark, sf001))
+        assert p.count("regexp_") + p.count("RLIKE") <= bound, q.__name__
+
+
+def test_members_step_scans_its_input_once(spark, sf001):
+    from kestrel.plans import jobs
+    from kestrel.sources import points as PT
+
+    preset = jobs.PRESETS["scores_3d"]
+    lines = spark.read.parquet(f"{sf001}/score_lines.parquet").where("layout = 'csv3'")
+    pts = PT.good(preset.judge(lines), "id", *preset.coords)
+    assert plan(jobs.kmeans_step_lines(preset, pts)).count("FileScan") == 1
