@@ -30,7 +30,7 @@ from kestrel.plans.text import read_word_counts, store_word_counts
 from kestrel.session import checkpoint_dir, new_work_path, path_exists
 from kestrel.sources import points as PT
 from kestrel.sources import scores as SC
-from kestrel.sources.files import numbered_lines
+from kestrel.sources.files import numbered_lines, visible_lines
 from kestrel.sources.sinks import OutputExistsError, delimited_line, write_delimited, write_lines
 from kestrel.sources.transactions import parse_transactions
 from kestrel.tables import read_table
@@ -41,17 +41,25 @@ def _refuse_existing(spark: SparkSession, path: str) -> None:
         raise OutputExistsError(f"output folder already exists: {path}")
 
 
-def read_input_lines(spark: SparkSession, path: str, table: bool = False, layout: str | None = None) -> DataFrame:
+def read_input_lines(
+    spark: SparkSession, path: str, table: bool = False, layout: str | None = None, numbered: bool = True
+) -> DataFrame:
     """Input lines as ``(file_path, line_no, line)``.
 
-    A folder of text files is read with exact line numbers; a parquet line
-    table is read as it is, optionally keeping one ``layout``.
+    A folder of text files is read with exact line numbers, or, when the job
+    needs none (``numbered=False``), in a single scan with a null
+    ``line_no``.  A parquet line table is read as it is, optionally keeping
+    one ``layout``.
     """
     if table:
         df = spark.read.parquet(path)
         if layout is not None:
             df = df.where(F.col("layout") == layout)
         return df.select("file_path", "line_no", "line")
+    if not numbered:
+        return visible_lines(spark, path).select(
+            F.col("path").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), "line"
+        )
     return numbered_lines(spark, path).select(F.col("path").alias("file_path"), "line_no", "line")
 
 
@@ -62,7 +70,7 @@ def read_input_lines(spark: SparkSession, path: str, table: bool = False, layout
 def run_word_count(spark: SparkSession, input_path: str, output_path: str, table: bool = False) -> DataFrame:
     """Count tokens of the input lines and store ``word<TAB>count`` lines in word order."""
     _refuse_existing(spark, output_path)
-    counts = W.word_count(read_input_lines(spark, input_path, table))
+    counts = W.word_count(read_input_lines(spark, input_path, table, numbered=False))
     store_word_counts(counts, output_path)
     return read_word_counts(spark, output_path)
 
@@ -89,7 +97,7 @@ def run_retail_reports(spark: SparkSession, input_path: str, output_path: str, t
     """
     _refuse_existing(spark, output_path)
     checkpoint_dir(spark)
-    lines = read_input_lines(spark, input_path, table)
+    lines = read_input_lines(spark, input_path, table, numbered=False)
     valid = R.valid(parse_transactions(lines)).select("txn_id", "customer_id", "category", "quantity", "price")
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -41,6 +41,20 @@ def visible(rel: Column) -> Column:
     return ~rel.rlike(r"(\A|/)[_.]")
 
 
+def visible_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, line)`` for every line of every visible file below ``root``, in one scan.
+
+    Lines are split at LF and keep any CR before it; for consumers that
+    treat CR as a separator or drop it (tokenising, delimited parsing) and
+    need no line numbers, this reads the input once, where
+    ``numbered_lines`` reads it twice.
+    """
+    qroot = qualified_root(spark, root)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    rel = _relative(_decoded(F.col("_metadata.file_path")), qroot)
+    return raw.select(rel.alias("path"), F.col("value").alias("line")).where(visible(F.col("path")))
+
+
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """``(path, line_no, line)`` for every line of every visible file below ``root``.
 

@@ -107,3 +107,24 @@ def test_line_numbers_are_exact_across_many_splits(spark, scratch):
         assert first == [("f0.txt", 1), ("f0.txt", 2), ("f1.txt", 1), ("f1.txt", 2), ("f2.txt", 1), ("f2.txt", 2)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_retail_job_over_a_folder_reads_visible_files_once(spark, scratch):
+    # Made-up transaction files: a CR LF file, a file without a final LF and
+    # a hidden file that must not be read.
+    src = os.path.join(scratch, "txns")
+    os.makedirs(os.path.join(src, "2024-01"))
+    header = "txn_id,date,customer_id,product_id,category,quantity,price"
+    with open(os.path.join(src, "2024-01", "a.csv"), "wb") as fh:
+        fh.write(f"{header}\r\n1,2024-01-02,7,1,Books,2,30\r\n2,2024-01-03,8,1,Toys,1,5\r\n".encode())
+    with open(os.path.join(src, "b.csv"), "wb") as fh:
+        fh.write(b"3,2024-01-04,7,2,Books,1,12.99\n4,2024-01-05,9,3,Toys,x,5")
+    with open(os.path.join(src, "_hidden.csv"), "wb") as fh:
+        fh.write(b"5,2024-01-06,7,2,Books,100,100\n")
+    out = os.path.join(scratch, "reports")
+    sales = J.run_retail_reports(spark, src, out)
+    assert sorted((r.category, r.total_sales) for r in sales.collect()) == [("Books", 72), ("Toys", 5)]
+    stored = sorted(r.value for r in spark.read.text(os.path.join(out, "category_count")).collect())
+    assert stored == ["Books,2", "Toys,2"]
+    plan = J.read_input_lines(spark, src, numbered=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
