@@ -57,6 +57,39 @@ def customer_avg_spending(valid_txns: DataFrame) -> DataFrame:
     return valid_txns.groupBy("customer_id").agg(F.avg(line_total()).alias("avg_spending"))
 
 
+def report_bases(valid_txns: DataFrame) -> DataFrame:
+    """Per category and per customer, every figure the five reports need, from one aggregation.
+
+    Grouping sets ``(category)`` and ``(customer_id)`` run as one scan and
+    one shuffle: ``_by`` is 'category' or 'customer', the key columns are
+    ``category`` and ``customer_id`` (the other one null), and ``_sum``
+    (sum of non-null totals), ``_priced`` (rows with a total) and ``_rows``
+    (all rows) are the partial-aggregated figures.
+    """
+    rows = valid_txns.select("category", "customer_id", line_total().alias("_total"))
+    out = rows.groupingSets([["category"], ["customer_id"]], "category", "customer_id").agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("_total").alias("_sum"),
+        F.count("_total").alias("_priced"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    by = F.when(F.col("_gid") == 1, F.lit("category")).otherwise(F.lit("customer"))
+    return out.select(by.alias("_by"), "category", "customer_id", "_sum", "_priced", "_rows")
+
+
+def reports_from_bases(bases: DataFrame) -> dict[str, DataFrame]:
+    """The category sales, category counts, mean spending and customer totals held by ``report_bases``."""
+    cat = bases.where(F.col("_by") == "category")
+    cust = bases.where(F.col("_by") == "customer")
+    mean = F.when(F.col("_priced") > 0, F.col("_sum") / F.col("_priced"))
+    return {
+        "category_sales": cat.select("category", F.col("_sum").alias("total_sales")),
+        "category_txn_count": cat.select("category", F.col("_rows").alias("txn_count")),
+        "customer_avg_spending": cust.select("customer_id", mean.alias("avg_spending")),
+        "customer_totals": cust.select("customer_id", F.col("_sum").alias("total_spent")),
+    }
+
+
 def customer_bags(valid_txns: DataFrame) -> DataFrame:
     """``(customer_id, n_rows, bag)`` with one ``(txn_id, total)`` per row.
 

@@ -17,7 +17,6 @@ import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,29 +91,26 @@ def run_retail_reports(spark: SparkSession, input_path: str, output_path: str, t
     Reports are stored as comma-delimited lines with no header or quoting
     (null prints empty) in sub-folders of ``output_path``:
     ``category_sales``, ``top_category``, ``avg_spending``,
-    ``category_count`` and ``customers_ranked``.  The shared parent (the
-    valid rows' few columns) is persisted once for the five reports.
+    ``category_count`` and ``customers_ranked``.  One scan and one
+    aggregation (grouping sets by category and by customer) yield every
+    figure; that small result is checkpointed and the five reports are cut
+    from it, so the input is read once and never cached.
     """
     _refuse_existing(spark, output_path)
     checkpoint_dir(spark)
     lines = read_input_lines(spark, input_path, table, numbered=False)
     valid = R.valid(parse_transactions(lines)).select("txn_id", "customer_id", "category", "quantity", "price")
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Category totals are few rows; checkpointing them serves the stored
-        # report, the top category and the returned result from one compute.
-        sales = R.category_sales(valid).checkpoint(eager=True)
-        reports = {
-            "category_sales": sales,
-            "top_category": R.top_categories(sales, 1),
-            "avg_spending": R.customer_avg_spending(valid),
-            "category_count": R.category_txn_count(valid),
-            "customers_ranked": R.customers_ranked(R.customer_totals(valid)),
-        }
-        for name, df in reports.items():
-            write_delimited(df, f"{output_path}/{name}")
-    finally:
-        valid.unpersist()
+    bases = R.reports_from_bases(R.report_bases(valid).checkpoint(eager=True))
+    sales = bases["category_sales"]
+    reports = {
+        "category_sales": sales,
+        "top_category": R.top_categories(sales, 1),
+        "avg_spending": bases["customer_avg_spending"],
+        "category_count": bases["category_txn_count"],
+        "customers_ranked": R.customers_ranked(bases["customer_totals"]),
+    }
+    for name, df in reports.items():
+        write_delimited(df, f"{output_path}/{name}")
     return sales
 
 

@@ -160,3 +160,12 @@ def test_key_value_and_delimited_writers(spark, scratch):
     assert sorted(r.line for r in read_lines(spark, f"{scratch}/d").collect()) == [";3", "a;", "b;2"]
     with pytest.raises(OutputExistsError):
         write_delimited(df, f"{scratch}/d")
+
+
+def test_report_bases_give_the_same_reports(spark):
+    valid = R.valid(parse_transactions(lines_df(spark, TXN_LINES)))
+    bases = R.reports_from_bases(R.report_bases(valid))
+    for name, direct in (("category_sales", R.category_sales(valid)), ("category_txn_count", R.category_txn_count(valid)),
+                         ("customer_avg_spending", R.customer_avg_spending(valid)),
+                         ("customer_totals", R.customer_totals(valid))):
+        assert sorted(map(tuple, bases[name].collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr), name

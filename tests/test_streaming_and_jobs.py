@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
-
+from pyspark.sql import functions as F
 
 from kestrel.operators import wordcount as W
 from kestrel.plans import jobs as J
-from kestrel.sources.sinks import OutputExistsError
+from kestrel.sources.sinks import OutputExistsError, delimited_line
 from kestrel.streaming.aggregates import current_result, start_running_aggregate
 from kestrel.tables import table_path
 
@@ -128,3 +128,26 @@ def test_retail_job_over_a_folder_reads_visible_files_once(spark, scratch):
     assert stored == ["Books,2", "Toys,2"]
     plan = J.read_input_lines(spark, src, numbered=False)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_retail_job_stores_the_five_reports(spark, sf0001, scratch):
+    from kestrel.plans import retail as P
+
+    out = os.path.join(scratch, "retail")
+    J.run_retail_reports(spark, table_path(sf0001, "txn_lines"), out, table=True)
+
+    def stored(name):
+        return sorted(r.value for r in spark.read.text(os.path.join(out, name)).collect())
+
+    def lines(df):
+        return sorted(r.line for r in df.select(delimited_line([F.col(c) for c in df.columns]).alias("line")).collect())
+
+    assert stored("category_sales") == lines(P.category_sales(spark, sf0001))
+    assert stored("top_category") == lines(P.top_category(spark, sf0001))
+    assert stored("category_count") == lines(P.category_txn_count(spark, sf0001))
+    assert stored("customers_ranked") == lines(P.customers_ranked(spark, sf0001))
+    got = {r.value.rsplit(",", 1)[0]: r.value.rsplit(",", 1)[1] for r in spark.read.text(os.path.join(out, "avg_spending")).collect()}
+    want = {"" if r.customer_id is None else str(r.customer_id): r.avg_spending for r in P.customer_avg_spending(spark, sf0001).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (got[k] == "" and v is None) or abs(float(got[k]) - v) <= 1e-9 * max(1.0, abs(v))
