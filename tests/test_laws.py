@@ -164,3 +164,50 @@ def test_group_positions_are_exact_for_a_hot_group(spark):
         for i, v in enumerate(sorted(v for kk, v in rows if kk == k), start=1):
             want[(k, v)] = i
     assert got == want
+
+
+def _lloyd(points, seeds, steps):
+    """Plain Python Lloyd steps: per step, centroids, counts and squared error to the new centroids."""
+    cur = [list(s) for s in seeds]
+    out = []
+    for _ in range(steps):
+        groups = [[] for _ in cur]
+        for p in points:
+            best, best_d = 0, None
+            for i, c in enumerate(cur):
+                d = sum((a - b) * (a - b) for a, b in zip(p, c))
+                if best_d is None or d < best_d:
+                    best, best_d = i, d
+            groups[best].append(p)
+        cur = [[sum(col) / len(g) for col in zip(*g)] if g else c for g, c in zip(groups, cur)]
+        sse = [sum(sum((a - b) * (a - b) for a, b in zip(p, c)) for p in g) for g, c in zip(groups, cur)]
+        out.append(([list(c) for c in cur], [len(g) for g in groups], sse))
+    return out
+
+
+def test_trace_equals_a_brute_force_lloyd(spark, sf001):
+    pts = [(r.x, r.y) for r in clustering.scan_points_comma(spark, sf001).collect()]
+    seeds = clustering.seed_set(spark, sf001, "grid9_2d")
+    want = _lloyd(pts, seeds, 10)
+    got = clustering.kmeans_iterate_trace(spark, sf001).collect()
+    assert len(got) == 10 * len(seeds)
+    for r in got:
+        cents, counts, sse = want[r.step - 1]
+        assert r.n_points == counts[r.cluster_id]
+        assert math.isclose(r.x, cents[r.cluster_id][0], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.y, cents[r.cluster_id][1], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.sse, sse[r.cluster_id], rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_text_output_prints_brute_force_means(spark, sf001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    pts = [(r.math, r.science, r.english) for r in clustering.scan_scores_csv(spark, sf001).collect()]
+    cents, counts, _ = _lloyd(pts, clustering.SCORES_3D_SEEDS, 1)[0]
+
+    def two(v):
+        return str(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    want = {i: f"{i}\tCentroid=({','.join(two(v) for v in c)})" for i, (c, n) in enumerate(zip(cents, counts)) if n}
+    got = {r.cluster_id: r.line for r in clustering.kmeans_text_output(spark, sf001).collect()}
+    assert got == want
