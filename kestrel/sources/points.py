@@ -21,7 +21,7 @@ NOT_A_NUMBER = "not_a_number"
 def _judge(lines: DataFrame, fields: Column, names: list[str], numeric_from: int) -> DataFrame:
     """``lines`` with typed fields and a reason column (null for a good line).
 
-    The split, the typed values and the verdict are three projections, so
+    The split, the typed values and the reason are three projections, so
     each field is split and parsed once per row: Catalyst does not merge a
     projection into one that uses a costly column of it several times.
     """
