@@ -388,35 +388,70 @@ GROUP BY centroid_set, cluster_id
 """
 
 
-def _iterate2_sql(points: str, coords: list[str], seeds: list[list[float]], max_steps: int, tol: float) -> str:
-    """Lloyd's iteration for two clusters as a recursive statement, one row per step."""
-    old = [[f"c{i}_{c}" for c in coords] for i in range(2)]
-    d = [" + ".join(f"({c} - {old[i][j]}) * ({c} - {old[i][j]})" for j, c in enumerate(coords)) for i in range(2)]
-    new = [[f"coalesce(AVG({c}) FILTER (WHERE cid = {i}), {old[i][j]})" for j, c in enumerate(coords)] for i in range(2)]
-    moved = "greatest(" + ", ".join(f"abs({new[i][j]} - {old[i][j]})" for i in range(2) for j in range(len(coords))) + ")"
+def _iterate_sql(points: str, coords: list[str], start: list[str], max_steps: int, tol: float | None,
+                 every_step: bool) -> str:
+    """Lloyd's iteration as a recursive statement carrying all k centroids in one row per step.
+
+    ``start`` holds the k * len(coords) starting values in cluster order.
+    With ``every_step`` the result has one row per step and cluster (with
+    ``sse``), else one row per cluster after the last step (with ``steps``).
+    """
+    k = len(start) // len(coords)
+    old = [[f"c{i}_{c}" for c in coords] for i in range(k)]
+    dist = [" + ".join(f"({c} - {old[i][j]}) * ({c} - {old[i][j]})" for j, c in enumerate(coords)) for i in range(k)]
+    new = [[f"coalesce(AVG({c}) FILTER (WHERE cid = {i}), {old[i][j]})" for j, c in enumerate(coords)] for i in range(k)]
+    counts = [f"COUNT(*) FILTER (WHERE cid = {i})" for i in range(k)]
+    sse = [
+        "coalesce((" + " + ".join(f"var_pop({c}) FILTER (WHERE cid = {i})" for c in coords) + f") * {counts[i]}, 0.0)"
+        for i in range(k)
+    ]
+    moved = "greatest(" + ", ".join(f"abs({new[i][j]} - {old[i][j]})" for i in range(k) for j in range(len(coords))) + ")"
     state = ", ".join(x for row in old for x in row)
-    start = ", ".join(f"CAST({float(v)!r} AS DOUBLE)" for row in seeds for v in row)
-    return f"""
+    ns = ", ".join(f"n{i}" for i in range(k))
+    ss = ", ".join(f"s{i}" for i in range(k))
+    go = f"it.step < {max_steps}" + (f" AND it.moved > {tol!r}" if tol is not None else "")
+    rec = f"""
 WITH RECURSIVE pts AS (SELECT {", ".join(coords)} FROM ({points})),
-it(step, {state}, n0, n1, moved) AS (
-  SELECT 0, {start}, CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST('inf' AS DOUBLE)
+it(step, {state}, {ns}, {ss}, moved) AS (
+  SELECT 0, {", ".join(f"CAST({v} AS DOUBLE)" for v in start)}, {", ".join("CAST(0 AS BIGINT)" for _ in range(k))},
+    {", ".join("CAST(0 AS DOUBLE)" for _ in range(k))}, CAST('inf' AS DOUBLE)
   UNION ALL
-  SELECT step + 1, {", ".join(x for row in new for x in row)},
-    COUNT(*) FILTER (WHERE cid = 0), COUNT(*) FILTER (WHERE cid = 1), {moved}
+  SELECT step + 1, {", ".join(x for row in new for x in row)}, {", ".join(counts)}, {", ".join(sse)}, {moved}
   FROM (
-    SELECT it.step, {", ".join(f"it.{x}" for row in old for x in row)}, {", ".join(f"pts.{c}" for c in coords)},
-      CASE WHEN ({d[1]}) < ({d[0]}) THEN 1 ELSE 0 END AS cid
-    FROM it, pts WHERE it.moved > {tol!r} AND it.step < {max_steps}
+    SELECT *, list_position(d, list_min(d)) - 1 AS cid
+    FROM (SELECT it.*, {", ".join(f"pts.{c}" for c in coords)}, [{", ".join(f"({d})" for d in dist)}] AS d
+          FROM it, pts WHERE {go})
   )
   GROUP BY step, {state}
-),
-last AS (SELECT * FROM it WHERE step = (SELECT max(step) FROM it))
-SELECT 0 AS cluster_id, {", ".join(f"{old[0][j]} AS {c}" for j, c in enumerate(coords))}, n0 AS n_points,
-  CAST(step AS INTEGER) AS steps FROM last
-UNION ALL
-SELECT 1, {", ".join(old[1])}, n1, CAST(step AS INTEGER) FROM last
-"""
-
-
-KMEANS_ITERATE_SQL = _iterate2_sql(SCAN_POINTS_COMMA_SQL, XY, COMMA_SEEDS, 100, 1e-9)
-KMEANS_ITERATE_SCORES_3D_SQL = _iterate2_sql(SCAN_SCORES_CSV_SQL, SCORE3, SCORES_3D_SEEDS, 100, 1e-9)
+)"""
+    if every_step:
+        parts = [
+            f"SELECT CAST(step AS INTEGER) AS step, {i} AS cluster_id, "
+            + ", ".join(f"{old[i][j]} AS {c}" for j, c in enumerate(coords))
+            + f", n{i} AS n_points, s{i} AS sse FROM it WHERE step > 0"
+            for i in range(k)
+        ]
+    else:
+        parts = [
+            f"SELECT {i} AS cluster_id, " + ", ".join(f"{old[i][j]} AS {c}" for j, c in enumerate(coords))
+            + f", n{i} AS n_points, CAST(step AS INTEGER) AS steps FROM it WHERE step = (SELECT max(step) FROM it)"
+            for i in range(k)
+        ]
+    return rec + "\n" + "\nUNION ALL\n".join(parts)
+
+
+def _literal_start(seeds: list[list[float]]) -> list[str]:
+    return [repr(float(v)) for row in seeds for v in row]
+
+
+def _table_start(centroid_set: str, k: int, dims: int) -> list[str]:
+    one = f"(SELECT DISTINCT cluster_id, coords FROM start_centroids WHERE centroid_set = '{centroid_set}')"
+    return [f"(SELECT coords[{j + 1}] FROM {one} WHERE cluster_id = {i})" for i in range(k) for j in range(dims)]
+
+
+KMEANS_ITERATE_SQL = _iterate_sql(SCAN_POINTS_COMMA_SQL, XY, _literal_start(COMMA_SEEDS), 100, 1e-9, False)
+KMEANS_ITERATE_SCORES_3D_SQL = _iterate_sql(
+    SCAN_SCORES_CSV_SQL, SCORE3, _literal_start(SCORES_3D_SEEDS), 100, 1e-9, False
+)
+# The trace's seed set is the nine-centroid grid of the seed table.
+KMEANS_ITERATE_TRACE_SQL = _iterate_sql(SCAN_POINTS_COMMA_SQL, XY, _table_start("grid9_2d", 9, 2), 10, None, True)

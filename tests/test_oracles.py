@@ -47,6 +47,7 @@ CASES = [
     (clustering.kmeans_centroid_sets, clustering.KMEANS_CENTROID_SETS_SQL),
     (clustering.kmeans_iterate, clustering.KMEANS_ITERATE_SQL),
     (clustering.kmeans_iterate_scores_3d, clustering.KMEANS_ITERATE_SCORES_3D_SQL),
+    (clustering.kmeans_iterate_trace, clustering.KMEANS_ITERATE_TRACE_SQL),
     (clustering.cluster_members_2d, clustering.CLUSTER_MEMBERS_2D_SQL),
     (namespace.file_inventory, namespace.FILE_INVENTORY_SQL),
     (namespace.file_glob, namespace.FILE_GLOB_SQL),
