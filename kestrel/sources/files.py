@@ -8,6 +8,8 @@ are relative to the given root.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,18 +110,21 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("path", line_no.alias("line_no"), line.alias("line"))
 
 
-def binary_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def binary_files(spark: SparkSession, root: str, glob: str | None = None, keep_uri: bool = False) -> DataFrame:
     """The ``binaryFile`` listing of the visible, non-empty files below ``root``.
 
     Columns ``path`` (relative), ``modificationTime``, ``length`` and
     ``content``; ``content`` is only read when selected.  ``glob`` (such as
-    ``*.log``) keeps files whose name matches it.
+    ``*.log``) keeps files whose name matches it.  With ``keep_uri`` the
+    file's full name is kept as ``_uri``.
     """
     qroot = qualified_root(spark, root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(root)
+    if keep_uri:
+        df = df.withColumn("_uri", F.col("path"))
     return df.withColumn("path", _relative(F.col("path"), qroot)).where(visible(F.col("path")) & (F.col("length") > 0))
 
 
@@ -134,8 +139,49 @@ def heads(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return lines.where(F.col("line_no") <= n).select("path", F.col("line_no").cast("int"), "line")
 
 
+_URI = re.compile(r"\A([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)\Z", re.S)
+
+
+def _open_by_uri(cache: dict, uri: str):
+    """Open a file named by a Hadoop-style URI (``file:/a``, ``hdfs://nn/a``, ``s3a://b/k``) with pyarrow."""
+    import pyarrow.fs as pafs
+
+    m = _URI.match(uri)
+    if not m:
+        return pafs.LocalFileSystem().open_input_file(uri)
+    scheme, authority, path = m.group(1), m.group(2) or "", m.group(3)
+    key = (scheme, authority)
+    if key not in cache:
+        base_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+        fs, base = pafs.FileSystem.from_uri(f"{base_scheme}:{authority or '//'}/")
+        cache[key] = (fs, base.rstrip("/"))
+    fs, base = cache[key]
+    return fs.open_input_file(base + path)
+
+
+def _tail_reader(n_bytes: int):
+    def read(batches):
+        import pandas as pd
+
+        cache: dict = {}
+        for pdf in batches:
+            tails = []
+            for uri, length in zip(pdf["_uri"], pdf["length"]):
+                start = max(0, int(length) - n_bytes)
+                with _open_by_uri(cache, uri) as fh:
+                    fh.seek(start)
+                    tails.append(fh.read(int(length) - start))
+            yield pd.DataFrame({"path": pdf["path"], "tail": tails})
+
+    return read
+
+
 def tails(spark: SparkSession, root: str, n_bytes: int = 1024) -> DataFrame:
-    """The last ``n_bytes`` bytes of every visible file (all of a shorter one)."""
-    df = binary_files(spark, root)
-    tail = F.expr(f"substring(content, greatest(length(content) - {n_bytes - 1}, 1), {n_bytes})")
-    return df.select("path", tail.alias("tail"))
+    """The last ``n_bytes`` bytes of every visible file (all of a shorter one).
+
+    The listing is distributed and never reads contents; each task then
+    opens its files and reads only their last bytes, so the work grows with
+    the number of files, not their size, and a file of any size works.
+    """
+    listing = binary_files(spark, root, keep_uri=True).select("_uri", "path", "length")
+    return listing.mapInPandas(_tail_reader(n_bytes), "path string, tail binary")

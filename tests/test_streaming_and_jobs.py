@@ -151,3 +151,21 @@ def test_retail_job_stores_the_five_reports(spark, sf0001, scratch):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (got[k] == "" and v is None) or abs(float(got[k]) - v) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_tails_read_only_the_last_bytes(spark, scratch):
+    from kestrel.sources.files import tails
+
+    # Made-up files: a long one with multi-byte text and a space in its name,
+    # a short one, an empty one and two hidden ones.
+    root = os.path.join(scratch, "tree")
+    os.makedirs(os.path.join(root, "sub dir"))
+    long_body = ("é" * 1500 + "end\n").encode("utf-8")
+    files = {"sub dir/a b.txt": long_body, "short.txt": b"hi\r\n", "empty.txt": b"", "_x.txt": b"no", ".y": b"no"}
+    for rel, body in files.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+    df = tails(spark, root, 1024)
+    got = {r.path: bytes(r.tail) for r in df.collect()}
+    assert got == {"sub dir/a b.txt": long_body[-1024:], "short.txt": b"hi\r\n"}
+    assert "content" not in df._jdf.queryExecution().executedPlan().toString()
