@@ -184,4 +184,20 @@ def tails(spark: SparkSession, root: str, n_bytes: int = 1024) -> DataFrame:
     the number of files, not their size, and a file of any size works.
     """
     listing = binary_files(spark, root, keep_uri=True).select("_uri", "path", "length")
+    probe = listing.select("_uri").limit(1).collect()
+    if probe and not _opens(probe[0][0]):
+        # pyarrow cannot reach this file system here: read whole files
+        # instead, which Spark limits to 2 GiB each.
+        whole = binary_files(spark, root)
+        tail = F.expr(f"substring(content, greatest(length(content) - {n_bytes - 1}, 1), {n_bytes})")
+        return whole.select("path", tail.alias("tail"))
     return listing.mapInPandas(_tail_reader(n_bytes), "path string, tail binary")
+
+
+def _opens(uri: str) -> bool:
+    """Whether pyarrow can open the file named by ``uri`` from this process."""
+    try:
+        with _open_by_uri({}, uri):
+            return True
+    except Exception:  # any failure means the file system is out of reach
+        return False

@@ -153,9 +153,14 @@ def test_retail_job_stores_the_five_reports(spark, sf0001, scratch):
         assert (got[k] == "" and v is None) or abs(float(got[k]) - v) <= 1e-9 * max(1.0, abs(v))
 
 
-def test_tails_read_only_the_last_bytes(spark, scratch):
+@pytest.mark.parametrize("seek", [True, False], ids=["seek", "whole-file"])
+def test_tails_read_only_the_last_bytes(spark, scratch, monkeypatch, seek):
+    from kestrel.sources import files as FS
     from kestrel.sources.files import tails
 
+    if not seek:
+        monkeypatch.setattr(FS, "_opens", lambda uri: False)
+
     # Made-up files: a long one with multi-byte text and a space in its name,
     # a short one, an empty one and two hidden ones.
     root = os.path.join(scratch, "tree")
@@ -168,4 +173,5 @@ def test_tails_read_only_the_last_bytes(spark, scratch):
     df = tails(spark, root, 1024)
     got = {r.path: bytes(r.tail) for r in df.collect()}
     assert got == {"sub dir/a b.txt": long_body[-1024:], "short.txt": b"hi\r\n"}
-    assert "content" not in df._jdf.queryExecution().executedPlan().toString()
+    if seek:
+        assert "content" not in df._jdf.queryExecution().executedPlan().toString()
