@@ -39,38 +39,47 @@ def _layout(spark: SparkSession, tables: str, table: str, layout: str) -> DataFr
 
 
 def judged_comma(spark: SparkSession, tables: str) -> DataFrame:
+    """Every 'comma' point line with its fields and reason (null when good)."""
     return PT.judge_comma_points(_layout(spark, tables, "point_lines", "comma"))
 
 
 def judged_space(spark: SparkSession, tables: str) -> DataFrame:
+    """Every 'space' point line with its fields and reason (null when good)."""
     return PT.judge_space_points(_layout(spark, tables, "point_lines", "space"))
 
 
 def judged_ws2(spark: SparkSession, tables: str) -> DataFrame:
+    """Every 'ws2' score line with student, scores and reason (null when good)."""
     return SC.judge_ws2_scores(_layout(spark, tables, "score_lines", "ws2"))
 
 
 def judged_csv3(spark: SparkSession, tables: str) -> DataFrame:
+    """Every non-skipped 'csv3' score line with id, three scores and reason (null when good)."""
     return SC.judge_csv3_scores(_layout(spark, tables, "score_lines", "csv3"))
 
 
 def scan_points_comma(spark: SparkSession, tables: str) -> DataFrame:
+    """Good comma-separated points: ``(file_path, line_no, x, y)``; bad lines left out."""
     return PT.good(judged_comma(spark, tables), *KEY, *XY)
 
 
 def scan_points_space(spark: SparkSession, tables: str) -> DataFrame:
+    """Good blank-separated points: ``(file_path, line_no, x, y)``; bad lines left out."""
     return PT.good(judged_space(spark, tables), *KEY, *XY)
 
 
 def scan_scores_space(spark: SparkSession, tables: str) -> DataFrame:
+    """Good 'name score1 score2' lines: ``(file_path, line_no, student, score1, score2)``."""
     return PT.good(judged_ws2(spark, tables), *KEY, "student", *SCORE2)
 
 
 def scan_scores_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Good 'id,math,science,english' lines; header-like and empty lines are skipped."""
     return PT.good(judged_csv3(spark, tables), *KEY, "id", *SCORE3)
 
 
 def skip_header_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """csv3 lines that are neither empty nor 'ID'-prefixed once trimmed, trimmed."""
     return SC.skip_header_lines(_layout(spark, tables, "score_lines", "csv3")).select(*KEY, "line")
 
 
@@ -123,28 +132,34 @@ def centroid_update(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, tables: str) -> DataFrame:
+    """Each good 3-D score line with the seed of (30,25,50), (80,85,79) it joins."""
     pts = scan_scores_csv(spark, tables)
     return K.assign(pts, SCORE3, SCORES_3D_SEEDS).select(*KEY, "id", "cluster_id")
 
 
 def cluster_members_2d(spark: SparkSession, tables: str) -> DataFrame:
+    """Each good two-score line with the seed of (30,30), (80,85) it joins."""
     pts = scan_scores_space(spark, tables)
     return K.assign(pts, SCORE2, SCORES_2D_SEEDS).select(*KEY, "student", "cluster_id")
 
 
 def kmeans_step_points_comma(spark: SparkSession, tables: str) -> DataFrame:
+    """One step on the comma points from (2,2), (8,3): new centroid per non-empty cluster."""
     return K.step(scan_points_comma(spark, tables), XY, COMMA_SEEDS).select("cluster_id", *XY, "n_points")
 
 
 def kmeans_step_points_space(spark: SparkSession, tables: str) -> DataFrame:
+    """One step on the blank-separated points from (2,2), (8,8)."""
     return K.step(scan_points_space(spark, tables), XY, SPACE_SEEDS).select("cluster_id", *XY, "n_points")
 
 
 def kmeans_step_scores_2d(spark: SparkSession, tables: str) -> DataFrame:
+    """One step on the two-score sheets from (30,30), (80,85)."""
     return K.step(scan_scores_space(spark, tables), SCORE2, SCORES_2D_SEEDS).select("cluster_id", *SCORE2, "n_points")
 
 
 def kmeans_step_scores_3d(spark: SparkSession, tables: str) -> DataFrame:
+    """One step on the 3-D score sheets from (30,25,50), (80,85,79)."""
     return K.step(scan_scores_csv(spark, tables), SCORE3, SCORES_3D_SEEDS).select("cluster_id", *SCORE3, "n_points")
 
 
@@ -178,6 +193,7 @@ def kmeans_iterate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def kmeans_iterate_scores_3d(spark: SparkSession, tables: str) -> DataFrame:
+    """Lloyd steps on the 3-D scores from (30,25,50), (80,85,79) until no coordinate moves over 1e-9."""
     history = K.iterate(scan_scores_csv(spark, tables).select(*SCORE3), SCORE3, SCORES_3D_SEEDS, 100, 1e-9)
     return _iteration_frame(spark, SCORE3, history)
 

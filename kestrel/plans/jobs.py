@@ -115,6 +115,7 @@ def run_retail_reports(spark: SparkSession, input_path: str, output_path: str, t
 
 
 def retail_reports_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The retail report script over ``txn_lines``, stored in a fresh folder; returns the category totals."""
     from kestrel.tables import table_path
 
     return run_retail_reports(spark, table_path(tables, "txn_lines"), new_work_path(spark, "retail"), table=True)
@@ -284,6 +285,7 @@ def kmeans_printed_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one job and return its exit status."""
     parser = argparse.ArgumentParser(prog="python -m kestrel.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
     wc = sub.add_parser("wordcount")

@@ -20,26 +20,32 @@ def _listing(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Every file and directory strictly below /user/hadoop with kind, size and time."""
     return N.inventory(_listing(spark, tables), HOME)
 
 
 def file_glob(spark: SparkSession, tables: str) -> DataFrame:
+    """Files directly in /user/hadoop/logs named '*.log'."""
     return N.name_glob(_listing(spark, tables), LOGS, suffix=".log").select("path", "length")
 
 
 def storage_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes under each direct child of /user/hadoop, with a total row (null child)."""
     return N.usage_by_child(_listing(spark, tables), HOME)
 
 
 def directory_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """File count and bytes below every existing directory, '/' included."""
     return N.directory_sizes(_listing(spark, tables))
 
 
 def retention_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Files in /user/hadoop/logs whose path or listed time shows '2023-09'."""
     return N.text_match_candidates(_listing(spark, tables), LOGS, RETENTION_TEXT)
 
 
 def retention_reclaim(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and bytes that deleting the retention candidates would free."""
     return N.reclaim(retention_candidates(spark, tables))
 
 
@@ -52,14 +58,17 @@ def bulk_delete_selection(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def glob_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per directory below /user/hadoop, count and bytes of the '*.log' files it directly holds."""
     return N.glob_usage(_listing(spark, tables), HOME, ".log")
 
 
 def manifest_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Each expected path of ``path_manifest`` as 'dir', 'file' or 'missing'."""
     return N.manifest_check(read_table(spark, tables, "path_manifest"), _listing(spark, tables))
 
 
 def file_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quantiles of distinct file lengths."""
     return N.size_quantiles(_listing(spark, tables), FILE_SIZE_QS)
 
 

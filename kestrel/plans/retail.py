@@ -33,14 +33,17 @@ def _valid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def txn_line_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per valid row: ``(txn_id, category, total_sale)``."""
     return R.category_line_totals(_valid(spark, tables))
 
 
 def customer_line_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per valid row: ``(customer_id, total)``."""
     return R.customer_line_totals(_valid(spark, tables))
 
 
 def customer_bags(spark: SparkSession, tables: str) -> DataFrame:
+    """One bag of (txn_id, total) per customer, sorted, with its row count."""
     return R.customer_bags(_valid(spark, tables))
 
 
@@ -54,30 +57,37 @@ def customer_bag_chunks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def category_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sum of line totals per category over valid rows."""
     return R.category_sales(_valid(spark, tables))
 
 
 def customer_avg_spending(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean line total per customer over valid rows."""
     return R.customer_avg_spending(_valid(spark, tables))
 
 
 def category_txn_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid rows per category."""
     return R.category_txn_count(_valid(spark, tables))
 
 
 def customer_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Sum of line totals per customer over valid rows."""
     return R.customer_totals(_valid(spark, tables))
 
 
 def categories_ranked(spark: SparkSession, tables: str) -> DataFrame:
+    """Category sales with their 1-based rank, highest first."""
     return R.categories_ranked(category_sales(spark, tables))
 
 
 def top_category(spark: SparkSession, tables: str) -> DataFrame:
+    """The single best-selling category; one row even on a tie."""
     return R.top_categories(category_sales(spark, tables), 1)
 
 
 def customers_ranked(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer totals with their 1-based rank, highest first, every customer included."""
     return R.customers_ranked(customer_totals(spark, tables))
 
 

@@ -41,11 +41,13 @@ def _running(spark: SparkSession, tables: str, table: str, build, keys, values,
 
 
 def word_count_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running token counts over ``text_lines`` read as a stream."""
     build = W.word_count
     return _running(spark, tables, "text_lines", build, ["word"], ["count"], "word-count-stream")
 
 
 def category_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running category sales over ``txn_lines`` read as a stream."""
     def build(lines: DataFrame) -> DataFrame:
         return R.category_sales(R.valid(parse_transactions(lines)))
 
@@ -53,6 +55,7 @@ def category_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_totals_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running total spent per customer over ``txn_lines`` read as a stream."""
     def build(lines: DataFrame) -> DataFrame:
         return R.customer_totals(R.valid(parse_transactions(lines)))
 
@@ -60,6 +63,7 @@ def customer_totals_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def nearest_centroid_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Comma points read as a stream, assigned to (2,2), (8,3) and appended."""
     out = new_work_path(spark, "nearest-stream-out")
     quarantine = new_work_path(spark, "nearest-stream-quarantine")
     ckpt = new_work_path(spark, "nearest-stream-checkpoint")

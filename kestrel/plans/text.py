@@ -16,34 +16,42 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per token occurrence with its 1-based position in the line."""
     return W.tokens(_lines(spark, tables))
 
 
 def word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each distinct token."""
     return W.word_count(_lines(spark, tables))
 
 
 def word_count_sorted(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts with their position in ascending code-point order."""
     return W.sorted_positions(word_count(spark, tables))
 
 
 def top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The 100 most frequent tokens, ties by word."""
     return W.top_words(word_count(spark, tables), 100)
 
 
 def word_count_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """One row: lines, blank lines, tokens and distinct tokens."""
     return W.totals(_lines(spark, tables))
 
 
 def word_count_per_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Token counts per source file."""
     return W.word_count_per_key(_lines(spark, tables), "file_path")
 
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct tokens, with the exact token count."""
     return W.approx_distinct(_lines(spark, tables))
 
 
 def frequent_words_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens making up at least 0.1% of all occurrences, with their counts."""
     return W.frequent(_lines(spark, tables), 0.001)
 
 
