@@ -53,8 +53,14 @@ def visible_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     qroot = qualified_root(spark, root)
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    # '_', '.' and '/' are never percent-encoded, so visibility is judged on
+    # the encoded name; the decoding is left to consumers of ``path`` and is
+    # pruned away when no one reads it.
+    jvm = spark.sparkContext._jvm
+    encoded_root = jvm.org.apache.hadoop.fs.Path(qroot).toUri().toString().rstrip("/")
+    encoded = _relative(F.col("_metadata.file_path"), encoded_root)
     rel = _relative(_decoded(F.col("_metadata.file_path")), qroot)
-    return raw.select(rel.alias("path"), F.col("value").alias("line")).where(visible(F.col("path")))
+    return raw.where(visible(encoded)).select(rel.alias("path"), F.col("value").alias("line"))
 
 
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -175,3 +175,21 @@ def test_tails_read_only_the_last_bytes(spark, scratch, monkeypatch, seek):
     assert got == {"sub dir/a b.txt": long_body[-1024:], "short.txt": b"hi\r\n"}
     if seek:
         assert "content" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_visible_lines_under_a_root_with_blanks_and_accents(spark, scratch):
+    from kestrel.sources.files import visible_lines
+
+    # Made-up files below a root whose name needs percent-encoding.
+    root = os.path.join(scratch, "my dir é")
+    os.makedirs(os.path.join(root, "sub"))
+    os.makedirs(os.path.join(root, "_skip"))
+    for rel, body in {"a b.txt": b"x y\n", "sub/c.txt": b"z\r\nw", "_skip/d.txt": b"no\n", "sub/.e": b"no\n"}.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+    got = sorted((r.path, r.line) for r in visible_lines(spark, root).collect())
+    assert got == [("a b.txt", "x y"), ("sub/c.txt", "w"), ("sub/c.txt", "z\r")]
+    from kestrel.sources.files import numbered_lines
+
+    numbered = sorted((r.path, r.line_no, r.line) for r in numbered_lines(spark, root).collect())
+    assert numbered == [("a b.txt", 1, "x y"), ("sub/c.txt", 1, "z"), ("sub/c.txt", 2, "w")]
