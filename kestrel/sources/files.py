@@ -140,9 +140,69 @@ def inventory(spark: SparkSession, root: str, glob: str | None = None) -> DataFr
 
 
 def heads(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The first ``n`` lines of every visible file: ``(path, line_no, line)``."""
-    lines = numbered_lines(spark, root)
-    return lines.where(F.col("line_no") <= n).select("path", F.col("line_no").cast("int"), "line")
+    """The first ``n`` lines of every visible file: ``(path, line_no, line)``.
+
+    Lines follow ``numbered_lines``.  The listing is distributed and reads
+    no contents; each task then reads its files from the start only until
+    it has ``n`` lines, so the work grows with the number of files, not
+    their size.  Where pyarrow cannot open the files, every line is
+    numbered and the first ``n`` kept instead.
+    """
+    listing = binary_files(spark, root, keep_uri=True).select("_uri", "path", "length")
+    probe = listing.select("_uri").limit(1).collect()
+    if probe and not _opens(probe[0][0]):
+        lines = numbered_lines(spark, root)
+        return lines.where(F.col("line_no") <= n).select("path", F.col("line_no").cast("int"), "line")
+    return listing.mapInPandas(_head_reader(n), "path string, line_no int, line string")
+
+
+# Bytes read at a time while looking for the first lines of a file.
+_HEAD_CHUNK = 1 << 16
+
+
+def _first_lines(fh, n: int) -> list[bytes]:
+    """The first ``n`` lines of an open file as bytes, LF removed, a CR before it removed.
+
+    Only the new chunk is searched for LF, so a very long line costs one
+    pass over its bytes.
+    """
+    lines: list[bytes] = []
+    pending: list[bytes] = []
+    while len(lines) < n:
+        chunk = fh.read(_HEAD_CHUNK)
+        if not chunk:
+            rest = b"".join(pending)
+            if rest:
+                lines.append(rest)
+            break
+        *ended, tail = chunk.split(b"\n")
+        for part in ended:
+            line = b"".join(pending) + part
+            pending = []
+            lines.append(line[:-1] if line.endswith(b"\r") else line)
+            if len(lines) == n:
+                break
+        pending.append(tail)
+    return lines[:n]
+
+
+def _head_reader(n: int):
+    def read(batches):
+        import pandas as pd
+
+        cache: dict = {}
+        for pdf in batches:
+            paths, numbers, texts = [], [], []
+            for uri, path in zip(pdf["_uri"], pdf["path"]):
+                with _open_by_uri(cache, uri) as fh:
+                    first = _first_lines(fh, n)
+                for i, raw in enumerate(first, start=1):
+                    paths.append(path)
+                    numbers.append(i)
+                    texts.append(raw.decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"path": paths, "line_no": pd.array(numbers, dtype="int32"), "line": texts})
+
+    return read
 
 
 _URI = re.compile(r"\A([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)\Z", re.S)

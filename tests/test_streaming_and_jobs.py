@@ -193,3 +193,32 @@ def test_visible_lines_under_a_root_with_blanks_and_accents(spark, scratch):
 
     numbered = sorted((r.path, r.line_no, r.line) for r in numbered_lines(spark, root).collect())
     assert numbered == [("a b.txt", 1, "x y"), ("sub/c.txt", 1, "z"), ("sub/c.txt", 2, "w")]
+
+
+@pytest.mark.parametrize("seek", [True, False], ids=["seek", "numbered"])
+def test_heads_of_a_tree(spark, scratch, monkeypatch, seek):
+    from kestrel.sources import files as FS
+
+    if not seek:
+        monkeypatch.setattr(FS, "_opens", lambda uri: False)
+    # Made-up files: CR LF lines, a line longer than one read, no final LF,
+    # fewer lines than asked for, an empty file and a hidden one.
+    root = os.path.join(scratch, "tree")
+    os.makedirs(os.path.join(root, "d"))
+    long_line = "é" * 70000
+    files = {
+        "crlf.txt": b"a\r\nb\r\nc\r\nd\r\ne\r\nf\r\n",
+        "d/long.txt": (long_line + "\n2\n3").encode("utf-8"),
+        "open.txt": b"x\r",
+        "empty.txt": b"",
+        "_h.txt": b"no\n",
+    }
+    for rel, body in files.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+    got = sorted((r.path, r.line_no, r.line) for r in FS.heads(spark, root, 5).collect())
+    assert got == sorted([
+        ("crlf.txt", 1, "a"), ("crlf.txt", 2, "b"), ("crlf.txt", 3, "c"), ("crlf.txt", 4, "d"), ("crlf.txt", 5, "e"),
+        ("d/long.txt", 1, long_line), ("d/long.txt", 2, "2"), ("d/long.txt", 3, "3"),
+        ("open.txt", 1, "x\r"),
+    ])
