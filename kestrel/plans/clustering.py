@@ -119,6 +119,39 @@ def seed_set(spark: SparkSession, tables: str, name: str) -> list[list[float]]:
     return [list(map(float, r["coords"])) for r in rows]
 
 
+def seed_sets(spark: SparkSession, tables: str) -> dict[str, list[list[float]]]:
+    """Every centroid set of ``start_centroids`` by name, each in cluster-id order, from one read.
+
+    At most ``MAX_SEED_SETS`` sets of ``MAX_INLINE_CENTROIDS`` centroids are
+    accepted; the read is capped one row above that, so a larger table is
+    refused instead of collected.
+    """
+    bound = MAX_SEED_SETS * MAX_INLINE_CENTROIDS
+    rows = (
+        read_table(spark, tables, "start_centroids")
+        .select("centroid_set", "cluster_id", "coords")
+        .dropDuplicates(["centroid_set", "cluster_id"])
+        .limit(bound + 1)
+        .collect()
+    )
+    if len(rows) > bound:
+        raise ValueError(f"start_centroids holds more than {bound} centroids")
+    by_set: dict[str, dict[int, list[float]]] = {}
+    for r in rows:
+        by_set.setdefault(r["centroid_set"], {})[r["cluster_id"]] = [float(v) for v in r["coords"]]
+    if len(by_set) > MAX_SEED_SETS:
+        raise ValueError(f"more than {MAX_SEED_SETS} centroid sets; each set is one inline expression per point")
+    out = {}
+    for name in sorted(by_set):
+        ids = sorted(by_set[name])
+        if ids != list(range(len(ids))):
+            raise ValueError(f"centroid set {name} must number its clusters 0..k-1, got {ids}")
+        if len(ids) > MAX_INLINE_CENTROIDS:
+            raise ValueError(f"centroid set {name} has more than {MAX_INLINE_CENTROIDS} rows")
+        out[name] = [by_set[name][i] for i in ids]
+    return out
+
+
 def nearest_centroid(spark: SparkSession, tables: str) -> DataFrame:
     """Each good comma point with its nearer seed of (2,2), (8,3) and the squared distance."""
     pts = scan_points_comma(spark, tables)
@@ -234,11 +267,7 @@ def _sets_step(points: DataFrame, coords: list[str], sets: dict[str, list[list[f
 
 def kmeans_centroid_sets(spark: SparkSession, tables: str) -> DataFrame:
     """One step for every seed set: 2-D sets on the comma points, 3-D sets on the csv3 scores."""
-    names = [r["centroid_set"] for r in read_table(spark, tables, "start_centroids")
-             .select("centroid_set").distinct().orderBy("centroid_set").limit(MAX_SEED_SETS + 1).collect()]
-    if len(names) > MAX_SEED_SETS:
-        raise ValueError(f"more than {MAX_SEED_SETS} centroid sets; each set is one inline expression per point")
-    sets = {n: seed_set(spark, tables, n) for n in names}
+    sets = seed_sets(spark, tables)
     two = {n: s for n, s in sets.items() if len(s[0]) == 2}
     three = {n: s for n, s in sets.items() if len(s[0]) == 3}
     parts = []
