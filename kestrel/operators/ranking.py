@@ -57,8 +57,8 @@ def with_group_position(df: DataFrame, keys: list[str], order: list[Column], nam
     a hot group spans several partitions.  Per group and partition the rows
     are counted; that table has about one row per group plus one per
     partition, and its running sums give each piece's offset in its group.
-    ``order`` must make the order within a group total.  Null keys form one
-    group each.
+    ``order`` must make the order within a group total.  Rows whose keys are
+    null form one group, as in ``groupBy``.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
