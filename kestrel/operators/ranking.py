@@ -43,11 +43,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "rank") -> Dat
     )
 
 
-# Largest offsets table (one row per group and sorted partition it touches)
-# broadcast to the tasks; a larger one is joined with a shuffle.
-MAX_BROADCAST_OFFSETS = 1_000_000
-
-
 def with_group_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos") -> DataFrame:
     """Add column ``name``: the 1-based position of each row within its key group, in ``order``.
 
@@ -69,12 +64,13 @@ def with_group_position(df: DataFrame, keys: list[str], order: list[Column], nam
     ).checkpoint(eager=True)
     counts = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # The offsets table grows with the number of groups, so it carries no
+    # broadcast hint: adaptive execution broadcasts it once its measured
+    # size is below the broadcast threshold and shuffles both sides else.
     offsets = counts.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_k_part"), "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-    ).checkpoint(eager=True)
-    if offsets.count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
+    )
     cond = [tagged[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [tagged["_part"] == offsets["_k_part"]]
     pos = F.col("_before") + F.col("_mid") - F.col("_first") + 1
     return tagged.join(offsets, cond).select(*[tagged[c] for c in df.columns], pos.alias(name))
