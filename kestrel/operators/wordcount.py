@@ -56,26 +56,23 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 def totals(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row: ``lines``, ``blank_lines``, ``tokens``, ``distinct_words``.
 
-    One pass: every line emits a null-word row carrying its line figures and
-    one row per token; a grouped count per word (the null group folded
-    map-side like any frequent word) then sums to the four figures.
+    One pass: ``posexplode_outer`` gives one row per token, and one row with
+    a null word for a blank line, so each line has exactly one row at
+    position 0 or with no position.  A grouped count per word (the null
+    group folded map-side like any frequent word) then sums to the four
+    figures.
     """
-    toks = token_array(F.col(line_col))
-    line_row = F.array(F.struct(
-        F.lit(None).cast("string").alias("word"),
-        F.lit(1).alias("is_line"),
-        F.when(F.size(toks) == 0, 1).otherwise(0).alias("is_blank"),
-    ))
-    token_rows = F.transform(toks, lambda w: F.struct(w.alias("word"), F.lit(0).alias("is_line"), F.lit(0).alias("is_blank")))
-    rows = lines.select(F.inline(F.concat(line_row, token_rows)))
+    rows = lines.select(F.posexplode_outer(token_array(F.col(line_col))).alias("_p", "word"))
     per_word = rows.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("is_line").alias("lines"), F.sum("is_blank").alias("blank")
+        F.count("word").alias("n"),
+        F.count(F.when(F.col("_p").isNull() | (F.col("_p") == 0), 1)).alias("lines"),
+        F.count(F.when(F.col("_p").isNull(), 1)).alias("blank"),
     )
     word = F.col("word").isNotNull()
     return per_word.agg(
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.sum("blank"), F.lit(0)).cast("bigint").alias("blank_lines"),
-        F.coalesce(F.sum(F.when(word, F.col("n"))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count(F.when(word, 1)).cast("bigint").alias("distinct_words"),
     )
 
