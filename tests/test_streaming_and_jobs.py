@@ -130,11 +130,13 @@ def test_retail_job_over_a_folder_reads_visible_files_once(spark, scratch):
     assert plan.count("FileScan") == 1
 
 
-def test_retail_job_stores_the_five_reports(spark, sf0001, scratch):
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_retail_job_stores_the_five_reports(spark, request, scratch, which):
     from kestrel.plans import retail as P
 
+    tables = request.getfixturevalue(which)
     out = os.path.join(scratch, "retail")
-    J.run_retail_reports(spark, table_path(sf0001, "txn_lines"), out, table=True)
+    J.run_retail_reports(spark, table_path(tables, "txn_lines"), out, table=True)
 
     def stored(name):
         return sorted(r.value for r in spark.read.text(os.path.join(out, name)).collect())
@@ -142,12 +144,12 @@ def test_retail_job_stores_the_five_reports(spark, sf0001, scratch):
     def lines(df):
         return sorted(r.line for r in df.select(delimited_line([F.col(c) for c in df.columns]).alias("line")).collect())
 
-    assert stored("category_sales") == lines(P.category_sales(spark, sf0001))
-    assert stored("top_category") == lines(P.top_category(spark, sf0001))
-    assert stored("category_count") == lines(P.category_txn_count(spark, sf0001))
-    assert stored("customers_ranked") == lines(P.customers_ranked(spark, sf0001))
+    assert stored("category_sales") == lines(P.category_sales(spark, tables))
+    assert stored("top_category") == lines(P.top_category(spark, tables))
+    assert stored("category_count") == lines(P.category_txn_count(spark, tables))
+    assert stored("customers_ranked") == lines(P.customers_ranked(spark, tables))
     got = {r.value.rsplit(",", 1)[0]: r.value.rsplit(",", 1)[1] for r in spark.read.text(os.path.join(out, "avg_spending")).collect()}
-    want = {"" if r.customer_id is None else str(r.customer_id): r.avg_spending for r in P.customer_avg_spending(spark, sf0001).collect()}
+    want = {"" if r.customer_id is None else str(r.customer_id): r.avg_spending for r in P.customer_avg_spending(spark, tables).collect()}
     assert set(got) == set(want)
     for k, v in want.items():
         assert (got[k] == "" and v is None) or abs(float(got[k]) - v) <= 1e-9 * max(1.0, abs(v))
