@@ -117,7 +117,7 @@ def _step_rows(pts: DataFrame, coords: Sequence[str], centroids: Centroids, with
         aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"_n_{i}"))
         if with_sse:
             aggs.append(sum((F.var_pop(F.when(mine, F.col(c))) for c in coords), F.lit(0.0)).alias(f"_var_{i}"))
-    row = tagged.agg(*aggs).first()
+    row = tagged.agg(*aggs).collect()[0]
     out = []
     for i in range(k):
         n = int(row[f"_n_{i}"])
