@@ -224,3 +224,25 @@ def test_heads_of_a_tree(spark, scratch, monkeypatch, seek):
         ("d/long.txt", 1, long_line), ("d/long.txt", 2, "2"), ("d/long.txt", 3, "3"),
         ("open.txt", 1, "x\r"),
     ])
+
+
+def test_streaming_assignment_appends_each_good_line_once(spark, sf001, scratch):
+    from kestrel.plans import clustering as C
+    from kestrel.streaming.assign import appended, start_assignment
+
+    lines = spark.read.parquet(table_path(sf001, "point_lines"))
+    src = os.path.join(scratch, "src")
+    out, bad, ckpt = (os.path.join(scratch, n) for n in ("out", "bad", "ckpt"))
+    first, second = lines.randomSplit([0.5, 0.5], seed=11)
+    first.write.parquet(src)
+    for q in start_assignment(spark, src, C.COMMA_SEEDS, out, bad, ckpt):
+        q.awaitTermination()
+    second.write.mode("append").parquet(src)
+    for _ in range(2):
+        for q in start_assignment(spark, src, C.COMMA_SEEDS, out, bad, ckpt):
+            q.awaitTermination()
+    got = [(r.file_path, r.line_no, r.cluster_id) for r in appended(spark, out).collect()]
+    want = {(r.file_path, r.line_no, r.cluster_id) for r in C.nearest_centroid(spark, sf001).collect()}
+    assert len(got) == len(set(got)) and set(got) == want
+    n_bad = C.check_point_lines(spark, sf001).where("layout = 'comma'").count()
+    assert appended(spark, bad).count() == n_bad
