@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import finite_double, truncating_int
 from kestrel.functions.text import tokens
+from kestrel.functions.text import WHITESPACE_CLASS, split_dropping_trailing_empty
+from kestrel.sources.points import comma_fields
 from kestrel.sources.scores import csv3_fields, is_skipped_line
 
 # Characters up to U+0020, which the number and line rules trim.
@@ -72,6 +74,8 @@ def test_numbers_tokens_and_score_lines_follow_their_rules(spark, texts):
         tokens(F.col("s")).alias("tok"),
         csv3_fields(F.col("s")).alias("f"),
         is_skipped_line(F.col("s")).alias("skip"),
+        comma_fields(F.col("s")).alias("comma"),
+        split_dropping_trailing_empty(F.col("s"), WHITESPACE_CLASS, runs=True).alias("ws"),
     ).collect()
     for r in rows:
         assert r.d == _finite(r.s), r.s
@@ -82,3 +86,6 @@ def test_numbers_tokens_and_score_lines_follow_their_rules(spark, texts):
         assert list(r.f) == (_fields(r.s) or [""]), r.s
         t = r.s.strip(_EDGE)
         assert r.skip == (t == "" or t.startswith("ID")), r.s
+        assert list(r.comma) == (_without_trailing_empty(r.s.split(",")) or [""]), r.s
+        ws = _without_trailing_empty(re.split(r"[ \t\n\x0b\f\r]+", r.s))
+        assert list(r.ws) == (ws or [""]), r.s
