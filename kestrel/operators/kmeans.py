@@ -218,12 +218,17 @@ def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 5
     """Fit k clusters without given seeds, to a fixed point of Lloyd's step.
 
     Starts from quantile seeds (farthest-point seeds if that leaves a
-    cluster empty) and iterates until a step leaves every centroid exactly
-    where it was, so assigning the points to the returned centroids gives
-    the returned counts and each centroid is the mean of its points.
+    cluster empty) and iterates until a step moves no centroid by more than
+    1e-12 of the data's scale, so assigning the points to the returned
+    centroids gives the returned counts and each centroid is the mean of its
+    points.  An exact zero is not asked for: partial sums merge in no fixed
+    order across tasks, so the last bits of a mean can differ between steps
+    that assign the same points.
     """
     for seeding in (quantile_seeds, farthest_point_seeds):
-        history = iterate(points, coords, seeding(points, coords, k), max_steps=max_steps, tol=0.0)
+        seeds = seeding(points, coords, k)
+        tol = 1e-12 * max(1.0, max(abs(v) for c in seeds for v in c))
+        history = iterate(points, coords, seeds, max_steps=max_steps, tol=tol)
         last = history[-1]
         if all(n > 0 for n in last.n_points):
             break

@@ -211,3 +211,12 @@ def test_text_output_prints_brute_force_means(spark, sf001):
     want = {i: f"{i}\tCentroid=({','.join(two(v) for v in c)})" for i, (c, n) in enumerate(zip(cents, counts)) if n}
     got = {r.cluster_id: r.line for r in clustering.kmeans_text_output(spark, sf001).collect()}
     assert got == want
+
+
+def test_unseeded_fit_stops_over_many_partitions(spark, sf001):
+    pts = clustering.scan_points_comma(spark, sf001).select("x", "y").repartition(13)
+    cents, counts = K.fit(pts, ["x", "y"], 2, max_steps=200)
+    again = {r.cluster_id: r for r in K.step(pts, ["x", "y"], cents).collect()}
+    assert [again[i].n_points for i in range(2)] == counts
+    for i, c in enumerate(cents):
+        assert math.isclose(again[i].x, c[0], rel_tol=1e-6) and math.isclose(again[i].y, c[1], rel_tol=1e-6)
