@@ -271,16 +271,33 @@ def kmeans_centroid_sets(spark: SparkSession, tables: str) -> DataFrame:
     two = {n: s for n, s in sets.items() if len(s[0]) == 2}
     three = {n: s for n, s in sets.items() if len(s[0]) == 3}
     parts = []
-    if two:
-        parts.append(_sets_step(scan_points_comma(spark, tables).select(*XY), XY, two))
-    if three:
-        parts.append(_sets_step(scan_scores_csv(spark, tables).select(*SCORE3), SCORE3, three))
+    for batch in _inline_batches(two):
+        parts.append(_sets_step(scan_points_comma(spark, tables).select(*XY), XY, batch))
+    for batch in _inline_batches(three):
+        parts.append(_sets_step(scan_scores_csv(spark, tables).select(*SCORE3), SCORE3, batch))
+    if not parts:
+        schema = "centroid_set string, cluster_id int, c1 double, c2 double, c3 double, n_points bigint"
+        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _inline_batches(sets: dict[str, list[list[float]]]):
+    """Seed sets in groups of at most ``MAX_INLINE_CENTROIDS`` centroids in all, one pass over the points each."""
+    batch: dict[str, list[list[float]]] = {}
+    size = 0
+    for name, seeds in sets.items():
+        if batch and size + len(seeds) > MAX_INLINE_CENTROIDS:
+            yield batch
+            batch, size = {}, 0
+        batch[name] = seeds
+        size += len(seeds)
+    if batch:
+        yield batch
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``point_lines`` and ``score_lines``.
 

@@ -220,3 +220,13 @@ def test_unseeded_fit_stops_over_many_partitions(spark, sf001):
     assert [again[i].n_points for i in range(2)] == counts
     for i, c in enumerate(cents):
         assert math.isclose(again[i].x, c[0], rel_tol=1e-6) and math.isclose(again[i].y, c[1], rel_tol=1e-6)
+
+
+def test_seed_sets_are_stepped_in_bounded_batches(spark, sf001, monkeypatch):
+    whole = {(r.centroid_set, r.cluster_id, r.n_points) for r in clustering.kmeans_centroid_sets(spark, sf001).collect()}
+    # With a limit of nine inlined centroids, every set gets a pass of its own.
+    monkeypatch.setattr(clustering, "MAX_INLINE_CENTROIDS", 9)
+    assert [sorted(b) for b in clustering._inline_batches({"a": [[0.0]] * 4, "b": [[0.0]] * 4, "c": [[0.0]] * 9})] == [
+        ["a", "b"], ["c"]]
+    split = {(r.centroid_set, r.cluster_id, r.n_points) for r in clustering.kmeans_centroid_sets(spark, sf001).collect()}
+    assert split == whole
