@@ -207,10 +207,12 @@ def quantile_seeds(points: DataFrame, coords: Sequence[str], k: int = 2) -> Cent
     """Seeds on the diagonal of per-coordinate quantiles: seed i sits at quantile (i + 0.5) / k.
 
     One aggregation pass; outliers do not move quantiles, so the seeds start
-    inside the bulk of the data.
+    inside the bulk of the data.  No points give no seeds.
     """
     qs = [(i + 0.5) / k for i in range(k)]
     row = points.agg(*[F.percentile_approx(c, qs, 10000).alias(c) for c in coords]).first()
+    if any(row[c] is None for c in coords):
+        return []
     return [[float(row[c][i]) for c in coords] for i in range(k)]
 
 
@@ -221,12 +223,14 @@ def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 5
     cluster empty) and iterates until a step moves no centroid by more than
     1e-12 of the data's scale, so assigning the points to the returned
     centroids gives the returned counts and each centroid is the mean of its
-    points.  An exact zero is not asked for: partial sums merge in no fixed
+    points.  No points give no clusters.  An exact zero is not asked for: partial sums merge in no fixed
     order across tasks, so the last bits of a mean can differ between steps
     that assign the same points.
     """
     for seeding in (quantile_seeds, farthest_point_seeds):
         seeds = seeding(points, coords, k)
+        if not seeds:
+            return [], []
         tol = 1e-12 * max(1.0, max(abs(v) for c in seeds for v in c))
         history = iterate(points, coords, seeds, max_steps=max_steps, tol=tol)
         last = history[-1]
