@@ -205,6 +205,77 @@ def _head_reader(n: int):
     return read
 
 
+def tail_lines(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The last ``n`` lines of every visible file: ``(path, from_end, line)``, ``from_end`` 1 for the last line.
+
+    Lines follow ``numbered_lines``.  Each task reads its files backwards
+    from the end only until it has ``n`` lines, so the work grows with the
+    number of files, not their size.  Where pyarrow cannot open the files,
+    every line is numbered and the last ``n`` of each file kept instead.
+    """
+    listing = binary_files(spark, root, keep_uri=True).select("_uri", "path", "length")
+    probe = listing.select("_uri").limit(1).collect()
+    if probe and not _opens(probe[0][0]):
+        lines = numbered_lines(spark, root)
+        last = lines.groupBy("path").agg(F.max("line_no").alias("_last"))
+        from_end = (F.col("_last") - F.col("line_no") + 1).cast("int")
+        return (
+            lines.join(last, "path")
+            .where(F.col("line_no") > F.col("_last") - n)
+            .select("path", from_end.alias("from_end"), "line")
+        )
+    return listing.mapInPandas(_tail_lines_reader(n), "path string, from_end int, line string")
+
+
+def _last_lines(fh, size: int, n: int) -> list[bytes]:
+    """The last ``n`` lines of an open file of ``size`` bytes, in file order, LF and a CR before it removed."""
+    chunks: list[bytes] = []
+    breaks = 0
+    pos = size
+    ends_lf = False
+    while pos > 0:
+        step = min(_HEAD_CHUNK, pos)
+        pos -= step
+        fh.seek(pos)
+        chunk = fh.read(step)
+        if not chunks:
+            ends_lf = chunk.endswith(b"\n")
+        chunks.append(chunk)
+        breaks += chunk.count(b"\n")
+        if breaks - ends_lf >= n:
+            break
+    text = b"".join(reversed(chunks))
+    body = text[:-1] if ends_lf else text
+    parts = body.split(b"\n")
+    if pos > 0:
+        parts = parts[1:]
+    last = parts[-n:] if n > 0 and text else []
+    out = []
+    for i, line in enumerate(last):
+        ended = i < len(last) - 1 or ends_lf
+        out.append(line[:-1] if ended and line.endswith(b"\r") else line)
+    return out
+
+
+def _tail_lines_reader(n: int):
+    def read(batches):
+        import pandas as pd
+
+        cache: dict = {}
+        for pdf in batches:
+            paths, places, texts = [], [], []
+            for uri, path, length in zip(pdf["_uri"], pdf["path"], pdf["length"]):
+                with _open_by_uri(cache, uri) as fh:
+                    last = _last_lines(fh, int(length), n)
+                for i, raw in enumerate(last):
+                    paths.append(path)
+                    places.append(len(last) - i)
+                    texts.append(raw.decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"path": paths, "from_end": pd.array(places, dtype="int32"), "line": texts})
+
+    return read
+
+
 _URI = re.compile(r"\A([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)\Z", re.S)
 
 

@@ -246,3 +246,31 @@ def test_streaming_assignment_appends_each_good_line_once(spark, sf001, scratch)
     assert len(got) == len(set(got)) and set(got) == want
     n_bad = C.check_point_lines(spark, sf001).where("layout = 'comma'").count()
     assert appended(spark, bad).count() == n_bad
+
+
+@pytest.mark.parametrize("seek", [True, False], ids=["seek", "numbered"])
+def test_last_lines_of_a_tree(spark, scratch, monkeypatch, seek):
+    from kestrel.sources import files as FS
+
+    if not seek:
+        monkeypatch.setattr(FS, "_opens", lambda uri: False)
+    # Made-up files: CR LF lines, a last line without LF that keeps its CR,
+    # a line longer than one read, a single blank line and a hidden file.
+    root = os.path.join(scratch, "tree")
+    os.makedirs(os.path.join(root, "d"))
+    long_line = "é" * 70000
+    files = {
+        "crlf.txt": b"a\r\nb\r\nc\r\nd\r\ne\r\nf\r\ng\r\n",
+        "d/long.txt": ("1\n" + long_line + "\nend\r").encode("utf-8"),
+        "blank.txt": b"\n",
+        "_h.txt": b"no\n",
+    }
+    for rel, body in files.items():
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(body)
+    got = sorted((r.path, r.from_end, r.line) for r in FS.tail_lines(spark, root, 5).collect())
+    assert got == sorted([
+        ("crlf.txt", 5, "c"), ("crlf.txt", 4, "d"), ("crlf.txt", 3, "e"), ("crlf.txt", 2, "f"), ("crlf.txt", 1, "g"),
+        ("d/long.txt", 3, "1"), ("d/long.txt", 2, long_line), ("d/long.txt", 1, "end\r"),
+        ("blank.txt", 1, ""),
+    ])
