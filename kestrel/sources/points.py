@@ -21,9 +21,12 @@ NOT_A_NUMBER = "not_a_number"
 def _judge(lines: DataFrame, fields: Column, names: list[str], numeric_from: int) -> DataFrame:
     """``lines`` with typed fields and a reason column (null for a good line).
 
-    The split, the typed values and the reason are three projections, so
-    each field is split and parsed once per row: Catalyst does not merge a
-    projection into one that uses a costly column of it several times.
+    The split and the typed values are two projections, so each field is
+    split and parsed once per row: Catalyst does not merge a projection into
+    one that uses a costly column of it several times.  The verdict comes
+    out of a one-element ``inline``: a filter on its columns (keeping the
+    good or the bad lines) stays above the generator, where a filter on a
+    projected column would be pushed below it and parse every field again.
     """
     keep = [F.col(c) for c in lines.columns]
     split = lines.select(*keep, fields.alias("_fields"))
@@ -39,7 +42,8 @@ def _judge(lines: DataFrame, fields: Column, names: list[str], numeric_from: int
         F.when(F.col("_n_fields") < len(names), F.lit(TOO_FEW_FIELDS))
         .when(bad_number, F.lit(NOT_A_NUMBER))
     )
-    return typed.select(*keep, *[F.col(n) for n in names], reason.alias("reason"))
+    verdict = F.struct(*[F.col(n) for n in names], reason.alias("reason"))
+    return typed.select(*keep, F.inline(F.array(verdict)))
 
 
 def comma_fields(line: Column) -> Column:
