@@ -230,3 +230,15 @@ def test_seed_sets_are_stepped_in_bounded_batches(spark, sf001, monkeypatch):
         ["a", "b"], ["c"]]
     split = {(r.centroid_set, r.cluster_id, r.n_points) for r in clustering.kmeans_centroid_sets(spark, sf001).collect()}
     assert split == whole
+
+
+def test_member_lists_agree_with_the_assignment(spark, sf001):
+    pts = clustering.scan_scores_csv(spark, sf001)
+    assigned = K.assign(pts, clustering.SCORE3, clustering.SCORES_3D_SEEDS)
+    want: dict = {}
+    for r in assigned.select("cluster_id", "id").collect():
+        want.setdefault(r.cluster_id, []).append(r.id)
+    lists = {r.cluster_id: list(r.members) for r in K.members(assigned, "id").collect()}
+    step = {r.cluster_id: list(r.members)
+            for r in K.step_with_members(pts, clustering.SCORE3, clustering.SCORES_3D_SEEDS, "id").collect()}
+    assert lists == step == {k: sorted(v) for k, v in want.items()}
