@@ -242,3 +242,13 @@ def test_member_lists_agree_with_the_assignment(spark, sf001):
     step = {r.cluster_id: list(r.members)
             for r in K.step_with_members(pts, clustering.SCORE3, clustering.SCORES_3D_SEEDS, "id").collect()}
     assert lists == step == {k: sorted(v) for k, v in want.items()}
+
+
+def test_seedings_start_inside_and_at_the_edges(spark):
+    # A made-up cloud: two tight groups and one far point.
+    rows = [(0.0 + i * 0.01, 0.0) for i in range(50)] + [(10.0 + i * 0.01, 0.0) for i in range(50)] + [(100.0, 0.0)]
+    pts = spark.createDataFrame(rows, "x double, y double")
+    far = K.farthest_point_seeds(pts, ["x", "y"], 2)
+    assert far[0] == [100.0, 0.0] and far[1] == [0.0, 0.0]
+    q = K.quantile_seeds(pts, ["x", "y"], 2)
+    assert 0.0 <= q[0][0] <= 0.5 and 10.0 <= q[1][0] <= 10.5

@@ -88,3 +88,10 @@ def test_matches_duckdb_on_odd_tables(spark, odd, query, sql):
 
 def test_storage_usage_bytes(spark, sf001):
     assert_same(namespace.storage_usage(spark, sf001).drop("size_h"), namespace.STORAGE_USAGE_BYTES_SQL, sf001)
+
+
+def test_existing_directories(spark, odd):
+    from kestrel.operators import namespace as N
+
+    listing = spark.read.parquet(f"{odd}/fs_entries.parquet")
+    assert_same(N.directories(listing), f"SELECT path FROM {namespace._DIRS}", odd)
