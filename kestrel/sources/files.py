@@ -4,6 +4,11 @@ Spark lists the tree (in parallel above a few dozen paths) and skips names
 starting with '_' or '.'; the same rule is applied again to every part of
 the relative path so that no hidden folder slips through.  Paths in results
 are relative to the given root.
+
+Whole lines come from Spark's text reader.  Heads and tails need only a few
+bytes of each file, so after a listing that reads no contents each task
+opens its own files with pyarrow and reads just those bytes; where pyarrow
+cannot reach the file system they fall back to Spark's readers.
 """
 
 from __future__ import annotations
