@@ -274,3 +274,19 @@ def test_last_lines_of_a_tree(spark, scratch, monkeypatch, seek):
         ("d/long.txt", 3, "1"), ("d/long.txt", 2, long_line), ("d/long.txt", 1, "end\r"),
         ("blank.txt", 1, ""),
     ])
+
+
+def test_folder_readers_keep_odd_file_names(spark, scratch):
+    from kestrel.sources import files as FS
+
+    root = os.path.join(scratch, "names")
+    names = ["a#b.txt", "c?d.txt", "e%20f.txt", "g h[1].txt", "ü+x.txt", "sub dir/k*l.txt"]
+    for n in names:
+        p = os.path.join(root, n)
+        os.makedirs(os.path.dirname(p), exist_ok=True)
+        with open(p, "wb") as fh:
+            fh.write(f"line of {n}\nsecond\n".encode())
+    for reader in (FS.visible_lines, FS.numbered_lines, FS.heads, FS.tails, FS.tail_lines, FS.inventory):
+        assert sorted({r.path for r in reader(spark, root).collect()}) == sorted(names), reader.__name__
+    firsts = {r.path: r.line for r in FS.heads(spark, root, 1).collect()}
+    assert firsts == {n: f"line of {n}" for n in names}
