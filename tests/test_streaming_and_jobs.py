@@ -279,6 +279,7 @@ def test_last_lines_of_a_tree(spark, scratch, monkeypatch, seek):
 def test_folder_readers_keep_odd_file_names(spark, scratch):
     from kestrel.sources import files as FS
 
+    # Made-up files whose names need care in URIs, globs and decoding.
     root = os.path.join(scratch, "names")
     names = ["a#b.txt", "c?d.txt", "e%20f.txt", "g h[1].txt", "ü+x.txt", "sub dir/k*l.txt"]
     for n in names:
