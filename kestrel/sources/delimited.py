@@ -44,7 +44,10 @@ def load_delimited(
     if isinstance(schema, str):
         schema = T.DataType.fromDDL(schema)
     parts = F.split(drop_final_cr(F.col(line_col)), re.escape(sep), -1)
-    # The split is its own projection, so it runs once per row however many
-    # fields are taken from it; ``get`` gives null past the last field.
-    raw = lines.select(*keep, parts.alias("_f"))
+    # The split leaves through a one-element ``inline``, so it runs once per
+    # row however many fields are taken from it: a filter on a loaded field
+    # (such as a positive id) stays above the generator instead of being
+    # pushed down to split the line again.  ``get`` gives null past the last
+    # field.
+    raw = lines.select(*keep, F.inline(F.array(F.struct(parts.alias("_f")))))
     return raw.select(*keep, *[_convert(F.get(F.col("_f"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
