@@ -53,3 +53,10 @@ def test_members_step_scans_its_input_once(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/score_lines.parquet").where("layout = 'csv3'")
     pts = PT.good(preset.judge(lines), "id", *preset.coords)
     assert plan(jobs.kmeans_step_lines(preset, pts)).count("FileScan") == 1
+
+
+def test_each_line_is_split_once(spark, sf001):
+    # Filters on parsed fields stay above the parse instead of splitting the
+    # line again below it.
+    for q in (clustering.scan_points_comma, clustering.scan_scores_csv, retail.valid_transactions, retail.category_sales):
+        assert optimized(q(spark, sf001)).count("split(") == 1, q.__name__
