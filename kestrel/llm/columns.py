@@ -42,3 +42,10 @@ def binary_array(values: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(
         pa.binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(rows.tobytes())]
     )
+
+
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, with underscores in front until no column is called that in any letter case."""
+    while name.lower() in {t.lower() for t in taken}:
+        name = f"_{name}"
+    return name

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import pivot_search, secret_scan, sequence_packing, toxicity, warc_archive
+from kestrel.llm import decontamination, near_duplicates, pivot_search, secret_scan, sequence_packing, toxicity, warc_archive
 from kestrel.session import new_work_path
 from kestrel.tables import read_table
 
@@ -64,3 +64,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, root, "labels"), use=fold("doc_id") != 0)
     return toxicity.score(docs, model, name="score").select(
         "doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=4).withColumnRenamed("id", "doc_id")
+
+
+def leaked_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages that occur in documents, word for word or reworded."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).withColumnRenamed("id", "doc_id")

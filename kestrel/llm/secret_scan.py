@@ -117,29 +117,31 @@ def _merged(spans: Iterable[tuple[str, int, int]]) -> list[tuple[int, int]]:
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 
 
-def scan(docs: DataFrame, text: str = "text", allow: Iterable[str] = ALLOWED, mark: str = "[SECRET]") -> DataFrame:
-    """Add ``secret_spans`` (kind, start, end) and ``redacted_text`` to every row.
+def scan(docs: DataFrame, text: str = "text", allow: Iterable[str] = ALLOWED, mark: str = "[SECRET]",
+         spans_name: str = "secret_spans", redacted_name: str = "redacted_text") -> DataFrame:
+    """Add the secrets of every row (kind, start, end) and its text with each of them replaced by ``mark``.
 
     Works row by row in the scan's own tasks, with no shuffle.  A null or
-    empty text has no spans and stays as it is; columns already called
-    ``secret_spans`` or ``redacted_text`` are replaced.  ``allow`` holds
+    empty text has no spans and stays as it is; columns already called like
+    the added ones are replaced.  ``allow`` holds
     patterns of whole strings that are never reported for their entropy.
     """
     pattern = "|".join(f"(?:{a})" for a in allow)
-    kept = [f for f in docs.schema.fields if f.name not in ("secret_spans", "redacted_text")]
-    schema = T.StructType([*kept, T.StructField("secret_spans", T.ArrayType(SPAN)), T.StructField("redacted_text", T.StringType())])
+    kept = [f for f in docs.schema.fields if f.name not in (spans_name, redacted_name)]
+    at = [f.name for f in kept].index(text)
+    schema = T.StructType([*kept, T.StructField(spans_name, T.ArrayType(SPAN)), T.StructField(redacted_name, T.StringType())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = re.compile(pattern) if pattern else None
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+            texts = batch.column(at).to_pylist()
             spans = [find_spans(t, allowed) if t else [] for t in texts]
             clean = [redact(t, s, mark) if s else t for t, s in zip(texts, spans)]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(rows, kind), pa.array(clean, pa.string())],
-                names=[*batch.schema.names, "secret_spans", "redacted_text"],
+                names=[*batch.schema.names, spans_name, redacted_name],
             )
 
     return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(work, schema)
