@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import decontamination, near_duplicates, pivot_search, secret_scan, sequence_packing, toxicity, warc_archive
+from kestrel.llm import (
+    context_tree,
+    decontamination,
+    fuzzy_passages,
+    near_duplicates,
+    pivot_search,
+    repeated_strings,
+    secret_scan,
+    sequence_packing,
+    toxicity,
+    warc_archive,
+)
 from kestrel.session import new_work_path
 from kestrel.tables import read_table
 
@@ -74,3 +85,21 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages that occur in documents, word for word or reworded."""
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under context trees learnt outside fold 1, which is held out."""
+    scores = context_tree.score(read_table(spark, root, "documents"), train=fold("doc_id") != 1).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier document has."""
+    found = repeated_strings.remove_repeats(read_table(spark, root, "documents"), digest=True)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.lower(F.hex("kept")).alias("kept_sha256"))
+
+
+def shared_document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with earlier ones, word for word or with small changes."""
+    found = fuzzy_passages.shared_passages(read_table(spark, root, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "source_id": "source_doc_id"})

@@ -23,7 +23,7 @@ RUN_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     out = []
     for base in (BASE, pow(BASE, -1, 2**64)):
@@ -54,7 +54,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         fresh[offsets[a:b] - first] = True
         starts = np.flatnonzero(fresh & ~blank)
         if len(starts):
-            powers, inverse = _powers(max(2 * RUN_BYTES, 1 << int(len(part)).bit_length()))
+            powers, inverse = powers(max(2 * RUN_BYTES, 1 << int(len(part)).bit_length()))
             found.append(mix(np.add.reduceat(LETTER[part] * powers[:len(part)], starts) * inverse[starts]))
             at.append(starts + first)
         first = last
@@ -90,4 +90,4 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
-__all__ = ["word_hashes", "shingles", "mix", "text_runs"]
+__all__ = ["BLANK", "powers", "word_hashes", "shingles", "mix", "text_runs"]
