@@ -54,8 +54,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         fresh[offsets[a:b] - first] = True
         starts = np.flatnonzero(fresh & ~blank)
         if len(starts):
-            powers, inverse = powers(max(2 * RUN_BYTES, 1 << int(len(part)).bit_length()))
-            found.append(mix(np.add.reduceat(LETTER[part] * powers[:len(part)], starts) * inverse[starts]))
+            power, inverse = powers(max(2 * RUN_BYTES, 1 << int(len(part)).bit_length()))
+            found.append(mix(np.add.reduceat(LETTER[part] * power[:len(part)], starts) * inverse[starts]))
             at.append(starts + first)
         first = last
     places = np.concatenate(at)
