@@ -32,9 +32,10 @@ LENGTH = 50
 SEED = 24
 # A phrase ends at one in so many places.
 PHRASE = 128
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 # Longer texts are parsed in pieces that overlap by one string, to bound memory.
 PIECE_BYTES = 1 << 20
+SORTED_AT_ONCE = 250_000
 LETTER = np.random.default_rng(9).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 TEXTS, PHRASES, PARTS, DONE, SUFFIXES = range(5)
@@ -184,25 +185,34 @@ def _suffixes(count: int):
 
 def _sort_suffixes(target: int, messages: list[dict]) -> Iterator[dict]:
     """Sort the dictionary's suffixes and tell every block which of its strings an earlier document has."""
-    owners, windows, sizes = [], [], []
-    for m in messages:
-        lengths = np.frombuffer(m["b"], np.int32).astype(np.int64)
-        letters = np.frombuffer(m["c"], np.uint8)
-        begin = np.cumsum(lengths + LENGTH - 1) - lengths - LENGTH + 1
-        at = np.arange(lengths.sum()) + np.repeat(begin - np.cumsum(lengths) + lengths, lengths)
-        windows.append(np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(letters, LENGTH)[at]).view(f"V{LENGTH}").ravel())
-        owners.append(np.repeat(np.frombuffer(m["a"], np.int64), lengths))
-        sizes.append(len(at))
-    owner, window = np.concatenate(owners), np.concatenate(windows)
-    # Big-endian words compare like the bytes they hold.
-    padded = np.zeros((len(window), -(-LENGTH // 8) * 8), np.uint8)
-    padded[:, :LENGTH] = window.view(np.uint8).reshape(-1, LENGTH)
-    words = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort(words.T[::-1])
-    new = np.concatenate([[True], (words[order][1:] != words[order][:-1]).any(axis=1)])
-    first = np.minimum.reduceat(owner[order], np.flatnonzero(new))
+    letters = np.concatenate([np.frombuffer(m["c"], np.uint8) for m in messages])
+    runs = [np.frombuffer(m["b"], np.int32).astype(np.int64) for m in messages]
+    lengths, sizes = np.concatenate(runs), [int(r.sum()) for r in runs]
+    begin = np.cumsum(lengths + LENGTH - 1) - lengths - LENGTH + 1
+    suffix = np.arange(lengths.sum()) + np.repeat(begin - np.cumsum(lengths) + lengths, lengths)
+    owner = np.repeat(np.concatenate([np.frombuffer(m["a"], np.int64) for m in messages]), lengths)
+    # First by the leading eight bytes, then stretch by stretch by the rest, which bounds memory.
+    lead = np.zeros(len(suffix), np.uint64)
+    for i in range(8):
+        lead = (lead << np.uint64(8)) | letters[suffix + i]
+    order = np.argsort(lead)
+    lead = lead[order]
     repeated = np.empty(len(order), bool)
-    repeated[order] = first[np.cumsum(new) - 1] < owner[order]
+    strings = np.lib.stride_tricks.sliding_window_view(letters, LENGTH)
+    a = 0
+    while a < len(order):
+        b = int(np.searchsorted(lead, lead[min(a + SORTED_AT_ONCE, len(order)) - 1], side="right"))
+        held = order[a:b]
+        padded = np.zeros((len(held), -(-LENGTH // 8) * 8), np.uint8)
+        padded[:, :LENGTH] = strings[suffix[held]]
+        # Big-endian words compare like the bytes they hold.
+        words = padded.view(">u8").astype(np.uint64)
+        by_text = np.lexsort(words.T[::-1])
+        words, held = words[by_text], held[by_text]
+        new = np.concatenate([[True], (words[1:] != words[:-1]).any(axis=1)])
+        first = np.minimum.reduceat(owner[held], np.flatnonzero(new))
+        repeated[held] = first[np.cumsum(new) - 1] < owner[held]
+        a = b
     ends = np.cumsum(sizes)
     for m, a, b in zip(messages, ends - sizes, ends):
         yield message(m["source"], SUFFIXES, target, np.packbits(repeated[a:b]), np.array([b - a]))
