@@ -15,7 +15,7 @@ from kestrel.session import new_work_path
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows written to the shared work folder and read back, which cuts their lineage."""
     path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
