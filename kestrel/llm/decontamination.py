@@ -23,7 +23,7 @@ from kestrel.llm.words import word_hashes
 
 # Passages of documents are windows of two blocks, each starting one block after the last.
 BLOCK_WORDS = 32
-RANK = 256
+RANK = 128
 LEAST_COSINE = 0.2
 # Share of a benchmark passage's words that must recur in order, and the lower
 # share that is enough if its answer recurs too.

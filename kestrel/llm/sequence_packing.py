@@ -10,9 +10,11 @@ dealt out to the pieces by their rank within their length, as one join.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,35 +29,40 @@ SEQUENCE_TOKENS = 2048
 # Rests of documents are cut at a multiple of this length, which leaves few distinct lengths.
 GRAIN = 64
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 # A word of ASCII letters with closing punctuation: its parts can go to the
 # tokenizer's model as they are, as normalising only lower-cases them.
 PLAIN = re.compile(r"([A-Za-z]+)([.,!?;:]*)")
 
 
-class WordTokens:
-    """Token ids of words as little-endian bytes, kept for repeated words."""
+class WordTokens(dict):
+    """Token ids of words as little-endian bytes; a word is tokenised when it is first looked up."""
 
     def __init__(self, tokenizer: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, word: str) -> bytes:
-        if (ids := self.known.get(word)) is None:
-            if m := PLAIN.fullmatch(word):
-                found = [t.id for part in m.groups() if part for t in self.model.tokenize(part.lower())]
-            else:
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            ids = self.known[word] = np.array(found, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if m := PLAIN.fullmatch(word):
+            found = [t.id for part in m.groups() if part for t in self.model.tokenize(part.lower())]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def text(self, text: str | None) -> bytes:
         """Ids of a whole text; the tokenizer never joins characters across a blank or line end."""
-        return b"".join(map(self, (text or "").replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """One table of words for all tasks that a Python worker runs."""
+    return WordTokens(tokenizer)
 
 
 def cut(tokens: int, sequence: int = SEQUENCE_TOKENS, grain: int = GRAIN) -> list[tuple[int, int]]:
@@ -74,7 +81,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     kind = dict(docs.dtypes)[key]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordTokens(tokenizer)
+        ids_of = word_tokens(tokenizer)
         for batch in batches:
             rows, out = [], [[], [], [], []]
             for row, value in enumerate(batch.column(1)):

@@ -69,23 +69,35 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
     intercept = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(size, np.float32), intercept)
-    slots = np.concatenate(texts).astype(np.int32)
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
-    bad = np.bincount(slots, toxic[row], size)
-    all_rows = np.bincount(slots, minlength=size)
+    bad, all_rows = np.zeros(size), np.zeros(size)
+    for slots, is_toxic in zip(texts, toxic):
+        all_rows[slots] += 1
+        bad[slots] += is_toxic
     ratio = np.log((bad + SMOOTHING) / (toxic.sum() + 2 * SMOOTHING))
     ratio -= np.log((all_rows - bad + SMOOTHING) / (len(toxic) - toxic.sum() + 2 * SMOOTHING))
     ratio[all_rows < LEAST_DOCUMENTS] = 0
-    kept = ratio[slots] != 0
-    used, slots = np.unique(slots[kept], return_inverse=True)
-    row, ratio = row[kept], ratio[used]
-    value = ratio[slots].astype(np.float32)
+    used = np.flatnonzero(ratio)
+    known, rank = ratio != 0, np.zeros(size, np.int32)
+    rank[used] = np.arange(len(used))
+    ratio = ratio[used]
+    # Runs of texts with about a million n-grams keep each step's memory small.
+    runs, held, rows = [], [], []
+    for row, slots in enumerate(texts):
+        held.append(rank[slots[known[slots]]])
+        rows.append(row)
+        if sum(map(len, held)) >= 1 << 20 or row == len(texts) - 1:
+            runs.append((np.concatenate(held), np.repeat(np.array(rows, np.int32), [len(h) for h in held])))
+            held, rows = [], []
     # Adaptive gradient steps: each weight's step shrinks with the gradients it has seen.
     weights, seen, seen_intercept = np.zeros(len(used)), np.full(len(used), 1e-8), 1e-8
     for _ in range(STEPS):
-        odds = np.bincount(row, value * weights[slots], len(toxic)) + intercept
+        scaled, odds = weights * ratio, np.full(len(toxic), intercept)
+        for slots, row in runs:
+            odds += np.bincount(row, scaled[slots], len(toxic))
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic
-        slope = np.bincount(slots, value * error[row], len(used)) + PENALTY * weights
+        slope = PENALTY * weights
+        for slots, row in runs:
+            slope += ratio * np.bincount(slots, error[row], len(used))
         seen += slope ** 2
         seen_intercept += error.sum() ** 2
         weights -= LEARNING_RATE * slope / np.sqrt(seen)
