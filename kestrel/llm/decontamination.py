@@ -121,6 +121,9 @@ def common_in_order(passage: np.ndarray, words: np.ndarray) -> int:
 
 
 def _search_part(docs: DataFrame, part: DataFrame, key: str, text: str, item: str, passage: str, answer: str | None) -> DataFrame:
+    # Benchmarks and documents are compared without letter case, accented letters included.
+    part = part.withColumns({c: F.lower(c) for c in (passage, answer) if c})
+    docs = docs.select(key, F.lower(text).alias(text))
     rows = part.toArrow()
     data, offsets = text_buffer(rows[passage].combine_chunks())
     words, _, ends = word_hashes(data, offsets)
