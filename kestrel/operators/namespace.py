@@ -95,13 +95,17 @@ def usage_by_child(listing: DataFrame, root: str) -> DataFrame:
     """Bytes under each direct child of ``root``, plus a total row with a null child.
 
     ``rollup`` yields the per-child sums and the grand total from one
-    aggregation.
+    aggregation.  With nothing below ``root`` the total is 0.
     """
     prefix = root.rstrip("/") + "/"
     below = distinct_entries(listing.where(under(F.col("path"), root)))
     child = F.concat(F.lit(prefix), F.split(F.substring(F.col("path"), len(prefix) + 1, 1 << 30), "/").getItem(0))
     sized = below.select(child.alias("child"), F.when(F.col("kind") == "file", F.col("length")).otherwise(F.lit(0)).alias("b"))
-    out = sized.rollup("child").agg(F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"))
+    # An empty input has no grand total, so a row of no bytes always takes part.
+    nothing = listing.sparkSession.range(1).select(F.lit(None).cast("string").alias("child"), F.lit(0).cast("bigint").alias("b"))
+    out = sized.unionByName(nothing).rollup("child").agg(
+        F.sum("b").cast("bigint").alias("bytes"), F.grouping("child").alias("_total")
+    ).where((F.col("_total") == 1) | F.col("child").isNotNull())
     return out.select("child", "bytes", human_bytes(F.col("bytes")).alias("size_h"))
 
 

@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import drop_final_cr
 from kestrel.session import checkpoint_dir
 
-# Largest number of input splits whose offsets are broadcast to every task
-# (about 150 bytes each); a larger table is joined with a shuffle instead.
-MAX_BROADCAST_SPLITS = 2_000_000
-
 
 def qualified_root(spark: SparkSession, root: str) -> str:
     """The root folder as its file system spells it (``file:/...``), no trailing '/'."""
@@ -53,8 +49,8 @@ def visible_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Lines are split at LF and keep any CR before it; for consumers that
     treat CR as a separator or drop it (tokenising, delimited parsing) and
-    need no line numbers, this reads the input once, where
-    ``numbered_lines`` reads it twice.
+    need no line numbers, this streams the input, where ``numbered_lines``
+    stores a copy of it to count from.
     """
     qroot = qualified_root(spark, root)
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
@@ -76,8 +72,11 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     are exact without ordering a whole file in one task: each split's rows
     keep their read order, so a row's place in its split comes from its
     ``monotonically_increasing_id``, and a small table of per-split row
-    counts gives each split's offset in its file.
+    counts gives each split's offset in its file.  The lines are checkpointed
+    with these tags, so counts and numbers come from one reading: a second
+    scan can be split differently when executors join or leave.
     """
+    checkpoint_dir(spark)
     qroot = qualified_root(spark, root)
     raw = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
@@ -88,6 +87,7 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_mid"),
             F.col("value"),
         )
+        .checkpoint(eager=True)
     )
     blocks = raw.groupBy("_file", "_blk", "_size").agg(
         F.min("_mid").alias("_first"),
@@ -107,13 +107,8 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
         (F.sum("_bytes").over(file_w) == F.col("_size")).alias("_ends_lf"),
         _relative(_decoded(F.col("_file")), qroot).alias("path"),
     ).where(visible(F.col("path")))
-    # The offsets hold one row per split.  They are checkpointed and counted,
-    # then broadcast if that count is within the limit, so the lines
-    # themselves are never shuffled; beyond it a shuffle join takes over.
-    checkpoint_dir(spark)
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
+    # The offsets hold one row per split; adaptive execution picks the join by
+    # their measured size.
     numbered = raw.join(offsets, ["_file", "_blk"])
     line_no = F.col("_before") + F.col("_mid") - F.col("_first") + 1
     unterminated_last = (line_no == F.col("_lines")) & ~F.col("_ends_lf")

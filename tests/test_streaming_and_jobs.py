@@ -109,6 +109,39 @@ def test_line_numbers_are_exact_across_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_numbered_lines_survive_a_change_of_input_splits(spark, scratch):
+    from kestrel.sources.files import numbered_lines
+
+    root = os.path.join(scratch, "resplit")
+    os.makedirs(root)
+    for f in range(3):
+        with open(os.path.join(root, f"f{f}.txt"), "w") as fh:
+            fh.writelines(f"line {i}\n" for i in range(1, 4001))
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    old = {n: spark.conf.get(n) for n in names}
+    try:
+        for size in ("8192", "3000"):
+            spark.conf.set(names[1], "16")
+            spark.conf.set(names[0], size)
+            df = numbered_lines(spark, root)
+            spark.conf.set(names[0], "5000")
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", "40")
+            got = df.collect()
+            assert len(got) == 12000 and all(r.line == f"line {r.line_no}" for r in got)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        for n, v in old.items():
+            spark.conf.set(n, v)
+
+
+def test_usage_below_an_empty_folder_is_zero(spark):
+    from kestrel.operators.namespace import usage_by_child
+
+    listing = spark.createDataFrame([("/other/a", "file", 5)], "path string, kind string, length long")
+    assert [(r.child, r.bytes) for r in usage_by_child(listing, "/user/hadoop").collect()] == [(None, 0)]
+    assert {(r.child, r.bytes) for r in usage_by_child(listing, "/other").collect()} == {(None, 5), ("/other/a", 5)}
+
+
 def test_retail_job_over_a_folder_reads_visible_files_once(spark, scratch):
     # Made-up transaction files: a CR LF file, a file without a final LF and
     # a hidden file that must not be read.
