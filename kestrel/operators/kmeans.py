@@ -225,7 +225,8 @@ def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 5
     centroids gives the returned counts and each centroid is the mean of its
     points.  No points give no clusters.  An exact zero is not asked for: partial sums merge in no fixed
     order across tasks, so the last bits of a mean can differ between steps
-    that assign the same points.
+    that assign the same points.  Centroids that still move after
+    ``max_steps`` steps raise an error.
     """
     for seeding in (quantile_seeds, farthest_point_seeds):
         seeds = seeding(points, coords, k)
@@ -234,6 +235,8 @@ def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 5
         tol = 1e-12 * max(1.0, max(abs(v) for c in seeds for v in c))
         history = iterate(points, coords, seeds, max_steps=max_steps, tol=tol)
         last = history[-1]
+        if last.moved > tol:
+            raise RuntimeError(f"centroids still moved after {max_steps} steps; allow more with max_steps")
         if all(n > 0 for n in last.n_points):
             break
     return last.centroids, last.n_points

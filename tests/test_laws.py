@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 
 from pyspark.sql import functions as F
@@ -252,3 +254,11 @@ def test_seedings_start_inside_and_at_the_edges(spark):
     assert far[0] == [100.0, 0.0] and far[1] == [0.0, 0.0]
     q = K.quantile_seeds(pts, ["x", "y"], 2)
     assert 0.0 <= q[0][0] <= 0.5 and 10.0 <= q[1][0] <= 10.5
+
+
+def test_an_unfinished_fit_is_an_error(spark):
+    from kestrel.operators.kmeans import fit
+
+    points = spark.range(200).selectExpr("cast(id * id as double) as x")
+    with pytest.raises(RuntimeError, match="still moved"):
+        fit(points, ["x"], k=2, max_steps=1)
