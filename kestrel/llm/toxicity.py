@@ -86,18 +86,18 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
         held.append(rank[slots[known[slots]]])
         rows.append(row)
         if sum(map(len, held)) >= 1 << 20 or row == len(texts) - 1:
-            runs.append((np.concatenate(held), np.repeat(np.array(rows, np.int32), [len(h) for h in held])))
+            runs.append((np.concatenate(held), np.array(rows), np.array([len(h) for h in held])))
             held, rows = [], []
     # Adaptive gradient steps: each weight's step shrinks with the gradients it has seen.
     weights, seen, seen_intercept = np.zeros(len(used)), np.full(len(used), 1e-8), 1e-8
     for _ in range(STEPS):
         scaled, odds = weights * ratio, np.full(len(toxic), intercept)
-        for slots, row in runs:
-            odds += np.bincount(row, scaled[slots], len(toxic))
+        for slots, rows, sizes in runs:
+            odds += np.bincount(np.repeat(rows, sizes), scaled[slots], len(toxic))
         error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic
         slope = PENALTY * weights
-        for slots, row in runs:
-            slope += ratio * np.bincount(slots, error[row], len(used))
+        for slots, rows, sizes in runs:
+            slope += ratio * np.bincount(slots, np.repeat(error[rows], sizes), len(used))
         seen += slope ** 2
         seen_intercept += error.sum() ** 2
         weights -= LEARNING_RATE * slope / np.sqrt(seen)
@@ -125,7 +125,8 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, key: str = "doc_id",
 
     # The sample is bounded, so it is broadcast and only its texts are gathered.
     sample = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_label").mapInArrow(work, "slots binary, label int").toArrow()
-    return fit([np.frombuffer(s.as_py(), np.uint32) for s in sample["slots"]], np.array(sample["label"].to_pylist(), np.float64))
+    # Views of the gathered column, not copies: this is the driver's largest table.
+    return fit([np.frombuffer(s.as_buffer(), np.uint32) for s in sample["slots"]], np.array(sample["label"].to_pylist(), np.float64))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "toxicity") -> DataFrame:
