@@ -59,9 +59,10 @@ class Model:
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
-    """Fit the classifier on slots of distinct n-grams per text and 0/1 labels.
+    """Fit the classifier on texts in UTF-8 and their 0/1 labels.
 
-    With labels of one kind only, or none, every text gets about that kind's
+    A text is hashed once to count its n-grams and once more to keep those
+    that count, since the texts are much smaller than their n-grams.  With labels of one kind only, or none, every text gets about that kind's
     share: there is nothing to tell texts apart by.
     """
     size, toxic = 1 << HASH_BITS, toxic.astype(np.float64)
@@ -70,7 +71,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(size, np.float32), intercept)
     bad, all_rows = np.zeros(size), np.zeros(size)
-    for slots, is_toxic in zip(texts, toxic):
+    for text, is_toxic in zip(texts, toxic):
+        slots = np.unique(ngram_slots(text))
         all_rows[slots] += 1
         bad[slots] += is_toxic
     ratio = np.log((bad + SMOOTHING) / (toxic.sum() + 2 * SMOOTHING))
@@ -82,7 +84,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
     ratio = ratio[used]
     # Runs of texts with about a million n-grams keep each step's memory small.
     runs, held, rows = [], [], []
-    for row, slots in enumerate(texts):
+    for row, text in enumerate(texts):
+        slots = np.unique(ngram_slots(text))
         held.append(rank[slots[known[slots]]])
         rows.append(row)
         if sum(map(len, held)) >= 1 << 20 or row == len(texts) - 1:
@@ -117,16 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, use: Column, key: str = "doc_id",
     chosen = labels.where(use & F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(
         F.max(label).cast("int").alias("_label")).orderBy(F.xxhash64(key), key).limit(rows)
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffer(batch.column(0))
-            slots = [np.unique(ngram_slots(data[a:b])).tobytes() for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.binary()), batch.column(1)], names=["slots", "label"])
-
     # The sample is bounded, so it is broadcast and only its texts are gathered.
-    sample = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_label").mapInArrow(work, "slots binary, label int").toArrow()
-    # Views of the gathered column, not copies: this is the driver's largest table.
-    return fit([np.frombuffer(s.as_buffer(), np.uint32) for s in sample["slots"]], np.array(sample["label"].to_pylist(), np.float64))
+    sample = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_label").toArrow()
+    data, offsets = text_buffer(sample.column(0).cast(pa.large_string()).combine_chunks())
+    return fit([data[a:b] for a, b in zip(offsets, offsets[1:])], np.array(sample["_label"].to_pylist(), np.float64))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "toxicity") -> DataFrame:
