@@ -1,7 +1,6 @@
 """k-means from given centroids: assignment, one update step, and iteration.
 
-Centroids are k short vectors.  They are inlined into the plan as literals,
-so assignment is a projection with no join; an update step is one
+Centroids are k short vectors.  They travel inside the plan, so assignment is a projection with no join; an update step is one
 aggregation whose map side emits at most k partial rows per task.  Only the
 k new centroids come back to the driver between steps.
 """
@@ -15,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.vectors import MAX_INLINE_CENTROIDS, nearest
+from kestrel.functions.vectors import nearest
 from kestrel.operators.collect import sorted_lists, text_prefix_bucket
 
 Centroids = list[list[float]]
@@ -96,40 +95,6 @@ def step_with_members(
     )
 
 
-# Largest k whose step is one global aggregate of per-cluster conditional
-# sums (one partial row per task, merged in one small task, no keyed
-# shuffle); a larger k groups by cluster instead, which keeps the number of
-# aggregate columns independent of k.
-GLOBAL_STEP_MAX_K = 4
-
-
-def _step_rows(pts: DataFrame, coords: Sequence[str], centroids: Centroids, with_sse: bool) -> list[dict]:
-    """One update as plain rows (``cluster_id``, coordinates, ``n_points``, ``sse``), non-empty clusters only."""
-    k = len(centroids)
-    if k > GLOBAL_STEP_MAX_K:
-        return [r.asDict() for r in update(assign(pts, coords, centroids), coords, with_sse).collect()]
-    cid = nearest([F.col(c) for c in coords], centroids)["cluster_id"]
-    tagged = pts.select(*coords, cid.alias("_cid"))
-    aggs = []
-    for i in range(k):
-        mine = F.col("_cid") == i
-        aggs += [F.avg(F.when(mine, F.col(c))).alias(f"{c}_{i}") for c in coords]
-        aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"_n_{i}"))
-        if with_sse:
-            aggs.append(sum((F.var_pop(F.when(mine, F.col(c))) for c in coords), F.lit(0.0)).alias(f"_var_{i}"))
-    row = tagged.agg(*aggs).collect()[0]
-    out = []
-    for i in range(k):
-        n = int(row[f"_n_{i}"])
-        if n == 0:
-            continue
-        r = {"cluster_id": i, "n_points": n, **{c: row[f"{c}_{i}"] for c in coords}}
-        if with_sse:
-            r["sse"] = float(row[f"_var_{i}"]) * n
-        out.append(r)
-    return out
-
-
 @dataclass
 class StepResult:
     """Centroids after one step, with the points assigned in it."""
@@ -159,14 +124,12 @@ def iterate(
     cached points, and a lost block is rebuilt from the short lineage.
     """
     k = len(seeds)
-    if k > MAX_INLINE_CENTROIDS:
-        raise ValueError(f"k={k} exceeds {MAX_INLINE_CENTROIDS}")
     pts = points.select(*coords).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = [[float(v) for v in c] for c in seeds]
         history: list[StepResult] = []
         for n in range(1, max_steps + 1):
-            rows = _step_rows(pts, coords, current, with_sse)
+            rows = update(assign(pts, coords, current), coords, with_sse).collect()
             new = [list(c) for c in current]
             counts = [0] * k
             sse = [0.0] * k
@@ -243,15 +206,15 @@ def fit(points: DataFrame, coords: Sequence[str], k: int = 2, max_steps: int = 5
 
 
 def cluster_quality(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence[float]]) -> DataFrame:
-    """One step's clusters with their spread around the new centroid.
+    """One step's clusters with their spread.
 
-    ``(cluster_id, n_points, sse, radius)``: ``sse`` is the sum of squared
+    ``(cluster_id, n_points, sse, seed_radius)``: ``sse`` is the sum of squared
     distances to the cluster mean (from population variances, one pass),
-    ``radius`` the largest distance to the seed the points were assigned to.
+    ``seed_radius`` the largest distance to the seed the points were assigned to.
     """
     assigned = assign(points, coords, centroids)
     return assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         (sum((F.var_pop(c) for c in coords), F.lit(0.0)) * F.count(F.lit(1))).alias("sse"),
-        F.sqrt(F.max("dist")).alias("radius"),
+        F.sqrt(F.max("dist")).alias("seed_radius"),
     )

@@ -184,8 +184,9 @@ def manifest_check(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     m = manifest.withColumn("_norm", strip_trailing_slashes(F.col("path")))
     wanted = m.select(F.col("_norm").alias("_p")).distinct()
     own = listing.select("path", (F.col("kind") == "dir").alias("_is_dir"), (F.col("kind") == "file").alias("_is_file"))
-    ancestors = listing.select(
-        F.explode(proper_ancestors(F.col("path"))).alias("path"), F.lit(True).alias("_is_dir"), F.lit(False).alias("_is_file")
+    # Every path repeats the folders near the root, so they are folded before any join.
+    ancestors = listing.select(F.explode(proper_ancestors(F.col("path"))).alias("path")).distinct().select(
+        "path", F.lit(True).alias("_is_dir"), F.lit(False).alias("_is_file")
     )
     known = (
         own.unionByName(ancestors)

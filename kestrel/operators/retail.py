@@ -10,7 +10,7 @@ adds one partial row per task to the shuffle, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.collect import high_bits_bucket, sorted_lists
@@ -27,6 +27,15 @@ def line_total():
     return F.col("quantity").cast("bigint") * F.col("price").cast("bigint")
 
 
+def total_of(line_totals: Column) -> Column:
+    """Sum of the non-null line totals as bigint, null if there are none.
+
+    Added up in decimals, so one huge group cannot stop a report; a sum that
+    does not fit 64 bits is null.
+    """
+    return F.sum(line_totals.cast("decimal(20,0)")).try_cast("bigint")
+
+
 def category_line_totals(valid_txns: DataFrame) -> DataFrame:
     """``(txn_id, category, total_sale)`` per valid row."""
     return valid_txns.select("txn_id", "category", line_total().alias("total_sale"))
@@ -39,7 +48,7 @@ def customer_line_totals(valid_txns: DataFrame) -> DataFrame:
 
 def category_sales(valid_txns: DataFrame) -> DataFrame:
     """``(category, total_sales)``: sum of non-null totals, null if none."""
-    return valid_txns.groupBy("category").agg(F.sum(line_total()).alias("total_sales"))
+    return valid_txns.groupBy("category").agg(total_of(line_total()).alias("total_sales"))
 
 
 def category_txn_count(valid_txns: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def category_txn_count(valid_txns: DataFrame) -> DataFrame:
 
 def customer_totals(valid_txns: DataFrame) -> DataFrame:
     """``(customer_id, total_spent)``."""
-    return valid_txns.groupBy("customer_id").agg(F.sum(line_total()).alias("total_spent"))
+    return valid_txns.groupBy("customer_id").agg(total_of(line_total()).alias("total_spent"))
 
 
 def customer_avg_spending(valid_txns: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def report_bases(valid_txns: DataFrame) -> DataFrame:
     rows = valid_txns.select("category", "customer_id", line_total().alias("_total"))
     out = rows.groupingSets([["category"], ["customer_id"]], "category", "customer_id").agg(
         F.grouping_id().alias("_gid"),
-        F.sum("_total").alias("_sum"),
+        F.sum(F.col("_total").cast("decimal(20,0)")).alias("_sum"),
         F.count("_total").alias("_priced"),
         F.count(F.lit(1)).alias("_rows"),
     )
@@ -81,12 +90,12 @@ def reports_from_bases(bases: DataFrame) -> dict[str, DataFrame]:
     """The category sales, category counts, mean spending and customer totals held by ``report_bases``."""
     cat = bases.where(F.col("_by") == "category")
     cust = bases.where(F.col("_by") == "customer")
-    mean = F.when(F.col("_priced") > 0, F.col("_sum") / F.col("_priced"))
+    mean = F.when(F.col("_priced") > 0, F.col("_sum").cast("double") / F.col("_priced"))
     return {
-        "category_sales": cat.select("category", F.col("_sum").alias("total_sales")),
+        "category_sales": cat.select("category", F.col("_sum").try_cast("bigint").alias("total_sales")),
         "category_txn_count": cat.select("category", F.col("_rows").alias("txn_count")),
         "customer_avg_spending": cust.select("customer_id", mean.alias("avg_spending")),
-        "customer_totals": cust.select("customer_id", F.col("_sum").alias("total_spent")),
+        "customer_totals": cust.select("customer_id", F.col("_sum").try_cast("bigint").alias("total_spent")),
     }
 
 
@@ -167,5 +176,51 @@ def monthly_category_sales(valid_txns: DataFrame) -> DataFrame:
     """``(month, category, total_sales, txn_count)``; month is 'yyyy-MM', null for other date layouts."""
     month = F.when(F.col("date").rlike(ISO_DATE), F.substring("date", 1, 7))
     return valid_txns.groupBy(month.alias("month"), "category").agg(
-        F.sum(line_total()).alias("total_sales"), F.count(F.lit(1)).alias("txn_count")
+        total_of(line_total()).alias("total_sales"), F.count(F.lit(1)).alias("txn_count")
+    )
+
+
+def last_copies(valid_txns: DataFrame) -> DataFrame:
+    """Each transaction once, as ``(txn_id, category, quantity, price)`` of its last copy.
+
+    The last copy is the one with the greatest ``file_path``, then the
+    greatest ``line_no``; its nulls are kept, not filled from earlier copies.
+    """
+    last = F.max_by(F.struct("category", "quantity", "price"), F.struct("file_path", "line_no"))
+    return valid_txns.groupBy("txn_id").agg(last.alias("_last")).select("txn_id", "_last.*")
+
+
+def top_products(valid_txns: DataFrame, n: int = 10) -> DataFrame:
+    """``(category, rank, product_id, total_sales)``: the ``n`` best-selling products of each category.
+
+    Ranked by sales (nulls last), then by lower ``product_id``; rows without
+    a product are left out.  Each task passes on its own best ``n`` only, so
+    a category with very many products is not sorted in one task.
+    """
+    sales = valid_txns.where("product_id is not null").groupBy("category", "product_id").agg(
+        total_of(line_total()).alias("total_sales"))
+    best_first = Window.partitionBy("category").orderBy(F.col("total_sales").desc_nulls_last(), "product_id")
+    return sales.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n).select(
+        "category", "rank", "product_id", "total_sales")
+
+
+def category_pairs(valid_txns: DataFrame) -> DataFrame:
+    """``(category_a, category_b, customers, customers_a, customers_b)``: customers who buy from both and from each.
+
+    Customers with the same set of categories are counted together before
+    the sets are taken apart into pairs.
+    """
+    bought = valid_txns.where("customer_id is not null and category is not null")
+    sets = bought.groupBy("customer_id").agg(F.array_sort(F.collect_set("category")).alias("_set")).groupBy("_set").agg(
+        F.count(F.lit(1)).alias("_n"))
+    # A category paired with itself counts its own customers.
+    pairs = sets.select("_n", F.posexplode("_set").alias("_at", "category_a"), "_set").select(
+        "_n", "category_a", F.explode(F.expr("slice(_set, _at + 1, size(_set))")).alias("category_b"))
+    counts = pairs.groupBy("category_a", "category_b").agg(F.sum("_n").alias("customers"))
+    each = counts.where("category_a = category_b")
+    return (
+        counts.where("category_a <> category_b")
+        .join(each.select("category_a", F.col("customers").alias("customers_a")), "category_a")
+        .join(each.select("category_b", F.col("customers").alias("customers_b")), "category_b")
+        .select("category_a", "category_b", "customers", "customers_a", "customers_b")
     )

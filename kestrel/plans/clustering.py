@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.formatting import fixed2
-from kestrel.functions.vectors import MAX_INLINE_CENTROIDS, nearest
+from kestrel.functions.vectors import nearest
 from kestrel.operators import kmeans as K
 from kestrel.sources import points as PT
 from kestrel.sources import scores as SC
@@ -29,10 +29,6 @@ SCORE3 = ["math", "science", "english"]
 
 KEY = ("file_path", "line_no")
 
-# Most seed sets stepped in one pass: each set adds one nearest-centroid
-# expression and one exploded row per point.
-MAX_SEED_SETS = 64
-
 
 def _layout(spark: SparkSession, tables: str, table: str, layout: str) -> DataFrame:
     return read_table(spark, tables, table).where(F.col("layout") == layout)
@@ -97,59 +93,25 @@ def check_score_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def seed_set(spark: SparkSession, tables: str, name: str) -> list[list[float]]:
-    """Centroids of one named set, in cluster-id order.
-
-    Seed sets are k short vectors; the read is capped one above the inline
-    limit so an oversized set is refused instead of collected.
-    """
-    rows = (
-        read_table(spark, tables, "start_centroids")
-        .where(F.col("centroid_set") == name)
-        .select("cluster_id", "coords")
-        .dropDuplicates(["cluster_id"])
-        .orderBy("cluster_id")
-        .limit(MAX_INLINE_CENTROIDS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_CENTROIDS:
-        raise ValueError(f"centroid set {name} has more than {MAX_INLINE_CENTROIDS} rows")
-    ids = [r["cluster_id"] for r in rows]
-    if ids != list(range(len(ids))):
-        raise ValueError(f"centroid set {name} must number its clusters 0..k-1, got {ids}")
-    return [list(map(float, r["coords"])) for r in rows]
+    """Centroids of one named set, in cluster-id order."""
+    found = seed_sets(read_table(spark, tables, "start_centroids").where(F.col("centroid_set") == name))
+    if name not in found:
+        raise ValueError(f"there is no centroid set {name}")
+    return found[name]
 
 
-def seed_sets(spark: SparkSession, tables: str) -> dict[str, list[list[float]]]:
-    """Every centroid set of ``start_centroids`` by name, each in cluster-id order, from one read.
+def seed_sets(seeds: DataFrame) -> dict[str, list[list[float]]]:
+    """Every centroid set by name, each in cluster-id order.
 
-    At most ``MAX_SEED_SETS`` sets of ``MAX_INLINE_CENTROIDS`` centroids are
-    accepted; the read is capped one row above that, so a larger table is
-    refused instead of collected.
+    Seeds are settings, a few short vectors per set, and are read whole.
     """
-    bound = MAX_SEED_SETS * MAX_INLINE_CENTROIDS
-    rows = (
-        read_table(spark, tables, "start_centroids")
-        .select("centroid_set", "cluster_id", "coords")
-        .dropDuplicates(["centroid_set", "cluster_id"])
-        .limit(bound + 1)
-        .collect()
-    )
-    if len(rows) > bound:
-        raise ValueError(f"start_centroids holds more than {bound} centroids")
     by_set: dict[str, dict[int, list[float]]] = {}
-    for r in rows:
+    for r in seeds.select("centroid_set", "cluster_id", "coords").dropDuplicates(["centroid_set", "cluster_id"]).collect():
         by_set.setdefault(r["centroid_set"], {})[r["cluster_id"]] = [float(v) for v in r["coords"]]
-    if len(by_set) > MAX_SEED_SETS:
-        raise ValueError(f"more than {MAX_SEED_SETS} centroid sets; each set is one inline expression per point")
-    out = {}
-    for name in sorted(by_set):
-        ids = sorted(by_set[name])
-        if ids != list(range(len(ids))):
-            raise ValueError(f"centroid set {name} must number its clusters 0..k-1, got {ids}")
-        if len(ids) > MAX_INLINE_CENTROIDS:
-            raise ValueError(f"centroid set {name} has more than {MAX_INLINE_CENTROIDS} rows")
-        out[name] = [by_set[name][i] for i in ids]
-    return out
+    for name, centroids in by_set.items():
+        if sorted(centroids) != list(range(len(centroids))):
+            raise ValueError(f"centroid set {name} must number its clusters 0..k-1, got {sorted(centroids)}")
+    return {name: [by_set[name][i] for i in range(len(by_set[name]))] for name in sorted(by_set)}
 
 
 def nearest_centroid(spark: SparkSession, tables: str) -> DataFrame:
@@ -205,7 +167,7 @@ def kmeans_text_output(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def kmeans_cluster_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Size, squared error and radius of each cluster of the 3-D two-seed step."""
+    """Size, squared error and distance to the farthest point from the seed, of each cluster of the 3-D two-seed step."""
     return K.cluster_quality(scan_scores_csv(spark, tables), SCORE3, SCORES_3D_SEEDS)
 
 
@@ -267,37 +229,17 @@ def _sets_step(points: DataFrame, coords: list[str], sets: dict[str, list[list[f
 
 def kmeans_centroid_sets(spark: SparkSession, tables: str) -> DataFrame:
     """One step for every seed set: 2-D sets on the comma points, 3-D sets on the csv3 scores."""
-    sets = seed_sets(spark, tables)
+    sets = seed_sets(read_table(spark, tables, "start_centroids"))
     two = {n: s for n, s in sets.items() if len(s[0]) == 2}
     three = {n: s for n, s in sets.items() if len(s[0]) == 3}
-    parts = []
-    for batch in _inline_batches(two):
-        parts.append(_sets_step(scan_points_comma(spark, tables).select(*XY), XY, batch))
-    for batch in _inline_batches(three):
-        parts.append(_sets_step(scan_scores_csv(spark, tables).select(*SCORE3), SCORE3, batch))
-    if not parts:
-        schema = "centroid_set string, cluster_id int, c1 double, c2 double, c3 double, n_points bigint"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame([], "centroid_set string, cluster_id int, c1 double, c2 double, c3 double, n_points bigint")
+    if two:
+        out = out.unionByName(_sets_step(scan_points_comma(spark, tables), XY, two))
+    if three:
+        out = out.unionByName(_sets_step(scan_scores_csv(spark, tables), SCORE3, three))
     return out
 
 
-def _inline_batches(sets: dict[str, list[list[float]]]):
-    """Seed sets in groups of at most ``MAX_INLINE_CENTROIDS`` centroids in all, one pass over the points each."""
-    batch: dict[str, list[list[float]]] = {}
-    size = 0
-    for name, seeds in sets.items():
-        if batch and size + len(seeds) > MAX_INLINE_CENTROIDS:
-            yield batch
-            batch, size = {}, 0
-        batch[name] = seeds
-        size += len(seeds)
-    if batch:
-        yield batch
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``point_lines`` and ``score_lines``.
 
@@ -405,7 +347,7 @@ WITH a AS ({_ASSIGNED_3D}),
 m AS (SELECT cluster_id, AVG(math) AS mm, AVG(science) AS ms, AVG(english) AS me FROM a GROUP BY cluster_id)
 SELECT CAST(a.cluster_id AS INTEGER) AS cluster_id, COUNT(*) AS n_points,
   SUM((math - mm) * (math - mm) + (science - ms) * (science - ms) + (english - me) * (english - me)) AS sse,
-  sqrt(MAX(dist)) AS radius
+  sqrt(MAX(dist)) AS seed_radius
 FROM a JOIN m USING (cluster_id) GROUP BY a.cluster_id
 """
 

@@ -3,7 +3,7 @@
 Each job refuses an output folder that already exists.  Run from the shell::
 
     python -m kestrel.plans.jobs wordcount IN OUT
-    python -m kestrel.plans.jobs kmeans points_comma IN OUT [--strict] [--quarantine Q]
+    python -m kestrel.plans.jobs kmeans points_comma IN OUT [--seeds "2,2;8,3"] [--strict] [--quarantine Q]
     python -m kestrel.plans.jobs retail IN OUT
 
 ``IN`` is a folder of text files, or a parquet line table (``--table``).
@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,18 +213,27 @@ def run_kmeans(
     strict: bool = False,
     quarantine_path: str | None = None,
     table: bool = False,
+    seeds: list[list[float]] | None = None,
 ) -> DataFrame:
     """One assign-and-average step, written as ``cluster_id<TAB>text`` lines.
 
+    Points join the nearest of ``seeds``, any number of vectors as long as
+    the points, cluster 0 first; without them the preset's own seeds are used.
+    Lines of a folder are numbered only where bad ones are to be reported.
+
     In strict mode the first bad line fails the job (raised inside the scan,
     so no extra pass is made); otherwise bad lines are left out and, with a
     ``quarantine_path``, written there with file, line number and reason.
     Returns the typed result: ``cluster_id``, coordinate means, ``n_points``.
     """
     preset = PRESETS[preset_name]
+    if seeds is not None:
+        if not seeds or any(len(s) != len(preset.coords) for s in seeds):
+            raise ValueError(f"{preset_name} needs seeds of {len(preset.coords)} numbers each")
+        preset = replace(preset, seeds=seeds)
     _refuse_existing(spark, output_path)
     checkpoint_dir(spark)
-    lines = read_input_lines(spark, input_path, table, preset.layout if table else None)
+    lines = read_input_lines(spark, input_path, table, preset.layout if table else None, strict or quarantine_path is not None)
     judged = preset.judge(lines)
     if strict:
         fail = F.raise_error(F.concat(
@@ -255,6 +264,16 @@ def _kmeans_query(preset_name: str, table_name: str):
     return query
 
 
+def kmeans_own_seeds(spark: SparkSession, tables: str) -> DataFrame:
+    """The blank-separated points clustered once from the seed set ``grid9_2d`` in place of the built-in seeds."""
+    from kestrel.tables import table_path
+
+    return run_kmeans(
+        spark, "points_space", table_path(tables, "point_lines"), new_work_path(spark, "kmeans-own-seeds"),
+        quarantine_path=new_work_path(spark, "quarantine-own-seeds"), table=True, seeds=C.seed_set(spark, tables, "grid9_2d"),
+    )
+
+
 kmeans_points_comma = _kmeans_query("points_comma", "point_lines")
 kmeans_points_space = _kmeans_query("points_space", "point_lines")
 kmeans_scores_2d = _kmeans_query("scores_2d", "score_lines")
@@ -284,6 +303,11 @@ def kmeans_printed_lines(spark: SparkSession, tables: str) -> DataFrame:
 # Command line
 
 
+def parse_seeds(text: str) -> list[list[float]]:
+    """Seeds written as ``x,y;x,y``."""
+    return [[float(v) for v in seed.split(",")] for seed in text.split(";")]
+
+
 def main(argv: list[str] | None = None) -> int:
     """Command line: run one job and return its exit status."""
     parser = argparse.ArgumentParser(prog="python -m kestrel.plans.jobs")
@@ -293,6 +317,7 @@ def main(argv: list[str] | None = None) -> int:
     km.add_argument("preset", choices=sorted(PRESETS))
     km.add_argument("--strict", action="store_true")
     km.add_argument("--quarantine")
+    km.add_argument("--seeds", type=parse_seeds, help="own seeds, such as '2,2;8,3'")
     rt = sub.add_parser("retail")
     for p in (wc, km, rt):
         p.add_argument("input")
@@ -306,7 +331,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.job == "wordcount":
             run_word_count(spark, args.input, args.output, args.table)
         elif args.job == "kmeans":
-            run_kmeans(spark, args.preset, args.input, args.output, args.strict, args.quarantine, args.table)
+            run_kmeans(spark, args.preset, args.input, args.output, args.strict, args.quarantine, args.table, args.seeds)
         else:
             run_retail_reports(spark, args.input, args.output, args.table)
     except Exception as exc:  # the exit status reports any failure

@@ -114,6 +114,21 @@ def monthly_category_sales(spark: SparkSession, tables: str) -> DataFrame:
     return R.monthly_category_sales(valid)
 
 
+def category_sales_once(spark: SparkSession, tables: str) -> DataFrame:
+    """Total sales per category, counting a re-sent or re-delivered transaction once, by its last copy."""
+    return R.category_sales(R.last_copies(valid_transactions(spark, tables)))
+
+
+def category_top_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best-selling products of every category."""
+    return R.top_products(valid_transactions(spark, tables))
+
+
+def category_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Shared customers for every pair of categories."""
+    return R.category_pairs(_valid(spark, tables))
+
+
 # Quantiles asked of per-customer totals.
 SPEND_QUANTILES = [0.5, 0.9, 0.99]
 
@@ -212,3 +227,29 @@ SELECT CASE WHEN regexp_full_match(date, '[0-9]{{4}}-(0[1-9]|1[0-2])-[0-9]{{2}}'
   category, CAST(SUM({_TOTAL_SQL}) AS BIGINT) AS total_sales, COUNT(*) AS txn_count
 FROM valid GROUP BY 1, 2
 """
+CATEGORY_SALES_ONCE_SQL = f"""
+{_VALID_CTE}, copies AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY file_path DESC NULLS LAST, line_no DESC NULLS LAST) AS back FROM valid
+)
+SELECT category, CAST(SUM({_TOTAL_SQL}) AS BIGINT) AS total_sales FROM copies WHERE back = 1 GROUP BY category
+"""
+CATEGORY_TOP_PRODUCTS_SQL = f"""
+{_VALID_CTE}, sold AS (
+  SELECT category, product_id, CAST(SUM({_TOTAL_SQL}) AS BIGINT) AS total_sales
+  FROM valid WHERE product_id IS NOT NULL GROUP BY category, product_id
+)
+SELECT category,
+  CAST(row_number() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+  product_id, total_sales
+FROM sold QUALIFY rank <= 10
+"""
+CATEGORY_PAIRS_SQL = f"""
+{_VALID_CTE}, bought AS (
+  SELECT DISTINCT customer_id, category FROM valid WHERE customer_id IS NOT NULL AND category IS NOT NULL
+), each AS (SELECT category, COUNT(*) AS n FROM bought GROUP BY category)
+SELECT a.category AS category_a, b.category AS category_b, COUNT(*) AS customers,
+  ANY_VALUE(na.n) AS customers_a, ANY_VALUE(nb.n) AS customers_b
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.category < b.category
+JOIN each na ON na.category = a.category JOIN each nb ON nb.category = b.category
+GROUP BY a.category, b.category
+"""

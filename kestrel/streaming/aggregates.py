@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Keeps the running values on the executors' disks, not in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Files taken up by one micro-batch, so that a long backlog saves its progress.
+FILES_PER_BATCH = 1000
+
+
 def publish_changes(output: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's changed rows to its own folder."""
 
@@ -60,13 +67,14 @@ def start_running_aggregate(
     build: Callable[[DataFrame], DataFrame],
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a streaming aggregate over parquet line files at ``source``.
 
     ``build`` turns the stream of input rows into a grouped aggregate.  With
-    ``available_now`` the query processes what has arrived and stops.
+    ``available_now`` the query processes what has arrived and stops.  A
+    query resumed from an older checkpoint keeps the state store it began with.
     """
     agg = build(read_stream(spark, source, schema, files_per_batch))
     writer = (
@@ -75,7 +83,13 @@ def start_running_aggregate(
         .foreachBatch(publish_changes(output))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A query takes its settings when it starts; the session's own stay as they were.
+    before = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def current_result(spark: SparkSession, output: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import kmeans as K
 from kestrel.operators import namespace as N
+from kestrel.operators import retail as R
 from kestrel.plans import clustering, namespace, retail, text
 
 
@@ -136,7 +137,6 @@ def test_customer_bags_equal_a_brute_force_grouping(spark, sf001, odd):
 
 
 def test_bag_chunks_concatenate_to_the_whole_bags(spark, sf001, odd):
-    from kestrel.operators import retail as R
     from kestrel.plans.retail import _valid
 
     for tables in (sf001, odd):
@@ -224,14 +224,13 @@ def test_unseeded_fit_stops_over_many_partitions(spark, sf001):
         assert math.isclose(again[i].x, c[0], rel_tol=1e-6) and math.isclose(again[i].y, c[1], rel_tol=1e-6)
 
 
-def test_seed_sets_are_stepped_in_bounded_batches(spark, sf001, monkeypatch):
-    whole = {(r.centroid_set, r.cluster_id, r.n_points) for r in clustering.kmeans_centroid_sets(spark, sf001).collect()}
-    # With a limit of nine inlined centroids, every set gets a pass of its own.
-    monkeypatch.setattr(clustering, "MAX_INLINE_CENTROIDS", 9)
-    assert [sorted(b) for b in clustering._inline_batches({"a": [[0.0]] * 4, "b": [[0.0]] * 4, "c": [[0.0]] * 9})] == [
-        ["a", "b"], ["c"]]
-    split = {(r.centroid_set, r.cluster_id, r.n_points) for r in clustering.kmeans_centroid_sets(spark, sf001).collect()}
-    assert split == whole
+def test_any_number_of_centroids_and_seed_sets(spark):
+    points = spark.range(200).selectExpr("cast(id * 50 as double) as x", "0.0D as y")
+    found = K.assign(points, ["x", "y"], [[float(i), 0.0] for i in range(10_000)]).collect()
+    assert all(r.cluster_id == r.x and r.dist == 0 for r in found)
+    sets = {f"set{i}": [[float(i), 0.0], [5000.0 + i, 0.0]] for i in range(100)}
+    sizes = clustering._sets_step(points, ["x", "y"], sets).groupBy("centroid_set").sum("n_points").collect()
+    assert len(sizes) == 100 and {r[1] for r in sizes} == {200}
 
 
 def test_member_lists_agree_with_the_assignment(spark, sf001):
@@ -262,3 +261,12 @@ def test_an_unfinished_fit_is_an_error(spark):
     points = spark.range(200).selectExpr("cast(id * id as double) as x")
     with pytest.raises(RuntimeError, match="still moved"):
         fit(points, ["x"], k=2, max_steps=1)
+
+
+def test_huge_sums_do_not_stop_a_report(spark):
+    most = 2**31 - 1
+    rows = [(i, "a", 1, most, most) for i in range(4)] + [(9, "b", 2, 3, 5)]
+    txns = spark.createDataFrame(rows, "txn_id int, category string, customer_id int, quantity int, price int")
+    assert {tuple(r) for r in R.category_sales(txns).collect()} == {("a", None), ("b", 15)}
+    means = R.reports_from_bases(R.report_bases(txns))["customer_avg_spending"]
+    assert {tuple(r) for r in means.collect()} == {(1, float(most**2)), (2, 15.0)}

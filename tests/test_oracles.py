@@ -25,6 +25,9 @@ CASES = [
     (namespace.owner_usage, namespace.OWNER_USAGE_SQL),
     (namespace.files_by_month, namespace.FILES_BY_MONTH_SQL),
     (clustering.kmeans_cluster_quality, clustering.KMEANS_CLUSTER_QUALITY_SQL),
+    (retail.category_sales_once, retail.CATEGORY_SALES_ONCE_SQL),
+    (retail.category_top_products, retail.CATEGORY_TOP_PRODUCTS_SQL),
+    (retail.category_pairs, retail.CATEGORY_PAIRS_SQL),
     (text.tokens, text.TOKENS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_sorted, text.WORD_COUNT_SORTED_SQL),

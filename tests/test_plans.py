@@ -60,3 +60,18 @@ def test_each_line_is_split_once(spark, sf001):
     # line again below it.
     for q in (clustering.scan_points_comma, clustering.scan_scores_csv, retail.valid_transactions, retail.category_sales):
         assert optimized(q(spark, sf001)).count("split(") == 1, q.__name__
+
+
+def test_manifest_folds_ancestors_before_they_are_shuffled(spark, sf001):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = plan(namespace.manifest_check(spark, sf001)).splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    at = next(i for i, line in enumerate(lines) if "Generate explode" in line)
+    above = [line for line in lines[:at] if "HashAggregate" in line or "Exchange" in line]
+    assert "HashAggregate" in above[-1]

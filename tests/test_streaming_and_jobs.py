@@ -324,3 +324,12 @@ def test_folder_readers_keep_odd_file_names(spark, scratch):
         assert sorted({r.path for r in reader(spark, root).collect()}) == sorted(names), reader.__name__
     firsts = {r.path: r.line for r in FS.heads(spark, root, 1).collect()}
     assert firsts == {n: f"line of {n}" for n in names}
+
+
+def test_kmeans_job_takes_its_own_seeds(spark, scratch):
+    # Made-up points; the last line is bad.
+    spark.createDataFrame([("1 1",), ("1 3",), ("9 9",), ("x",)], "line string").coalesce(1).write.text(f"{scratch}/in")
+    assert J.main(["kmeans", "points_space", f"{scratch}/in", f"{scratch}/out", "--seeds", "0,0;5,50;10,10"]) == 0
+    assert {r.value for r in spark.read.text(f"{scratch}/out").collect()} == {"0\t(1.0,2.0)", "2\t(9.0,9.0)"}
+    with pytest.raises(ValueError, match="seeds of 2 numbers"):
+        J.run_kmeans(spark, "points_space", f"{scratch}/in", f"{scratch}/none", seeds=[[1.0, 2.0, 3.0]])
