@@ -180,16 +180,52 @@ def monthly_category_sales(valid_txns: DataFrame) -> DataFrame:
     )
 
 
-def last_copies(valid_txns: DataFrame) -> DataFrame:
-    """Each transaction once, as ``(txn_id, category, quantity, price)`` of its last copy.
+def last_copies(valid_txns: DataFrame, columns: tuple[str, ...] = ("category", "quantity", "price")) -> DataFrame:
+    """Each transaction once, as ``txn_id`` and the ``columns`` of its last copy.
 
     The last copy is the one with the greatest ``file_path``, then the
     greatest ``line_no``; its nulls are kept, not filled from earlier copies.
     """
-    last = F.max_by(F.struct("category", "quantity", "price"), F.struct("file_path", "line_no"))
+    last = F.max_by(F.struct(*columns), F.struct("file_path", "line_no"))
     return valid_txns.groupBy("txn_id").agg(last.alias("_last")).select("txn_id", "_last.*")
 
 
+def calendar_date(text: Column) -> Column:
+    """A real date written 'yyyy-MM-dd', alone or before a 'T', or 'dd/MM/yyyy'; null for any other text."""
+    day_first = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    iso = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(T|\z)"), F.substring(text, 1, 10))
+    return F.when(text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), day_first).otherwise(iso).try_cast("date")
+
+
+CLEAN_COLUMNS = ("txn_date", "customer_id", "product_id", "category", "quantity", "price", "file_path", "line_no")
+
+
+def clean(valid_txns: DataFrame) -> DataFrame:
+    """Each transaction once with all fields of its last copy, the date as a date (see ``calendar_date``)."""
+    return last_copies(valid_txns.withColumn("txn_date", calendar_date(F.col("date"))), CLEAN_COLUMNS)
+
+
+def customer_cohorts(clean_txns: DataFrame) -> DataFrame:
+    """``(cohort, months_since, customers)``: customers by month of first purchase, and how many buy in each later month.
+
+    A customer's purchases shrink to their distinct months before they meet,
+    so the busiest customer is as small as any other.
+    """
+    month = F.year("txn_date") * 12 + F.month("txn_date") - 1
+    dated = clean_txns.where("customer_id is not null and txn_date is not null")
+    active = dated.groupBy("customer_id").agg(F.collect_set(month).alias("_months"))
+    since = active.select(F.array_min("_months").alias("_first"), F.explode("_months").alias("_month"))
+    counts = since.groupBy("_first", (F.col("_month") - F.col("_first")).alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("_first") / 12), F.col("_first") % 12 + 1)
+    return counts.select(cohort.alias("cohort"), "months_since", "customers")
+
+
+def customer_activity(valid_txns: DataFrame) -> DataFrame:
+    """``(customer_id, txn_count, total_spent)`` of every known customer; without any line total, 0 spent."""
+    return valid_txns.where("customer_id is not null").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.coalesce(total_of(line_total()), F.lit(0).cast("bigint")).alias("total_spent"))
+
+
 def top_products(valid_txns: DataFrame, n: int = 10) -> DataFrame:
     """``(category, rank, product_id, total_sales)``: the ``n`` best-selling products of each category.
 

@@ -129,6 +129,11 @@ def category_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return R.category_pairs(_valid(spark, tables))
 
 
+def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """By month of first purchase, how many customers buy in each later month."""
+    return R.customer_cohorts(R.clean(valid_transactions(spark, tables)))
+
+
 # Quantiles asked of per-customer totals.
 SPEND_QUANTILES = [0.5, 0.9, 0.99]
 
@@ -253,3 +258,21 @@ FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.category < b.
 JOIN each na ON na.category = a.category JOIN each nb ON nb.category = b.category
 GROUP BY a.category, b.category
 """
+CLEAN_TRANSACTIONS_SQL = f"""
+{_VALID_CTE}, last AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY file_path DESC, line_no DESC) = 1
+)
+SELECT txn_id,
+  CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T|$)') THEN TRY_CAST(date[:10] AS DATE)
+       WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE) END AS txn_date,
+  customer_id, product_id, category, quantity, price, file_path, line_no
+FROM last
+"""
+CUSTOMER_COHORTS_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', txn_date) AS month FROM ({CLEAN_TRANSACTIONS_SQL})
+  WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL
+), since AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS first FROM active)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_since, COUNT(*) AS customers
+FROM since GROUP BY 1, 2
+"""

@@ -87,4 +87,15 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-__all__ = ["get_session", "checkpoint_dir", "new_work_path", "path_exists", "list_data_files", "local_path"]
+def versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of the folders ``version=N`` in a folder, and whether Spark finished writing each."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("version=")]
+    return {int(p.getName().removeprefix("version=")): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
+
+
+__all__ = ["get_session", "checkpoint_dir", "new_work_path", "path_exists", "list_data_files", "local_path", "versions"]
