@@ -6,6 +6,12 @@ over Spark partitions, gives the latent space they span.  Every passage of every
 is projected into it, the benchmark passages with a high cosine are its
 candidates, and a candidate counts if its words recur in order: most of them,
 or fewer together with its answer.
+
+The latent space has fewer directions than a large benchmark has passages, and
+a short or common passage has little weight in a window, so a cosine can be low
+for an exact copy.  Passages are therefore also looked up by their words: one
+whose words recur within a stretch about as long as itself is a candidate
+whatever its cosine.
 """
 
 from __future__ import annotations
@@ -34,6 +40,9 @@ ANSWER_WORDS = 5
 # Larger benchmarks are searched in parts of this many passages, so what goes to every task is bounded.
 PART_PASSAGES = 10_000
 TABLE_BITS = 20
+# Words are counted for so many pairs of a block and a passage, and for so many
+# finds of a passage's word, at a time.
+COUNTED_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -108,6 +117,70 @@ def latent_space(passages: DataFrame, vocabulary: Vocabulary, weights: np.ndarra
     return (last @ turn[:, np.argsort(-size)[:rank]]).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class WordIndex:
+    """Which passages hold a word, and how many such words a stretch needs to hold a passage.
+
+    Each passage is listed under the rarest three quarters of its words only.
+    A copy with the least share of all words still has ``needed`` of those.
+    """
+
+    starts: np.ndarray
+    passages: np.ndarray
+    needed: np.ndarray
+    # Blocks that cover any stretch which begins in the first of them.
+    blocks: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[np.ndarray], vocabulary: Vocabulary, seen: np.ndarray) -> WordIndex:
+        places, owners, needed = [], [], []
+        for i, words in enumerate(items):
+            at = np.searchsorted(vocabulary.words, words)
+            left_out = len(at) // 4
+            kept = np.unique(at[np.argsort(seen[at], kind="stable")][:len(at) - left_out])
+            places.append(kept)
+            owners.append(np.full(len(kept), i))
+            needed.append(max(1, int(np.ceil(LEAST_SHARE_WITH_ANSWER * len(at))) - left_out))
+        place, owner = np.concatenate(places), np.concatenate(owners)
+        order = np.argsort(place, kind="stable")
+        starts = np.searchsorted(place[order], np.arange(len(vocabulary.words) + 1))
+        blocks = np.array([-(-stretch_words(len(w)) // BLOCK_WORDS) + 1 for w in items])
+        return cls(starts, owner[order], np.array(needed), blocks)
+
+    def candidates(self, places: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs (block, passage) where enough of the passage's words stand in the blocks from there on."""
+        known = np.flatnonzero(places >= 0)
+        block = np.searchsorted(first, known, side="right") - 1
+        begin = self.starts[places[known]]
+        finds = np.concatenate([[0], np.cumsum(self.starts[places[known] + 1] - begin)])
+        widest, count = int(self.blocks.max()), len(self.needed)
+        step = max(widest, COUNTED_AT_ONCE // count)
+        for a in range(0, len(first), step):
+            stop = min(a + step + widest, len(first))
+            sums = np.zeros((stop - a + widest + 1, count), np.int32)
+            lo, end = np.searchsorted(block, [a, stop])
+            while lo < end:
+                hi = min(end, max(lo + 1, int(np.searchsorted(finds, finds[lo] + COUNTED_AT_ONCE, side="right")) - 1))
+                size = np.diff(finds[lo:hi + 1])
+                which = self.passages[np.arange(finds[lo], finds[hi]) + np.repeat(begin[lo:hi] - finds[lo:hi], size)]
+                b0, b1 = block[lo] - a, block[hi - 1] - a + 1
+                pairs = np.repeat(block[lo:hi] - a - b0, size) * count + which
+                sums[b0 + 1:b1 + 1] += np.bincount(pairs, minlength=(b1 - b0) * count).reshape(-1, count).astype(np.int32)
+                lo = hi
+            np.cumsum(sums, axis=0, out=sums)
+            rows = min(step, len(first) - a)
+            for width in np.unique(self.blocks):
+                held = np.flatnonzero(self.blocks == width)
+                some = sums if len(held) == count else sums[:, held]
+                for i, j in zip(*np.nonzero(some[width:width + rows] - some[:rows] >= self.needed[held])):
+                    yield int(a + i), int(held[j])
+
+
+def stretch_words(length: int) -> int:
+    """Words of text in which a passage of ``length`` words is looked for: half as many more."""
+    return length + length // 2
+
+
 def common_in_order(passage: np.ndarray, words: np.ndarray) -> int:
     """Length of the longest common subsequence, one bit per word of the passage."""
     bits: dict[int, int] = {}
@@ -148,6 +221,7 @@ def _search_part(docs: DataFrame, part: DataFrame, key: str, text: str, item: st
             at, times = np.unique(np.searchsorted(vocabulary.words, w), return_counts=True)
             latent[i] = times @ scaled[at] / np.linalg.norm(times * weights[at])
     longest = max(map(len, items))
+    index = WordIndex.of(items, vocabulary, seen)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,15 +229,21 @@ def _search_part(docs: DataFrame, part: DataFrame, key: str, text: str, item: st
             data, offsets = text_buffer(batch.column(1))
             for a, b in text_runs(offsets, 1 << 20):
                 words, _, ends = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                for row, first, which, cosine in _candidates(vocabulary.places(words), ends, weights, other, scaled, latent):
-                    lo, hi = max(ends[row], first - longest), min(ends[row + 1], first + 2 * BLOCK_WORDS + longest)
-                    near, passage = words[lo:hi], items[which]
-                    share = common_in_order(passage, near) / len(passage)
-                    if share < LEAST_SHARE_WITH_ANSWER or share < LEAST_SHARE and not _has_answer(near, answers[which]):
-                        continue
-                    at = (a + row, which)
-                    if at not in found or found[at][0] < share:
-                        found[at] = (share, float(cosine), int(first - ends[row]))
+                for row, first, which, cosine, by_words in _candidates(vocabulary.places(words), ends, weights, other, scaled, latent, index):
+                    passage, stop = items[which], ends[row + 1]
+                    if by_words:
+                        size = stretch_words(len(passage))
+                        stretches = [(x, min(stop, x + size)) for x in range(first, min(stop, first + BLOCK_WORDS), max(1, len(passage) // 4))]
+                    else:
+                        stretches = [(max(ends[row], first - longest), min(stop, first + 2 * BLOCK_WORDS + longest))]
+                    for lo, hi in stretches:
+                        near = words[lo:hi]
+                        share = common_in_order(passage, near) / len(passage)
+                        if share < LEAST_SHARE_WITH_ANSWER or share < LEAST_SHARE and not _has_answer(near, answers[which]):
+                            continue
+                        at = (a + row, which)
+                        if at not in found or found[at][0] < share:
+                            found[at] = (share, float(cosine), int(first - ends[row]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r for r, _ in found], pa.int64())), pa.array(item_ids[[w for _, w in found]], pa.int64()),
                  *[pa.array([f[i] for f in found.values()], kind) for i, kind in enumerate((pa.float64(), pa.float64(), pa.int64()))]],
@@ -177,8 +257,8 @@ def _has_answer(words: np.ndarray, answer: np.ndarray) -> bool:
 
 
 def _candidates(places: np.ndarray, ends: np.ndarray, weights: np.ndarray, other: float, scaled: np.ndarray,
-                latent: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-    """Windows and the benchmark passages near them in latent space: (row, first word, passage, cosine)."""
+                latent: np.ndarray, index: WordIndex) -> Iterator[tuple[int, int, int, float, bool]]:
+    """Windows and the benchmark passages near them: (row, first word, passage, cosine, whether found by words)."""
     counts = -(-np.diff(ends) // BLOCK_WORDS)
     row = np.repeat(np.arange(len(counts)), counts)
     if not len(row):
@@ -199,7 +279,9 @@ def _candidates(places: np.ndarray, ends: np.ndarray, weights: np.ndarray, other
     near = np.flatnonzero(np.linalg.norm(sums, axis=1) >= LEAST_COSINE * lengths)
     cosines = sums[near] @ latent.T / lengths[near, None]
     for i, which in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-        yield int(row[near[i]]), int(first[near[i]]), int(which), float(cosines[i, which])
+        yield int(row[near[i]]), int(first[near[i]]), int(which), float(cosines[i, which]), False
+    for i, which in index.candidates(places, first):
+        yield int(row[i]), int(first[i]), which, float(sums[i] @ latent[which] / lengths[i]), True
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",

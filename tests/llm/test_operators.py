@@ -98,6 +98,18 @@ def test_leaks_are_found_exact_and_reworded(spark, docs, none):
     assert decontamination.find_leaks(more, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_a_large_benchmark(spark):
+    # Made-up words, many enough that the passages have little in common.
+    words = ["".join(random.Random(i).choices("abcdefgh", k=8)) for i in range(6000)]
+    text = lambda seed, size: random.Random(seed).choices(words, k=size)
+    passages = {i: text(i, 38 if i % 10 else 4) for i in range(1500)}
+    benchmark = spark.createDataFrame([(i, " ".join(p)) for i, p in passages.items()], "item_id long, text string")
+    copies = {i: [w for at, w in enumerate(p) if i % 3 or at % 6 != 5] for i, p in passages.items()}
+    table = spark.createDataFrame([(i, " ".join(text(10_000 + i, 70 + i % 40) + c + text(20_000 + i, 90))) for i, c in copies.items()], "doc_id long, text string")
+    found = {(r.id, r.item_id) for r in decontamination.find_leaks(table, benchmark).collect()}
+    assert len(found) == len(passages) and all(i == item for i, item in found)
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, none, rows):
     tokenizer = queries.word_tokenizer()
     found = sequence_packing.pack(docs, tokenizer).toPandas()
