@@ -200,6 +200,14 @@ def test_shared_passages(docs, none):
     assert fuzzy_passages.shared_passages(none).count() == 0
 
 
+def test_a_passage_of_parts_from_different_documents_is_found(spark):
+    one, two = prose(60, 28), prose(61, 28)
+    texts = [prose(62, 50) + " " + one, two + " " + prose(63, 50), f"{prose(64, 40)} {one} {two} {prose(65, 40)}", f"{prose(66, 20)} {one} {two} {prose(67, 20)}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = fuzzy_passages.shared_passages(table).collect()
+    assert [(r.id, r.source_id) for r in found] == [(3, 2)] and found[0].same_words >= 40
+
+
 def test_repeated_strings_match_brute_force(docs, none, rows):
     found = {r.id: bytes(r.kept) for r in repeated_strings.remove_repeats(docs).collect() if r.id is not None}
     seen: set[bytes] = set()
