@@ -35,11 +35,12 @@ WINDOW = 20
 CLASSES = (("hex", re.compile(r"[0-9a-fA-F]{20,}"), 3.3), ("base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
-# Strings that look random but are no secrets: UUIDs, words without digits
-# (also joined by hyphens, slashes or underscores) and plain numbers.
+# Strings that look random but are no secrets: UUIDs, words in lower case, upper
+# case or capitalised (also joined by hyphens, slashes or underscores) and plain
+# numbers.  Letters of mixed case are left to their entropy.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[A-Za-z+/_=-]*",
+    r"(?:[+/_=-]|(?<![A-Za-z])(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z]))*",
     r"[0-9+/_=-]*",
 )
 
