@@ -20,6 +20,8 @@ from kestrel.llm.groups import whole_groups
 MESSAGE = "target long, tag long, source long, ids array<long>, a binary, b binary, c binary, d binary"
 _ARROW = pa.schema([("target", pa.int64()), ("tag", pa.int64()), ("source", pa.int64()), ("ids", pa.list_(pa.int64())),
                     *[(x, pa.binary()) for x in "abcd"]])
+# Answers leave a task in batches of about this size, as a binary column holds 2 GB at most.
+BATCH_BYTES = 1 << 26
 Message = tuple[int, int, int, "list | None", *tuple["bytes | None", ...]]
 
 
@@ -32,6 +34,19 @@ def batch_of(messages: Iterable[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(messages), _ARROW)
 
 
+def bounded(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """The rows in lists of about ``BATCH_BYTES``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(x) for x in row.values() if isinstance(x, bytes))
+        if size >= BATCH_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def partitions(spark: SparkSession) -> int:
     """Number of key partitions: the session's shuffle partitions, which are set for the size of the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,7 +60,9 @@ def delivered(messages: DataFrame, work: Callable[[int, list[dict]], Iterable],
         for table, ends in whole_groups(batches, 1):
             for a, b in zip(ends, ends[1:]):
                 held = table.slice(a, b - a)
-                yield to_batch(work(held.column(0)[0].as_py(), held.to_pylist()))
+                found = work(held.column(0)[0].as_py(), held.to_pylist())
+                for rows in bounded(found) if to_batch is batch_of else [found]:
+                    yield to_batch(rows)
 
     return messages.repartition("target").sortWithinPartitions("target", "tag", "source").mapInArrow(run, schema)
 

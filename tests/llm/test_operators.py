@@ -5,10 +5,12 @@ from __future__ import annotations
 import gzip
 import glob
 import hashlib
+import itertools
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ import corpus_pipeline
 from kestrel.llm import (
     context_tree,
     decontamination,
+    exchange,
     fuzzy_passages,
     near_duplicates,
     pivot_search,
@@ -160,6 +163,9 @@ def test_secrets_are_found_and_redacted(docs, none, rows):
     allowed = secret_scan.re.compile("|".join(secret_scan.ALLOWED))
     kinds = [k for k, *_ in secret_scan.find_spans("x9Qf7LmZ2pRt5VbK8nWc 123e4567-e89b-12d3-a456-426614174000 " + "abcdefghijklmnopqrstuvwxyz", allowed)]
     assert kinds == ["entropy"]
+    # Made-up keys without a digit, and words that only look long.
+    for text, held in (("xQfLmZpRtVbKnWcHsGyD", 1), ("qW+eRtYuIo/PaSdFgHjKl", 1), ("Some-Long_PATH/of/ordinary-Words", 0), ("INTERNATIONALIZATIONS", 0)):
+        assert len(secret_scan.find_spans(text, allowed)) == held
 
 
 def test_toxicity_is_learnt(spark, docs, none, rows):
@@ -208,6 +214,32 @@ def test_a_passage_of_parts_from_different_documents_is_found(spark):
     assert [(r.id, r.source_id) for r in found] == [(3, 2)] and found[0].same_words >= 40
 
 
+def block_of(number: int, texts: list[str]) -> dict:
+    rows = pa.RecordBatch.from_pydict({"id": [number * 10_000 + i for i in range(len(texts))], "text": texts, "at": [number] * len(texts)})
+    return next(repeated_strings.text_blocks(iter([rows]))).to_pylist()[0]
+
+
+def deliver(messages: list[dict], work) -> list[dict]:
+    """What the targets make of their messages, without Spark."""
+    ordered = sorted(messages, key=lambda m: (m["target"], m["tag"], m["source"]))
+    return [out for target, held in itertools.groupby(ordered, key=lambda m: m["target"]) for out in work(target, list(held))]
+
+
+def test_copies_of_a_passage_share_one_answer():
+    blocks = [block_of(0, [prose(70, 200)]), block_of(1, [prose(70, 200)] * 50)]
+    sent = [m for b in fuzzy_passages._send_seeds(4)(exchange.batch_of([b]) for b in blocks) for m in b.to_pylist()]
+    matches = deliver([m for m in sent if m["tag"] != fuzzy_passages.DOCS], fuzzy_passages._match_seeds)
+    asked = deliver([m for m in sent if m["tag"] == fuzzy_passages.DOCS] + matches, fuzzy_passages._chain)
+    answers = deliver(blocks + asked, fuzzy_passages._cut_spans)
+    assert sum(len(m["a"]) for m in answers if m["source"] == 0) <= 4 * 200
+    assert len(deliver(answers, fuzzy_passages._align)) == 50
+
+
+def test_answers_leave_in_bounded_batches():
+    rows = [{"a": bytes(exchange.BATCH_BYTES // 2)}] * 5
+    assert [len(held) for held in exchange.bounded(rows)] == [2, 2, 1]
+
+
 def test_repeated_strings_match_brute_force(docs, none, rows):
     found = {r.id: bytes(r.kept) for r in repeated_strings.remove_repeats(docs).collect() if r.id is not None}
     seen: set[bytes] = set()
