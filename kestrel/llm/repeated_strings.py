@@ -8,7 +8,10 @@ differ are found in the dictionary: its suffixes are sorted, and neighbours
 that agree in the sought length name the same string.  Only suffixes whose
 rarest part (the least hash among their short substrings) occurs in more than
 one document are sorted, and that part decides where, so the order is built in
-many tasks and no occurrence is missed.
+many tasks and no occurrence is missed.  A part that occurs very often, as in a
+line that many documents hold, would bring all its suffixes to one task: its
+strings are compared by their hashes instead, which spread over all tasks, and
+a block sends each of them once.
 """
 
 from __future__ import annotations
@@ -36,9 +39,11 @@ BLOCK_BYTES = 1 << 23
 # Longer texts are parsed in pieces that overlap by one string, to bound memory.
 PIECE_BYTES = 1 << 20
 SORTED_AT_ONCE = 250_000
+# A part is frequent if one block has it so many times, or half as many blocks have it.
+FREQUENT = 64
 LETTER = np.random.default_rng(9).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-TEXTS, PHRASES, PARTS, DONE, SUFFIXES = range(5)
+TEXTS, PHRASES, PARTS, DONE, SUFFIXES, STRINGS = range(6)
 
 
 def parse(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,6 +69,18 @@ def parse(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rarest, first, mix(content + (last - first).astype(np.uint64) * np.uint64(BASE))
 
 
+def string_hashes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the strings that start at the given bytes."""
+    power, inverse = powers(2 * PIECE_BYTES)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTER[text] * power[:len(text)], dtype=np.uint64)])
+    return mix((sums[at + LENGTH] - sums[at]) * inverse[at])
+
+
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the runs that begin at ``starts``."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def _pack(texts: np.ndarray) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdCompressor(level=3).compress(texts.tobytes()), np.uint8)
 
@@ -93,39 +110,43 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     ids=batch.column(0).slice(a, b - a).to_pylist())])
 
 
-def _phrases(m: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct phrases with their first documents, and the rarest parts, twice if in two documents or more."""
-    hashes, owners, rarest = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _phrases(m: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct phrases with their first documents, the rarest parts, twice if in two documents or more, and the frequent ones."""
+    hashes, owners, rarest, runs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     for key, _, text in _pieces(m):
         least, _, content = parse(text)
         hashes.append(content)
         owners.append(np.full(len(content), key, np.int64))
         if len(least):
-            rarest.append(np.unique(least[np.concatenate([[True], least[1:] != least[:-1]])]))
+            runs.append(least[np.concatenate([[True], least[1:] != least[:-1]])])
+            rarest.append(np.unique(runs[-1]))
     hashes, owners = np.concatenate(hashes), np.concatenate(owners)
     order = np.lexsort((owners, hashes))
     new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[:len(order)]
     parts_found = np.sort(np.concatenate(rarest))
     third = np.concatenate([[False, False], parts_found[2:] == parts_found[:-2]])[:len(parts_found)]
-    return hashes[order][new], owners[order][new], parts_found[~third]
+    runs = np.sort(np.concatenate(runs))
+    frequent = np.unique(runs[FREQUENT - 1:][runs[FREQUENT - 1:] == runs[:max(0, len(runs) - FREQUENT + 1)]])
+    return hashes[order][new], owners[order][new], parts_found[~third], frequent
 
 
 def _ask(count: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for m in batch.to_pylist():
-                hashes, owners, rarest = _phrases(m)
+                hashes, owners, rarest, frequent = _phrases(m)
                 order, bounds = parts(hashes, hashes % np.uint64(count), count)
                 # 32 bits beside the partition tell parts apart; a clash only sorts a few suffixes more.
                 sent, ends = parts(rarest, rarest % np.uint64(count), count)
                 yield batch_of(
                     [message(t, PHRASES, m["target"], hashes[order[bounds[t]:bounds[t + 1]]], owners[order[bounds[t]:bounds[t + 1]]]) for t in range(count)]
-                    + [message(t, PARTS, m["target"], (rarest[sent[ends[t]:ends[t + 1]]] >> np.uint64(32)).astype(np.uint32)) for t in range(count)])
+                    + [message(t, PARTS, m["target"], (rarest[sent[ends[t]:ends[t + 1]]] >> np.uint64(32)).astype(np.uint32),
+                               (frequent[frequent % np.uint64(count) == t] >> np.uint64(32)).astype(np.uint32)) for t in range(count)])
     return work
 
 
 def _first_documents(target: int, messages: list[dict]) -> Iterator[dict]:
-    """To every block: the first document of each of its phrases, and which rarest parts more than one document has."""
+    """To every block: the first document of each of its phrases, and which rarest parts more than one document has, and which are frequent."""
     asked = [(m["source"], np.frombuffer(m["a"], np.uint64), np.frombuffer(m["b"], np.int64)) for m in messages if m["tag"] == PHRASES]
     hashes, owners = np.concatenate([h for _, h, _ in asked]), np.concatenate([o for _, _, o in asked])
     order = np.lexsort((owners, hashes))
@@ -136,8 +157,10 @@ def _first_documents(target: int, messages: list[dict]) -> Iterator[dict]:
     asked = [(m["source"], np.frombuffer(m["a"], np.uint32)) for m in messages if m["tag"] == PARTS]
     found = np.sort(np.concatenate([a for _, a in asked]))
     twice = np.unique(found[1:][found[1:] == found[:-1]])
+    often = found[FREQUENT - 1:][found[FREQUENT - 1:] == found[:max(0, len(found) - FREQUENT + 1)]]
+    frequent = np.unique(np.concatenate([often, *[np.frombuffer(m["b"], np.uint32) for m in messages if m["tag"] == PARTS]]))
     for block, held in asked:
-        yield message(block, PARTS, target, np.intersect1d(held, twice))
+        yield message(block, PARTS, target, np.intersect1d(held, twice), np.intersect1d(held, frequent))
 
 
 def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -155,8 +178,9 @@ def _suffixes(count: int):
         first_owner = np.concatenate([np.frombuffer(m["b"], np.int64) for m in answers])
         order = np.argsort(hashes)
         hashes, first_owner = hashes[order], first_owner[order]
-        shared = np.sort(np.concatenate([
-            np.frombuffer(m["a"], np.uint32).astype(np.uint64) * np.uint64(count) + np.uint64(m["source"]) for m in messages if m["tag"] == PARTS]))
+        shared, frequent = (np.sort(np.concatenate([
+            np.frombuffer(m[x], np.uint32).astype(np.uint64) * np.uint64(count) + np.uint64(m["source"]) for m in messages if m["tag"] == PARTS])) for x in "ab")
+        places, strings, holders = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         done, starts, lengths, owners, homes, letters = [], [], [], [], [], []
         for key, at, text in _pieces(messages[0]):
             rarest, first, content = parse(text)
@@ -170,19 +194,51 @@ def _suffixes(count: int):
             run = rarest[change]
             home = run % np.uint64(count)
             left = ~repeated[np.searchsorted(first, change, side="right") - 1]
-            left &= _member((run >> np.uint64(32)) * np.uint64(count) + home, shared)
+            part = (run >> np.uint64(32)) * np.uint64(count) + home
+            left &= _member(part, shared)
+            often = left & _member(part, frequent)
+            if often.any():
+                left &= ~often
+                each = _spread(change[often], (stop - change)[often])
+                places.append(each + at)
+                strings.append(string_hashes(text, each))
+                holders.append(np.full(len(each), key, np.int64))
             for found, x in ((starts, change[left] + at), (lengths, (stop - change)[left]), (homes, home[left]), (owners, np.full(left.sum(), key, np.int64))):
                 found.append(x)
             letters += [text[a:b + LENGTH - 1].tobytes() for a, b in zip(change[left], stop[left])]
         starts, lengths, homes, owners = (np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int64) for x in (starts, lengths, homes, owners))
+        places, holders = np.concatenate(places), np.concatenate(holders)
+        # Each distinct string with its first holder in the block; an entry is its place among those sent.
+        strings, which = np.unique(np.concatenate(strings), return_inverse=True)
+        least = np.full(len(strings), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, holders)
+        by_home, ends = parts(strings, strings % np.uint64(count), count)
+        entry = np.argsort(by_home)[which]
         order, bounds = parts(homes, homes, count)
-        yield message(block, DONE, 0, np.concatenate([np.zeros((0, 2), np.int64), *done]).astype(np.int64), starts[order], lengths[order].astype(np.int32))
+        yield message(block, DONE, 0, np.concatenate([np.zeros((0, 2), np.int64), *done]).astype(np.int64), starts[order], lengths[order].astype(np.int32),
+                      np.stack([places, entry]))
         for target in np.flatnonzero(np.diff(bounds)):
             held = order[bounds[target]:bounds[target + 1]]
             yield message(target, SUFFIXES, block, owners[held], lengths[held].astype(np.int32), np.frombuffer(b"".join(letters[i] for i in held), np.uint8))
+        for target in np.flatnonzero(np.diff(ends)):
+            held = by_home[ends[target]:ends[target + 1]]
+            yield message(target, STRINGS, block, strings[held], least[held])
     return work
 
 
+def _first_holders(target: int, messages: list[dict]) -> Iterator[dict]:
+    """Tell every block which of its strings an earlier document has, and the first document of each frequent one."""
+    if held := [m for m in messages if m["tag"] == SUFFIXES]:
+        yield from _sort_suffixes(target, held)
+    if held := [m for m in messages if m["tag"] == STRINGS]:
+        hashes, owners = (np.concatenate([np.frombuffer(m[x], kind) for m in held]) for x, kind in (("a", np.uint64), ("b", np.int64)))
+        order = np.lexsort((owners, hashes))
+        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+        known, first = hashes[order][new], owners[order][new]
+        for m in held:
+            yield message(m["source"], STRINGS, target, first[np.searchsorted(known, np.frombuffer(m["a"], np.uint64))])
+
+
 def _sort_suffixes(target: int, messages: list[dict]) -> Iterator[dict]:
     """Sort the dictionary's suffixes and tell every block which of its strings an earlier document has."""
     letters = np.concatenate([np.frombuffer(m["c"], np.uint8) for m in messages])
@@ -233,7 +289,13 @@ def _cut(block: int, messages: list[dict]) -> Iterator[dict]:
     starts, lengths = np.frombuffer(state["b"], np.int64), np.frombuffer(state["c"], np.int32).astype(np.int64)
     bits = [np.unpackbits(np.frombuffer(m["a"], np.uint8), count=int(np.frombuffer(m["b"], np.int64)[0])) for m in messages if m["tag"] == SUFFIXES]
     if bits:
-        hit = (np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths))[np.concatenate(bits).astype(bool)]
+        hit = _spread(starts, lengths)[np.concatenate(bits).astype(bool)]
+        np.add.at(edge, hit, 1)
+        np.add.at(edge, hit + LENGTH, -1)
+    if first := [np.frombuffer(m["a"], np.int64) for m in messages if m["tag"] == STRINGS]:
+        places, entry = np.frombuffer(state["d"], np.int64).reshape(2, -1)
+        owners = np.array([0 if i is None else i for i in messages[0]["ids"]], np.int64)[np.searchsorted(ends, places, side="right") - 1]
+        hit = places[np.concatenate(first)[entry] < owners]
         np.add.at(edge, hit, 1)
         np.add.at(edge, hit + LENGTH, -1)
     removed = np.cumsum(edge[:len(data)]) > 0
@@ -259,7 +321,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", dig
     blocks = stored(rows.mapInArrow(text_blocks, MESSAGE), "texts")
     first = delivered(blocks.mapInArrow(_ask(count), MESSAGE), _first_documents)
     left = stored(delivered(blocks.unionByName(first), _suffixes(count)), "suffixes")
-    found = delivered(left.where(F.col("tag") == SUFFIXES), _sort_suffixes)
+    found = delivered(left.where(F.col("tag").isin(SUFFIXES, STRINGS)), _first_holders)
     schema = pa.schema([("id", pa.int64()), *[(n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")], ("kept", pa.binary())])
 
     def rows_of(found: Iterator[dict]) -> pa.RecordBatch:

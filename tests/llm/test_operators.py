@@ -252,6 +252,32 @@ def test_repeated_strings_match_brute_force(docs, none, rows):
     assert repeated_strings.remove_repeats(none).count() == 0
 
 
+def test_a_common_line_does_not_gather_in_one_place():
+    line = " ".join(VOCABULARY[:16])
+    texts = [[f"{prose(b * 1000 + i, 40)} {line} {prose(b * 1000 + i + 500, 40)}" for i in range(300)] for b in range(1, 4)]
+    blocks = [block_of(b, held) for b, held in enumerate(texts)]
+    asked = [m for b in repeated_strings._ask(32)(exchange.batch_of([b]) for b in blocks) for m in b.to_pylist()]
+    left = deliver(blocks + deliver(asked, repeated_strings._first_documents), repeated_strings._suffixes(32))
+    sent = [m for m in left if m["tag"] != repeated_strings.DONE]
+    for m in sent:
+        if m["tag"] == repeated_strings.STRINGS:
+            assert len(np.unique(np.frombuffer(m["a"], np.uint64))) == len(m["a"]) // 8
+            continue
+        # No block sends the suffixes of one part from many documents.
+        sizes = np.frombuffer(m["b"], np.int32) + repeated_strings.LENGTH - 1
+        runs = np.split(np.frombuffer(m["c"], np.uint8), np.cumsum(sizes)[:-1])
+        held = {(repeated_strings.parse(run)[0][0], owner) for run, owner in zip(runs, np.frombuffer(m["a"], np.int64))}
+        assert max(np.unique([part for part, _ in held], return_counts=True)[1]) < repeated_strings.FREQUENT
+    state = [m for m in left if m["tag"] == repeated_strings.DONE]
+    found = {r["id"]: r["kept"] for r in deliver(blocks + state + deliver(sent, repeated_strings._first_holders), repeated_strings._cut)}
+    seen: set[bytes] = set()
+    for key, text in ((b * 10_000 + i, t.encode()) for b, held in enumerate(texts) for i, t in enumerate(held)):
+        strings = [text[i:i + 50] for i in range(len(text) - 49)]
+        gone = {i + j for i, s in enumerate(strings) if s in seen for j in range(50)}
+        assert found[key] == bytes(c for i, c in enumerate(text) if i not in gone)
+        seen |= set(strings)
+
+
 def test_context_trees_predict_better_than_word_counts(spark, docs, none, rows):
     texts = [(i, prose(i, 200)) for i in range(300)] + [(i, prose(i - 250, 200)) for i in range(300, 330)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
