@@ -12,6 +12,7 @@ from kestrel.llm import (
     context_tree,
     decontamination,
     fuzzy_passages,
+    merkle_manifest,
     near_duplicates,
     pivot_search,
     repeated_strings,
@@ -103,3 +104,20 @@ def shared_document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages that documents share with earlier ones, word for word or with small changes."""
     found = fuzzy_passages.shared_passages(read_table(spark, root, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "source_id": "source_doc_id"})
+
+
+def proved_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in a manifest by language, checked against a copy in which some texts lost their capitals."""
+    docs = read_table(spark, root, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digest = lambda text: merkle_manifest.row_digest([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text])
+    changed = fold("doc_id", 3) == 0
+    rows = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"),
+                       F.when(changed, digest(F.translate("text", capitals, capitals.lower()))).alias("copy"))
+    path = new_work_path(spark, "manifest")
+    merkle_manifest.write_manifest(rows, path, group="lang", order=["doc_id"])
+    folded = merkle_manifest.fold(F.coalesce("copy", "leaf"), F.col("siblings"))
+    return merkle_manifest.prove(spark, path).select(
+        "doc_id", "leaf", F.col("group_digest").alias("subroot"), F.col("root_digest").alias("root"),
+        merkle_manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
