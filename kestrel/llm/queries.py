@@ -12,12 +12,14 @@ from kestrel.llm import (
     context_tree,
     decontamination,
     fuzzy_passages,
+    language_id,
     merkle_manifest,
     near_duplicates,
     pivot_search,
     repeated_strings,
     secret_scan,
     sequence_packing,
+    token_alignment,
     toxicity,
     warc_archive,
 )
@@ -121,3 +123,18 @@ def proved_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "leaf", F.col("group_digest").alias("subroot"), F.col("root_digest").alias("root"),
         merkle_manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"), folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    files = Path(os.environ["TOKENIZER_DIR"])
+    return token_alignment.align(
+        read_table(spark, root, "documents"), (files / "byte_bpe_50k.json").read_text(encoding="utf-8"), (files / "piece_bpe_32k.model").read_bytes())
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from the labelled documents outside fold 0, which is held out."""
+    docs = read_table(spark, root, "documents")
+    model = language_id.train(docs, use=fold("doc_id") != 0)
+    found = language_id.identify(docs.select("doc_id", "text"), model, name="lang_pred")
+    return found.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", F.col("lang_pred_score").alias("score"), F.col("lang_pred_known").alias("known"))
