@@ -21,10 +21,12 @@ rows, and repeated rows are rows of their own.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +38,17 @@ from tokenizers import Tokenizer
 from kestrel.llm.columns import text_buffer, text_runs
 from kestrel.session import new_work_path
 
-BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 200_000
-CACHED_LETTERS = 64
+BLOCK_BYTES = 1 << 21
 
 # Neither tokenizer joins characters across a single blank between two others,
-# so the words that it separates can be aligned one by one.
+# so a block's distinct words can be tokenised and aligned one by one.
 WORD_BREAK = re.compile(r"(?<=[^ ]) (?=[^ ])")
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 BLOCK_SCHEMA = ("block binary, texts array<binary>, digests array<string>, " + ", ".join(f"{m} array<long>" for m in MEASURES)
                 + ", words binary, word_ends array<long>, pairs array<long>, documents array<long>, links binary, link_ends binary")
+ID_BITS = 32
+ID = (1 << ID_BITS) - 1
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,62 +58,114 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Aligner(dict):
-    """Alignments of words, each computed when it is first looked up."""
-
-    def __init__(self, byte_level: str, pieces: bytes) -> None:
-        super().__init__()
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        letters = byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.b_bytes = [
-            bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
-            for i in range(self.b.get_piece_size())]
-
-    def groups(self, word: str) -> list[tuple[list[int], list[int]]] | None:
-        """Groups of ids of a blank and the word; None if a tokenizer does not give its bytes back."""
-        a, b = self.a.encode(" " + word, add_special_tokens=False).ids, self.b.encode(word)
-        spelt = b" " + word.encode()
-        if b"".join(map(self.a_bytes.get, a)) != spelt or b"".join(map(self.b_bytes.__getitem__, b)) != spelt:
-            return None
-        found, first_a, first_b, end_a, end_b, at_b = [], 0, 0, 0, 0, 0
-        for at_a, token in enumerate(a, 1):
-            end_a += len(self.a_bytes[token])
-            while end_b < end_a:
-                end_b += len(self.b_bytes[b[at_b]])
-                at_b += 1
-            if end_a == end_b:
-                found.append((a[first_a:at_a], b[first_b:at_b]))
-                first_a, first_b = at_a, at_b
-        return found
-
-    def __missing__(self, word: str) -> tuple[bytes, tuple[int, ...], np.ndarray] | None:
-        """The printed groups, the word's measures, and its distinct pairs of ids with how often each is linked."""
-        groups = self.groups(word)
-        found = None
-        if groups is not None:
-            pairs = Counter()
-            for a, b in groups:
-                held = Counter(b)
-                for x, n in Counter(a).items():
-                    for y, m in held.items():
-                        pairs[x << 32 | y] += n * m
-            printed = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups).encode()
-            sizes = (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), sum(len(a) * len(b) for a, b in groups))
-            found = printed, sizes, np.array([*pairs.items()], np.int64).reshape(-1, 2)
-        if len(word) <= CACHED_LETTERS:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class Side:
+    """A tokenizer that encodes a blank and each word, and the bytes of its tokens."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]) -> None:
+        self.encode = encode
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words' tokens, and the word of each."""
+        found = self.encode(words)
+        return np.fromiter(chain.from_iterable(found), np.int64), np.repeat(np.arange(len(words)), np.fromiter(map(len, found), np.int64, len(words)))
+
+    def spells(self, ids: np.ndarray, word: np.ndarray, spelling: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which words the tokens give back byte for byte."""
+        same = np.bincount(word, self.sizes[ids], len(sizes)) == sizes
+        ids = ids[same[word]]
+        written = self.data[ranges(self.starts[ids], self.sizes[ids])]
+        same[np.repeat(np.arange(len(sizes)), np.where(same, sizes, 0))[written != spelling[np.repeat(same, sizes)]]] = False
+        return same
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_level: str, pieces: bytes) -> Aligner:
-    """One table of words for all tasks that a Python worker runs."""
-    return Aligner(byte_level, pieces)
+def sides(byte_level: str, pieces: bytes) -> tuple[Side, Side]:
+    """Both tokenizers, loaded once by each Python worker."""
+    # Spark runs a task on each core, so a tokenizer's own threads would only be in the way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    a, b, letters = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces), byte_letters()
+    a.encode_special_tokens = True
+    a_tokens = [b""] * a.get_vocab_size(with_added_tokens=True)
+    for token, i in a.get_vocab(with_added_tokens=False).items():
+        a_tokens[i] = bytes(letters.get(c, 0) for c in token)
+    b_tokens = [bytes([int(p[1:-1], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
+                for i, p in enumerate(map(b.id_to_piece, range(b.get_piece_size())))]
+    return (Side(lambda words: [e.ids for e in a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)], a_tokens),
+            Side(lambda words: b.encode(words, num_threads=1), b_tokens))
+
+
+@dataclass(frozen=True)
+class Words:
+    """Aligned words: whether both sides spell them, their measures and printed groups, and their linked pairs of ids."""
+
+    spelt: np.ndarray
+    measures: np.ndarray
+    printed: list[bytes]
+    pairs: np.ndarray
+    times: np.ndarray
+    link_ends: np.ndarray
+
+
+def align_words(a: Side, b: Side, words: list[str]) -> Words:
+    """Align each word, with the blank before it, on its own."""
+    count = len(words)
+    sizes = np.fromiter((len(w.encode()) + 1 for w in words), np.int64, count)
+    spelling = np.frombuffer((" " + " ".join(words)).encode(), np.uint8)
+    tokens = [side.tokens(words) for side in (a, b)]
+    spelt = np.logical_and(*[side.spells(*of, spelling, sizes) for side, of in zip((a, b), tokens)])
+    (a_ids, a_word), (b_ids, b_word) = [(ids[spelt[word]], word[spelt[word]]) for ids, word in tokens]
+    a_ends, b_ends = np.cumsum(a.sizes[a_ids]), np.cumsum(b.sizes[b_ids])
+    cuts = a_ends[np.isin(a_ends, b_ends, assume_unique=True)]
+    a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+    word = a_word[np.searchsorted(a_ends, cuts)]
+    links = np.bincount(a_group, minlength=len(cuts)) * np.bincount(b_group, minlength=len(cuts))
+    measures = np.column_stack([np.bincount(of, minlength=count) for of in (a_word, b_word, word)]
+                               + [np.bincount(word, links, count).astype(np.int64)])
+
+    # Equal ids of a group count together, so a long run of one token makes few pairs.
+    a_keys, a_times = np.unique(a_group << ID_BITS | a_ids, return_counts=True)
+    b_keys, b_times = np.unique(b_group << ID_BITS | b_ids, return_counts=True)
+    b_starts, group = np.searchsorted(b_keys >> ID_BITS, np.arange(len(cuts) + 1)), a_keys >> ID_BITS
+    partners = b_starts[group + 1] - b_starts[group]
+    other = ranges(b_starts[group], partners)
+    link_ends = np.searchsorted(np.repeat(word[group], partners), np.arange(count + 1))
+    return Words(spelt, measures, print_groups(a_ids, b_ids, a_group, b_group, np.searchsorted(word, np.arange(count + 1))),
+                 np.repeat(a_keys & ID, partners) << ID_BITS | b_keys[other] & ID, np.repeat(a_times, partners) * b_times[other], link_ends)
+
+
+@lru_cache(maxsize=2)
+def decimals(bits: int) -> np.ndarray:
+    """ASCII digits of all numbers with so many bits, one row each, with room for one more letter."""
+    return np.arange(1 << bits).astype("S11").view(np.uint8).reshape(-1, 11)[:, :len(str(1 << bits)) + 1].copy()
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+def print_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, word_ends: np.ndarray) -> list[bytes]:
+    """Each word's groups as ``a,a|b,b;`` with decimal ids."""
+    groups = np.concatenate([a_group, b_group])
+    order = np.argsort(groups, kind="stable")
+    ids, groups, of_b = np.concatenate([a_ids, b_ids])[order], groups[order], order >= len(a_ids)
+    last = np.append(groups[1:] != groups[:-1], True)[:len(ids)]
+    turns = np.append(of_b[1:] != of_b[:-1], True)[:len(ids)]
+    letters = decimals(int(ids.max(initial=0)).bit_length())[ids]
+    lengths = np.count_nonzero(letters, axis=1)
+    letters[np.arange(len(ids)), lengths] = np.where(last, ord(";"), np.where(turns, ord("|"), ord(",")))
+    printed = letters[letters != 0].tobytes()
+    ends = np.concatenate([[0], np.cumsum(lengths + 1)])[np.searchsorted(groups, word_ends)].tolist()
+    return [printed[start:end] for start, end in zip(ends, ends[1:])]
 
 
 class Numbers(dict):
@@ -122,37 +176,31 @@ class Numbers(dict):
         return n
 
 
-def align_block(words_of: Aligner, texts: list[str], keys: list[bytes], copies: np.ndarray) -> dict[str, list]:
+def align_block(a: Side, b: Side, texts: list[str], keys: list[bytes], copies: np.ndarray) -> dict[str, object]:
     """One row of the table of blocks: the texts' measures, their words, and the words' pairs of ids."""
     numbers = Numbers()
     words = [np.fromiter(map(numbers.__getitem__, WORD_BREAK.split(text)), np.int32) for text in texts]
-    entries = [words_of[word] for word in numbers]
-    spelt = np.array([e is not None for e in entries])
-    words = [w if spelt[w].all() else w[:0] for w in words]
+    found = align_words(a, b, [*numbers])
+    words = [w if found.spelt[w].all() else w[:0] for w in words]
     ends = np.cumsum([0, *map(len, words)])
     flat = np.concatenate(words)
-    sizes = np.array([e[1] if e else (0, 0, 0, 0) for e in entries], np.int64).reshape(-1, 4)
-    sums = np.vstack([np.zeros((1, 4), np.int64), np.cumsum(sizes[flat], axis=0)])
+    sums = np.vstack([np.zeros((1, len(MEASURES)), np.int64), np.cumsum(found.measures[flat], axis=0)])
     per_text = sums[ends[1:]] - sums[ends[:-1]]
-    printed = [e[0] if e else b"" for e in entries]
-    digests = [hashlib.sha256(b";".join([printed[i] for i in w])).hexdigest() if len(w) else "" for w in words]
+    digests = [hashlib.sha256(b"".join([found.printed[i] for i in w.tolist()])[:-1]).hexdigest() if len(w) else "" for w in words]
 
-    linked = [e[2] if e else np.zeros((0, 2), np.int64) for e in entries]
-    link_ends = np.cumsum([0, *map(len, linked)])
-    links = np.concatenate(linked)
-    pairs, place = np.unique(links[:, 0], return_inverse=True)
+    pairs, place = np.unique(found.pairs, return_inverse=True)
     # A document counts once for a pair, in however many of its words it stands.
-    held = np.unique(np.repeat(np.arange(len(texts)), np.diff(ends)) * len(entries) + flat)
-    text, word = np.divmod(held, len(entries))
-    lengths = np.diff(link_ends)[word]
-    at = np.arange(lengths.sum()) + np.repeat(link_ends[word] - np.cumsum(lengths) + lengths, lengths)
-    text, pair = np.divmod(np.unique(np.repeat(text, lengths) * max(len(pairs), 1) + place[at]), max(len(pairs), 1))
+    text, word = np.divmod(distinct(np.repeat(np.arange(len(texts)), np.diff(ends)) * len(numbers) + flat), len(numbers))
+    lengths = np.diff(found.link_ends)[word]
+    held = np.repeat(text, lengths) * len(pairs) + place[ranges(found.link_ends[word], lengths)]
     documents = np.zeros(len(pairs), np.int64)
-    np.add.at(documents, pair, copies[text])
+    if len(held):
+        text, pair = np.divmod(distinct(held), len(pairs))
+        np.add.at(documents, pair, copies[text])
     return {
         "block": keys[0], "texts": keys, "digests": digests, **{m: per_text[:, i] for i, m in enumerate(MEASURES)},
         "words": flat.tobytes(), "word_ends": ends, "pairs": pairs, "documents": documents,
-        "links": np.column_stack([place, links[:, 1]]).astype(np.int64).tobytes(), "link_ends": link_ends.tobytes(),
+        "links": np.column_stack([place, found.times]).astype(np.int64).tobytes(), "link_ends": found.link_ends.astype(np.int64).tobytes(),
     }
 
 
@@ -171,12 +219,12 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
         "text", F.unhex(F.sha2("text", 256)).alias("digest"), "copies")
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = aligner(byte_level, pieces)
+        a, b = sides(byte_level, pieces)
         for batch in batches:
             _, offsets = text_buffer(batch.column(0))
             for first, last in text_runs(offsets, BLOCK_BYTES):
                 part = batch.slice(first, last - first)
-                row = align_block(words_of, part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).to_numpy())
+                row = align_block(a, b, part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).to_numpy())
                 yield pa.RecordBatch.from_pydict({name: pa.array([value]) for name, value in row.items()})
 
     path = new_work_path(spark, "token-alignment")
