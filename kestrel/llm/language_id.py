@@ -134,7 +134,8 @@ def train(docs: DataFrame, use: Column, key: str = "doc_id", text: str = "text",
     rarity = _rarity(known.select("text"))
     # A hash below the language's share leaves about twice the rows needed, so no task ranks a whole language.
     sizes = known.groupBy(F.col("label").alias("_label")).agg(F.count(F.lit(1)).alias("size"))
-    near = known.join(sizes, F.col("label") == F.col("_label")).where(
+    # Languages are few: the model holds far more for each than its size.
+    near = known.join(F.broadcast(sizes), F.col("label") == F.col("_label")).where(
         F.pmod("order", F.lit(1 << 32)) * F.col("size") < float(2 * rows + 20) * (1 << 32))
     ranked = near.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("order", "text")))
 
