@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.paths import name
 from kestrel.session import list_data_files, new_work_path
-from kestrel.sources.sinks import copy_lines, read_lines, write_lines
+from kestrel.sources.sinks import copy_lines, data_folder, read_lines, write_lines
 from kestrel.tables import read_table
 
 
@@ -32,7 +32,7 @@ def overwrite_lines(spark: SparkSession, tables: str) -> DataFrame:
     path = new_work_path(spark, "overwrite")
     src = _lines(spark, tables)
     stale = src.select(F.concat(F.lit(f"stale-{uuid.uuid4().hex}:"), F.col("line_no").cast("string")).alias("line"))
-    write_lines(stale, path, "errorifexists")
+    write_lines(stale, path, "overwrite")
     write_lines(src.select("line"), path, "overwrite")
     return line_copies(read_lines(spark, path))
 
@@ -63,7 +63,7 @@ def write_append_read(spark: SparkSession, tables: str) -> DataFrame:
     write_lines(src.where(is_notes).select("line"), path, "overwrite")
     first_read = read_lines(spark, path).count()
     write_lines(src.where(~is_notes).select("line"), path, "append")
-    files = list_data_files(spark, path)
+    files = list_data_files(spark, data_folder(spark, path))
     if first_read and not files:
         raise RuntimeError(f"no data files listed in {path}")
     return line_copies(read_lines(spark, path))

@@ -36,7 +36,7 @@ def _running(spark: SparkSession, tables: str, table: str, build, keys, values,
     out = new_work_path(spark, f"{label}-out")
     ckpt = new_work_path(spark, f"{label}-checkpoint")
     src = table_path(tables, table)
-    _run_twice(spark, lambda: start_running_aggregate(spark, src, LINES_SCHEMA, build, out, ckpt))
+    _run_twice(spark, lambda: start_running_aggregate(spark, src, LINES_SCHEMA, build, out, ckpt, keys=keys))
     return current_result(spark, out, keys, values)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that keep their results for later use: the clean transaction table, customer segments, a search index.
+"""Jobs that keep their results for later use: customer segments and a search index.
 
 Each takes an input location (a folder of text files, or a parquet line
 table with ``table``) and an output folder.
@@ -13,57 +13,13 @@ from kestrel.operators import kmeans as K
 from kestrel.operators import retail as R
 from kestrel.operators import wordcount as W
 from kestrel.plans.jobs import read_input_lines
-from kestrel.session import new_work_path, path_exists, versions
+from kestrel.session import new_work_path, path_exists
 from kestrel.sources.files import inventory, visible_lines
 from kestrel.sources.sinks import OutputExistsError
-from kestrel.sources.transactions import TXN_FIELDS, parse_transactions
+from kestrel.sources.transactions import parse_transactions
 from kestrel.tables import table_path
 
 
-def read_clean_transactions(spark: SparkSession, output_path: str) -> DataFrame | None:
-    """The newest finished version of the table that ``load_transactions`` keeps, or None."""
-    finished = [n for n, done in versions(spark, f"{output_path}/transactions").items() if done]
-    if not finished:
-        return None
-    stored = spark.read.schema("txn_id int, txn_date date, customer_id int, product_id int, category string, quantity int, "
-                               "price int, file_path string, line_no bigint, month string")
-    return stored.parquet(f"{output_path}/transactions/version={max(finished)}")
-
-
-def load_transactions(spark: SparkSession, input_path: str, output_path: str, table: bool = False) -> DataFrame:
-    """Merge transaction lines into a typed table that holds each transaction once, by its last copy.
-
-    The table lies in ``transactions/version=N``, divided by month of
-    ``txn_date`` ('none' without a date).  A run writes the next version from
-    the newest finished one and its input, so files can be loaded again or in
-    any order with the same result, readers are never disturbed, and a run
-    that broke off leaves nothing behind that is read.  Lines without a
-    positive id, other than blank and header lines, are set aside in
-    ``rejected/version=N`` as ``(file_path, line_no, line)``.
-    """
-    version = max([*versions(spark, f"{output_path}/transactions"), *versions(spark, f"{output_path}/rejected"), 0]) + 1
-    lines = read_input_lines(spark, input_path, table)
-    txns = parse_transactions(lines, keep=("file_path", "line_no", "line"))
-    ignored = (F.trim(F.regexp_replace("line", r"\s", " ")) == "") | F.col("line").startswith(",".join(TXN_FIELDS))
-    rejected = txns.where(~F.coalesce(F.col("txn_id") > 0, F.lit(False)) & ~ignored)
-    rejected.select("file_path", "line_no", "line").write.parquet(f"{output_path}/rejected/version={version}")
-
-    dated = R.valid(txns).withColumn("txn_date", R.calendar_date(F.col("date"))).select("txn_id", *R.CLEAN_COLUMNS)
-    before = read_clean_transactions(spark, output_path)
-    if before is not None:
-        dated = dated.unionByName(before.drop("month"))
-    month = F.coalesce(F.date_format("txn_date", "yyyy-MM"), F.lit("none"))
-    merged = R.last_copies(dated, R.CLEAN_COLUMNS).withColumn("month", month)
-    # Few files for each month, and several tasks for a large one.
-    merged.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{output_path}/transactions/version={version}")
-    return read_clean_transactions(spark, output_path).drop("month")
-
-
-def retail_load_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean transaction table loaded from ``txn_lines`` into a fresh folder."""
-    return load_transactions(spark, table_path(tables, "txn_lines"), new_work_path(spark, "transactions"), table=True)
-
-
 # Starting centres of low and high spenders: log10 of transactions, log10 of money spent.
 SEGMENT_SEEDS = [[1.0, 3.0], [2.0, 5.0]]
 SEGMENT_STEPS = 1000

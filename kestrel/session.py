@@ -73,6 +73,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(hconf).exists(p))
 
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file with its folders; False if it exists already."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(p))
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[str]:
     """Visible data files directly in a folder (names not starting '_' or '.')."""
     jvm = spark.sparkContext._jvm
@@ -98,4 +105,4 @@ def versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return {int(p.getName().removeprefix("version=")): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
 
 
-__all__ = ["get_session", "checkpoint_dir", "new_work_path", "path_exists", "list_data_files", "local_path", "versions"]
+__all__ = ["get_session", "checkpoint_dir", "new_work_path", "path_exists", "create_file", "list_data_files", "local_path", "versions"]

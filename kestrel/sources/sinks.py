@@ -1,9 +1,16 @@
 """Plain and delimited text datasets: writing lines and reading them back.
 
 A text dataset is a folder of part files.  Writing never edits a file in
-place: ``overwrite`` replaces the folder's files, ``append`` adds new part
-files, and the default refuses a folder that already exists.  Reading splits
-at LF only and removes one CR before it, so CR LF files read as their lines.
+place: ``append`` adds new part files, and the default refuses a folder that
+already exists.  Reading splits at LF only and removes one CR before it, so
+CR LF files read as their lines.
+
+A dataset that is to be replaced over time is written with ``overwrite`` from
+the start.  It carries a mark and keeps each state as ``version=N`` inside the
+folder; ``read_lines`` follows the newest finished one.  Any process can
+replace such a dataset, readers see the old lines or the new ones and never a
+mixture, and a folder without the mark is refused, as its files belong to
+someone else.  Older versions are kept.
 """
 
 from __future__ import annotations
@@ -14,35 +21,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import drop_final_cr
+from kestrel.session import create_file, path_exists, versions
 
 
 class OutputExistsError(RuntimeError):
     """The target folder of a write that must create it already exists."""
 
 
-# Folders created by ``write_lines`` in this process.  Only these may be
-# replaced: an overwrite never removes data that this process did not write.
-_created: set[str] = set()
+# The file that marks a folder as a dataset that may be replaced.
+MARK = "_replaceable"
+
+
+def data_folder(spark: SparkSession, path: str) -> str:
+    """Where a dataset's part files lie now: in its newest finished version, if it has any."""
+    finished = [n for n, done in versions(spark, path).items() if done] if path_exists(spark, f"{path}/{MARK}") else []
+    return f"{path}/version={max(finished)}" if finished else path
 
 
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", line_col: str | None = None) -> None:
     """Write one line per row of a single string column.
 
     ``mode`` is ``errorifexists`` (refuse an existing folder), ``append``
-    (add part files) or ``overwrite`` (replace the part files of a folder
-    that this process created, or create it).
+    (add part files) or ``overwrite`` (create a replaceable dataset, or
+    replace its lines).
     """
-    from kestrel.session import path_exists
-
-    col = line_col or df.columns[0]
-    exists = path_exists(df.sparkSession, path)
+    spark, target = df.sparkSession, path
+    exists = path_exists(spark, path)
     if mode in ("error", "errorifexists") and exists:
         raise OutputExistsError(f"output folder already exists: {path}")
-    if mode == "overwrite" and exists and path not in _created:
-        raise OutputExistsError(f"refusing to replace a folder this process did not create: {path}")
-    df.select(F.col(col).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
-    if not exists:
-        _created.add(path)
+    if mode == "append":
+        target = data_folder(spark, path)
+    if mode == "overwrite":
+        if exists and not path_exists(spark, f"{path}/{MARK}"):
+            raise OutputExistsError(f"refusing to replace a folder that was not written to be replaced: {path}")
+        create_file(spark, f"{path}/{MARK}")
+        target, mode = f"{path}/version={max(versions(spark, path), default=0) + 1}", "errorifexists"
+    df.select(F.col(line_col or df.columns[0]).alias("value")).write.mode(mode).option("lineSep", "\n").text(target)
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -50,7 +64,7 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataF
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(path).select(drop_final_cr(F.col("value")).alias("line"))
+    return reader.text(data_folder(spark, path)).select(drop_final_cr(F.col("value")).alias("line"))
 
 
 def key_value_line(key: Column, value: Column) -> Column:
@@ -83,7 +97,7 @@ def tuple_line(cols: Sequence[Column]) -> Column:
 
 def copy_lines(spark: SparkSession, src: str, dst: str) -> None:
     """Copy the lines of a text dataset into a new folder; the source is not touched."""
-    write_lines(spark.read.option("lineSep", "\n").text(src), dst, "errorifexists", "value")
+    write_lines(spark.read.option("lineSep", "\n").text(data_folder(spark, src)), dst, "errorifexists", "value")
 
 
 def write_key_values(df: DataFrame, key: str, value: str, path: str, ordered: bool = True) -> None:

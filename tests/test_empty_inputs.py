@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import DataFrame
 
-from kestrel.plans import clustering, datasets, jobs, namespace, retail, streams, text, warehouse
+from kestrel.plans import clustering, datasets, jobs, namespace, retail, streams, text, transaction_table, warehouse
 from tests.conftest import data_root
 
 LINE_TABLES = ["txn_lines", "text_lines", "point_lines", "score_lines", "fs_entries", "path_manifest"]
@@ -16,7 +16,7 @@ LINE_TABLES = ["txn_lines", "text_lines", "point_lines", "score_lines", "fs_entr
 
 def _queries():
     out = []
-    for module in (retail, text, clustering, namespace, datasets, jobs, streams, warehouse):
+    for module in (retail, text, clustering, namespace, datasets, jobs, streams, transaction_table, warehouse):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             returns_frame = sig.return_annotation in ("DataFrame", DataFrame)

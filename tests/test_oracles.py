@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import clustering, datasets, jobs, namespace, retail, streams, text, warehouse
+from kestrel.plans import clustering, datasets, jobs, namespace, retail, streams, text, transaction_table, warehouse
 from tests.compare import assert_same
 
 CASES = [
@@ -29,7 +29,7 @@ CASES = [
     (retail.category_top_products, retail.CATEGORY_TOP_PRODUCTS_SQL),
     (retail.category_pairs, retail.CATEGORY_PAIRS_SQL),
     (retail.customer_cohorts, retail.CUSTOMER_COHORTS_SQL),
-    (warehouse.retail_load_job, retail.CLEAN_TRANSACTIONS_SQL),
+    (transaction_table.retail_load_job, retail.CLEAN_TRANSACTIONS_SQL),
     (text.tokens, text.TOKENS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_sorted, text.WORD_COUNT_SORTED_SQL),

@@ -31,6 +31,29 @@ def test_running_word_count_resumes_without_loss_or_double_count(spark, sf001, s
     assert got == want
 
 
+def test_result_comes_from_the_last_snapshot_and_later_changes(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, name) for name in ("src", "out", "ckpt"))
+    schema = "file_path string, line_no bigint, line string"
+    lines = [("f", i, f"w{i % 3} w{i}") for i in range(10)]
+
+    def arrive(part):
+        spark.createDataFrame(part, schema).repartition(len(part), "line_no").write.mode("append").parquet(src)
+        start_running_aggregate(spark, src, schema, W.word_count, out, ckpt, files_per_batch=1, keys=["word"], snapshot_every=2).awaitTermination()
+
+    arrive(lines[:3])
+    arrive(lines[3:])
+    result = current_result(spark, out, ["word"], ["count"])
+    want = W.word_count(spark.createDataFrame(lines, schema))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, want.collect()))
+    # The stream stopped in between, and the newest snapshot replaces every batch up to its own.
+    snapshots = [int(name.removeprefix("version=")) for name in os.listdir(f"{out}/_snapshots")]
+    batches = [int(name.removeprefix("batch_id=")) for name in os.listdir(out) if name.startswith("batch_id=")]
+    assert len(snapshots) > 2 and max(batches) - max(snapshots) < 2
+    # A snapshot that was not finished is not read.
+    os.makedirs(f"{out}/_snapshots/version={max(batches) + 1}")
+    assert current_result(spark, out, ["word"], ["count"]).count() == want.count()
+
+
 def test_jobs_refuse_existing_output(spark, sf0001, scratch):
     with pytest.raises(OutputExistsError):
         J.run_word_count(spark, table_path(sf0001, "text_lines"), scratch, table=True)

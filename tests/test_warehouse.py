@@ -6,9 +6,10 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import retail as R
-from kestrel.plans import warehouse
+from kestrel.plans import transaction_table, warehouse
 from kestrel.plans.retail import valid_transactions
 from kestrel.sources.sinks import OutputExistsError
 
@@ -31,12 +32,12 @@ FEBRUARY = "2,2024-01-31T10:00,,1,Toys,1,6\r\n3,2024-02-30,8,1,Toys,1,5\r\n"
 def test_loading_again_or_in_another_order_changes_nothing(spark, scratch):
     _write(f"{scratch}/a", "2024-01.csv", JANUARY)
     _write(f"{scratch}/b", "2024-02.csv", FEBRUARY)
-    warehouse.load_transactions(spark, f"{scratch}/a", f"{scratch}/one")
-    once = _rows(warehouse.load_transactions(spark, f"{scratch}/b", f"{scratch}/one"))
+    transaction_table.load_transactions(spark, f"{scratch}/a", f"{scratch}/one")
+    once = _rows(transaction_table.load_transactions(spark, f"{scratch}/b", f"{scratch}/one"))
     assert [(r[0], str(r[1]), r[2], r[6]) for r in once] == [(1, "2024-01-05", 7, 10), (2, "2024-01-31", None, 6), (3, "None", 8, 5)]
-    assert _rows(warehouse.load_transactions(spark, f"{scratch}/b", f"{scratch}/one")) == once
-    warehouse.load_transactions(spark, f"{scratch}/b", f"{scratch}/two")
-    assert _rows(warehouse.load_transactions(spark, f"{scratch}/a", f"{scratch}/two")) == once
+    assert _rows(transaction_table.load_transactions(spark, f"{scratch}/b", f"{scratch}/one")) == once
+    transaction_table.load_transactions(spark, f"{scratch}/b", f"{scratch}/two")
+    assert _rows(transaction_table.load_transactions(spark, f"{scratch}/a", f"{scratch}/two")) == once
     rejected = spark.read.parquet(f"{scratch}/one/rejected/version=1")
     assert _rows(rejected) == [("2024-01.csv", 5, "x9,2024-01-05,7,1,Books,2,10")]
     assert {"month=2024-01", "month=none"} <= set(os.listdir(f"{scratch}/one/transactions/version=2"))
@@ -44,13 +45,48 @@ def test_loading_again_or_in_another_order_changes_nothing(spark, scratch):
 
 def test_unfinished_version_is_not_read(spark, scratch):
     _write(f"{scratch}/a", "2024-01.csv", JANUARY)
-    first = _rows(warehouse.load_transactions(spark, f"{scratch}/a", f"{scratch}/out"))
+    first = _rows(transaction_table.load_transactions(spark, f"{scratch}/a", f"{scratch}/out"))
     os.makedirs(f"{scratch}/out/transactions/version=2")
-    assert _rows(warehouse.read_clean_transactions(spark, f"{scratch}/out").drop("month")) == first
-    assert _rows(warehouse.load_transactions(spark, f"{scratch}/a", f"{scratch}/out")) == first
+    assert _rows(transaction_table.read_clean_transactions(spark, f"{scratch}/out").drop("month")) == first
+    assert _rows(transaction_table.load_transactions(spark, f"{scratch}/a", f"{scratch}/out")) == first
     assert "version=3" in os.listdir(f"{scratch}/out/transactions")
 
 
+def _files(folder: str) -> dict[str, float]:
+    return {os.path.join(at, name): os.stat(os.path.join(at, name)).st_mtime_ns for at, _, names in os.walk(folder) for name in names}
+
+
+def test_a_load_leaves_untouched_months_alone(spark, scratch):
+    # Made-up transactions in three months; later 2 comes again with a date in another month.
+    _write(f"{scratch}/a", "1.csv", "1,2024-01-05,7,1,Books,2,10\n2,2024-02-05,7,1,Toys,1,5\n3,2024-03-05,7,1,Toys,1,5\n")
+    _write(f"{scratch}/b", "2.csv", "2,2024-03-09,7,1,Toys,1,5\n4,2024-03-10,7,1,Toys,1,5\n")
+    _write(f"{scratch}/b", "0.csv", "1,2024-05-05,7,1,Books,2,99\n")
+    out = f"{scratch}/out"
+    transaction_table.load_transactions(spark, f"{scratch}/a", out)
+    before = _files(f"{out}/transactions")
+    version = transaction_table.merge_transactions(transaction_table.read_input_lines(spark, f"{scratch}/b"), out)
+    table = transaction_table.read_clean_transactions(spark, out)
+    assert _rows(table.select("txn_id", "month", "price")) == [(1, "2024-01", 10), (2, "2024-03", 5), (3, "2024-03", 5), (4, "2024-03", 5)]
+    # Only the month that gained rows was written again, and no older file changed.
+    assert set(os.listdir(f"{out}/transactions/version={version}")) - {"_SUCCESS", "._SUCCESS.crc"} == {"month=2024-03"}
+    assert before.items() <= _files(f"{out}/transactions").items()
+    assert {os.path.basename(os.path.dirname(f)) for f in table.inputFiles()} == {"month=2024-01", "month=2024-03"}
+    assert _rows(transaction_table.month_changes(spark, out, version)) == [("2024-02", 0, 1, 0), ("2024-03", 2, 0, 0)]
+    again = transaction_table.merge_transactions(transaction_table.read_input_lines(spark, f"{scratch}/b"), out)
+    assert _rows(transaction_table.month_changes(spark, out, again)) == []
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_loading_folder_by_folder_adds_up(spark, request, which):
+    tables = request.getfixturevalue(which)
+    report = transaction_table.retail_update_job(spark, tables).toPandas()
+    assert (report[["added", "removed", "updated"]].sum(axis=1) > 0).all() and not report.duplicated(["folder", "month"]).any()
+    table = transaction_table.retail_load_job(spark, tables).select(F.date_format("txn_date", "yyyy-MM").alias("month")).toPandas()
+    held = (report.added - report.removed).groupby(report.month.fillna("none")).sum()
+    want = table.month.fillna("none").value_counts()
+    assert held[held != 0].to_dict() == want.to_dict()
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_segments_match_a_plain_iteration(spark, request, which):
     tables = request.getfixturevalue(which)
