@@ -21,7 +21,6 @@ rows, and repeated rows are rows of their own.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -31,6 +30,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,12 +38,18 @@ from tokenizers import Tokenizer
 from kestrel.llm.columns import text_buffer, text_runs
 from kestrel.session import new_work_path
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
+# Words that are tokenised at a time, as what tokenizers return is much larger than the ids.
+WORDS_AT_ONCE = 5_000
 
 # Neither tokenizer joins characters across a single blank between two others,
 # so a block's distinct words can be tokenised and aligned one by one.
 WORD_BREAK = re.compile(r"(?<=[^ ]) (?=[^ ])")
 
+# How byte-level vocabularies split text before they join bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_WORD = 1_000
+
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 BLOCK_SCHEMA = ("block binary, texts array<binary>, digests array<string>, " + ", ".join(f"{m} array<long>" for m in MEASURES)
                 + ", words binary, word_ends array<long>, pairs array<long>, documents array<long>, links binary, link_ends binary")
@@ -74,8 +80,12 @@ class Side:
 
     def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words' tokens, and the word of each."""
-        found = self.encode(words)
-        return np.fromiter(chain.from_iterable(found), np.int64), np.repeat(np.arange(len(words)), np.fromiter(map(len, found), np.int64, len(words)))
+        ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            found = self.encode(words[first:first + WORDS_AT_ONCE])
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int64, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.repeat(np.arange(len(words)), np.concatenate(sizes))
 
     def spells(self, ids: np.ndarray, word: np.ndarray, spelling: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Which words the tokens give back byte for byte."""
@@ -89,8 +99,6 @@ class Side:
 @lru_cache(maxsize=1)
 def sides(byte_level: str, pieces: bytes) -> tuple[Side, Side]:
     """Both tokenizers, loaded once by each Python worker."""
-    # Spark runs a task on each core, so a tokenizer's own threads would only be in the way.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     a, b, letters = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces), byte_letters()
     a.encode_special_tokens = True
     a_tokens = [b""] * a.get_vocab_size(with_added_tokens=True)
@@ -98,7 +106,11 @@ def sides(byte_level: str, pieces: bytes) -> tuple[Side, Side]:
         a_tokens[i] = bytes(letters.get(c, 0) for c in token)
     b_tokens = [bytes([int(p[1:-1], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
                 for i, p in enumerate(map(b.id_to_piece, range(b.get_piece_size())))]
-    return (Side(lambda words: [e.ids for e in a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)], a_tokens),
+    # The same vocabulary in a faster encoder, whose patterns fail on very long runs of white space.
+    ranks = {token: i for i, token in enumerate(a_tokens) if token and i not in a.get_added_tokens_decoder()}
+    fast = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    slow = lambda word: a.encode(word, add_special_tokens=False).ids
+    return (Side(lambda words: [fast(f" {w}") if len(w) < LONG_WORD else slow(f" {w}") for w in words], a_tokens),
             Side(lambda words: b.encode(words, num_threads=1), b_tokens))
 
 
@@ -207,10 +219,10 @@ def align_block(a: Side, b: Side, texts: list[str], keys: list[bytes], copies: n
 def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: its key, sizes of both sides and their groups, and how common its links are.
 
-    ``byte_level`` is the content of a byte-level tokenizer's file and
-    ``pieces`` that of a SentencePiece model that puts a blank first; both
-    encode a blank and the text.  Ids of the first are side a, of the second
-    side b.  ``n_best`` counts the links whose pair is in as many documents as
+    ``byte_level`` is the content of a byte-level tokenizer's file, with ids in
+    the order of its merges, and ``pieces`` that of a SentencePiece model that
+    puts a blank first; both encode a blank and the text.  Ids of the first
+    are side a, of the second side b.  ``n_best`` counts the links whose pair is in as many documents as
     any pair of its a id, ``count_sum`` adds up the documents of all links.
     """
     spark = docs.sparkSession
