@@ -21,6 +21,7 @@ rows, and repeated rows are rows of their own.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -52,7 +53,7 @@ LONG_WORD = 1_000
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 BLOCK_SCHEMA = ("block binary, texts array<binary>, digests array<string>, " + ", ".join(f"{m} array<long>" for m in MEASURES)
-                + ", words binary, word_ends array<long>, pairs array<long>, documents array<long>, links binary, link_ends binary")
+                + ", words binary, word_ends array<long>, pairs array<long>, documents array<long>, links binary, link_times binary, link_ends binary")
 ID_BITS = 32
 ID = (1 << ID_BITS) - 1
 
@@ -96,20 +97,29 @@ class Side:
         return same
 
 
+@lru_cache(maxsize=1)
+def long_word_tokenizer(byte_level: str) -> Tokenizer:
+    """The tokenizer as its own library runs it, which takes any run of letters or blanks."""
+    found = Tokenizer.from_str(byte_level)
+    found.encode_special_tokens = True
+    return found
+
+
 @lru_cache(maxsize=1)
 def sides(byte_level: str, pieces: bytes) -> tuple[Side, Side]:
     """Both tokenizers, loaded once by each Python worker."""
-    a, b, letters = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces), byte_letters()
-    a.encode_special_tokens = True
-    a_tokens = [b""] * a.get_vocab_size(with_added_tokens=True)
-    for token, i in a.get_vocab(with_added_tokens=False).items():
-        a_tokens[i] = bytes(letters.get(c, 0) for c in token)
+    content, letters = json.loads(byte_level), byte_letters()
+    special = {added["content"] for added in content["added_tokens"]}
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+    # Several times faster than the tokenizer's own library, but its patterns fail on very long runs of white space.
+    fast = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    slow = lambda word: long_word_tokenizer(byte_level).encode(word, add_special_tokens=False).ids
+    a_tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        a_tokens[i] = token
+    b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
     b_tokens = [bytes([int(p[1:-1], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
                 for i, p in enumerate(map(b.id_to_piece, range(b.get_piece_size())))]
-    # The same vocabulary in a faster encoder, whose patterns fail on very long runs of white space.
-    ranks = {token: i for i, token in enumerate(a_tokens) if token and i not in a.get_added_tokens_decoder()}
-    fast = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    slow = lambda word: a.encode(word, add_special_tokens=False).ids
     return (Side(lambda words: [fast(f" {w}") if len(w) < LONG_WORD else slow(f" {w}") for w in words], a_tokens),
             Side(lambda words: b.encode(words, num_threads=1), b_tokens))
 
@@ -212,7 +222,8 @@ def align_block(a: Side, b: Side, texts: list[str], keys: list[bytes], copies: n
     return {
         "block": keys[0], "texts": keys, "digests": digests, **{m: per_text[:, i] for i, m in enumerate(MEASURES)},
         "words": flat.tobytes(), "word_ends": ends, "pairs": pairs, "documents": documents,
-        "links": np.column_stack([place, found.times]).astype(np.int64).tobytes(), "link_ends": found.link_ends.astype(np.int64).tobytes(),
+        # Places among the block's pairs and links, which are far fewer than 2**31.
+        "links": place.astype(np.int32).tobytes(), "link_times": found.times.astype(np.int64).tobytes(), "link_ends": found.link_ends.astype(np.int32).tobytes(),
     }
 
 
@@ -256,14 +267,13 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
             for row in range(len(batch)):
                 value = lambda name: batch.column(name)[row]
                 numbers = lambda name: value(name).values.to_numpy(zero_copy_only=False).astype(np.int64)
-                links = np.frombuffer(value("links").as_py(), np.int64).reshape(-1, 2)
-                link_ends = np.frombuffer(value("link_ends").as_py(), np.int64)
-                words = np.frombuffer(value("words").as_py(), np.int32)
+                links, link_ends, words = (np.frombuffer(value(name).as_buffer(), np.int32) for name in ("links", "link_ends", "words"))
+                times = np.frombuffer(value("link_times").as_buffer(), np.int64)
                 ends, columns = numbers("word_ends"), []
                 for known in ("best", "totals"):
                     counted = np.zeros(len(links), np.int64)
                     if len(links):
-                        counted = numbers(known)[links[:, 0]] * links[:, 1]
+                        counted = numbers(known)[links] * times
                     of_word = np.diff(np.concatenate([[0], np.cumsum(counted)])[link_ends])
                     columns.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(of_word[words])])[ends])))
                 yield pa.RecordBatch.from_arrays(
