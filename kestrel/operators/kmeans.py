@@ -7,18 +7,27 @@ k new centroids come back to the driver between steps.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kestrel.functions.vectors import nearest
+from kestrel.functions.space import NearestTarget
+from kestrel.functions.vectors import COMPILED_CENTROIDS, nearest
 from kestrel.operators.collect import sorted_lists, text_prefix_bucket
 
 Centroids = list[list[float]]
 
+# More centroids than this are put in boxes, and a point is compared with those
+# near it only; fewer are compared faster in Spark's own code.  Results are the same.
+SEARCHED_CENTROIDS = COMPILED_CENTROIDS
+
 
 def assign(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence[float]]) -> DataFrame:
     """Add ``cluster_id`` and ``dist`` (squared distance to the chosen centroid).
@@ -26,6 +35,8 @@ def assign(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequenc
     Each point joins the centroid at the smallest squared Euclidean distance;
     an exact tie goes to the lowest cluster id.
     """
+    if len(centroids) > SEARCHED_CENTROIDS:
+        return _assign_by_search(points, coords, centroids)
     best = nearest([F.col(c) for c in coords], centroids)
     return points.withColumn("_best", best).select(
         *[F.col(c) for c in points.columns],
@@ -34,6 +45,20 @@ def assign(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequenc
     )
 
 
+def _assign_by_search(points: DataFrame, coords: Sequence[str], centroids: Sequence[Sequence[float]]) -> DataFrame:
+    search = NearestTarget(np.array(centroids, np.float64))
+    schema = T.StructType([*points.schema.fields, T.StructField("cluster_id", T.IntegerType()), T.StructField("dist", T.DoubleType())])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in coords])
+            known = reduce(np.logical_and, [batch.column(c).is_valid().to_numpy(zero_copy_only=False) for c in coords])
+            dist, best = search.find(places)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.int32()), pa.array(dist, mask=~known)], names=schema.names)
+
+    return points.mapInArrow(work, schema)
+
+
 def update(assigned: DataFrame, coords: Sequence[str], with_sse: bool = False) -> DataFrame:
     """New centroid per non-empty cluster: ``cluster_id``, mean per coordinate, ``n_points``.
 
