@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,7 +40,7 @@ from tokenizers import Tokenizer
 from kestrel.llm.columns import text_buffer, text_runs
 from kestrel.session import new_work_path
 
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 20
 # Words that are tokenised at a time, as what tokenizers return is much larger than the ids.
 WORDS_AT_ONCE = 5_000
 
@@ -70,6 +71,15 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def pack(values: np.ndarray, kind: type) -> bytes:
+    """Numbers in little space, as blocks are stored and shuffled."""
+    return zstandard.compress(values.astype(kind).tobytes(), 1)
+
+
+def unpack(value: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(value.as_py()), kind)
+
+
 class Side:
     """A tokenizer that encodes a blank and each word, and the bytes of its tokens."""
 
@@ -221,9 +231,9 @@ def align_block(a: Side, b: Side, texts: list[str], keys: list[bytes], copies: n
         np.add.at(documents, pair, copies[text])
     return {
         "block": keys[0], "texts": keys, "digests": digests, **{m: per_text[:, i] for i, m in enumerate(MEASURES)},
-        "words": flat.tobytes(), "word_ends": ends, "pairs": pairs, "documents": documents,
+        "words": pack(flat, np.int32), "word_ends": ends, "pairs": pairs, "documents": documents,
         # Places among the block's pairs and links, which are far fewer than 2**31.
-        "links": place.astype(np.int32).tobytes(), "link_times": found.times.astype(np.int64).tobytes(), "link_ends": found.link_ends.astype(np.int32).tobytes(),
+        "links": pack(place, np.int32), "link_times": pack(found.times, np.int64), "link_ends": pack(found.link_ends, np.int32),
     }
 
 
@@ -267,8 +277,8 @@ def align(docs: DataFrame, byte_level: str, pieces: bytes, key: str = "doc_id",
             for row in range(len(batch)):
                 value = lambda name: batch.column(name)[row]
                 numbers = lambda name: value(name).values.to_numpy(zero_copy_only=False).astype(np.int64)
-                links, link_ends, words = (np.frombuffer(value(name).as_buffer(), np.int32) for name in ("links", "link_ends", "words"))
-                times = np.frombuffer(value("link_times").as_buffer(), np.int64)
+                links, link_ends, words = (unpack(value(name), np.int32) for name in ("links", "link_ends", "words"))
+                times = unpack(value("link_times"), np.int64)
                 ends, columns = numbers("word_ends"), []
                 for known in ("best", "totals"):
                     counted = np.zeros(len(links), np.int64)
