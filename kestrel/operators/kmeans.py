@@ -7,7 +7,7 @@ k new centroids come back to the driver between steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -174,6 +174,41 @@ def iterate(
         pts.unpersist()
 
 
+def iterate_sets(
+    points: DataFrame, coords: Sequence[str], sets: Mapping[int, Sequence[Sequence[float]]], max_steps: int = 100, tol: float = 1e-9,
+) -> dict[int, StepResult]:
+    """Lloyd's iteration from several sets of starting centroids at once; returns the last step of each.
+
+    Every pass over the points is a step of all sets that still move, so the
+    number of passes is that of the slowest set, not the sum of all.
+    """
+    pts = points.select(*coords).persist(StorageLevel.MEMORY_AND_DISK)
+    current = {name: [[float(v) for v in c] for c in seeds] for name, seeds in sets.items()}
+    done: dict[int, StepResult] = {}
+    try:
+        for n in range(1, max_steps + 1):
+            tagged = F.array(*[
+                F.struct(F.lit(name).alias("_set"), nearest([F.col(c) for c in coords], centroids)["cluster_id"].alias("cluster_id"))
+                for name, centroids in current.items()])
+            spread = sum((F.var_pop(c) for c in coords), F.lit(0.0)) * F.count(F.lit(1))
+            rows = pts.select(*coords, F.inline(tagged)).groupBy("_set", "cluster_id").agg(
+                *[F.avg(c).alias(c) for c in coords], F.count(F.lit(1)).alias("n_points"), spread.alias("sse")).collect()
+            for name, before in [*current.items()]:
+                own = {r["cluster_id"]: r for r in rows if r["_set"] == name}
+                after = [[float(own[i][c]) for c in coords] if i in own else centroid for i, centroid in enumerate(before)]
+                moved = max(abs(a - b) for x, y in zip(before, after) for a, b in zip(x, y))
+                held = [own.get(i) for i in range(len(before))]
+                done[name] = StepResult(n, after, [r["n_points"] if r else 0 for r in held], [float(r["sse"]) if r else 0.0 for r in held], moved)
+                current[name] = after
+                if moved <= tol:
+                    del current[name]
+            if not current:
+                break
+        return done
+    finally:
+        pts.unpersist()
+
+
 def farthest_point_seeds(points: DataFrame, coords: Sequence[str], k: int = 2) -> Centroids:
     """Deterministic spread-out seeds: each next seed is the point farthest from those chosen.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.formatting import human_bytes
 from kestrel.functions.paths import name, parent, proper_ancestors, strip_trailing_slashes, under
+from kestrel.operators.ranking import with_running_total
 
 
 def distinct_entries(listing: DataFrame) -> DataFrame:
@@ -219,3 +220,16 @@ def usage_by_owner(listing: DataFrame) -> DataFrame:
     return files(listing.select("path", "kind", "length", "owner")).groupBy("owner").agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes")
     )
+
+
+def longest_unused(listing: DataFrame, root: str, one_in: int = 10) -> DataFrame:
+    """``(path, length, last_used, freed)``: the files below ``root`` to delete, longest unused first, to free one byte in ``one_in``.
+
+    A file was last used when it was read or changed, whichever was later.
+    ``freed`` adds up the lengths so far; the file that reaches that share is
+    the last one.  Needs ``accessed`` in the listing; repeated rows count once.
+    """
+    files = listing.where((F.col("kind") == "file") & (F.col("length") > 0) & F.col("path").startswith(f"{root}/")).dropDuplicates(["path"])
+    used = files.select("path", "length", F.greatest("accessed", "modified").alias("last_used"))
+    wanted = -(-(used.agg(F.sum("length")).head()[0] or 0) // one_in)
+    return with_running_total(used, [F.col("last_used"), F.col("path")], "length", "freed", up_to=F.lit(wanted))

@@ -43,6 +43,27 @@ def with_position(df: DataFrame, order: list[Column], name: str = "rank") -> Dat
     )
 
 
+def with_running_total(df: DataFrame, order: list[Column], value: str, name: str, up_to: Column | None = None) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the rows up to and including each, in ``order``.
+
+    As in ``with_position``, rows are sorted over partitions and a small table
+    says what comes before each partition.  With ``up_to``, a limit, rows that
+    are wholly beyond it are left out, and partitions beyond it are not summed.
+    """
+    checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    sums = tagged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    # One row for each partition.
+    before = F.coalesce(F.sum("_sum").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = tagged.join(F.broadcast(sums.select("_part", before.alias("_before"))), "_part")
+    if up_to is not None:
+        placed = placed.where(F.col("_before") < up_to)
+    total = F.col("_before") + F.sum(value).over(Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0))
+    summed = placed.select(*[F.col(c) for c in df.columns], total.alias(name))
+    return summed if up_to is None else summed.where(F.col(name) - F.col(value) < up_to)
+
+
 def with_group_position(df: DataFrame, keys: list[str], order: list[Column], name: str = "pos") -> DataFrame:
     """Add column ``name``: the 1-based position of each row within its key group, in ``order``.
 

@@ -10,8 +10,12 @@ adds one partial row per task to the shuffle, not its rows.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kestrel.operators.collect import high_bits_bucket, sorted_lists
 from kestrel.operators.ranking import with_group_position, with_position
@@ -260,3 +264,25 @@ def category_pairs(valid_txns: DataFrame) -> DataFrame:
         .join(each.select("category_b", F.col("customers").alias("customers_b")), "category_b")
         .select("category_a", "category_b", "customers", "customers_a", "customers_b")
     )
+
+
+@F.pandas_udf(StringType())
+def plain_spelling(texts: pd.Series) -> pd.Series:
+    """A text in lower case and composed form, without blanks and control characters at its ends; null if nothing is left."""
+    edge = "".join(map(chr, range(0x21)))
+    return texts.map(lambda t: unicodedata.normalize("NFC", t.lower()).strip(edge) or None, na_action="ignore")
+
+
+def category_spellings(valid_txns: DataFrame) -> DataFrame:
+    """``(spelling, category, txn_count, category_sales)``: which category each spelling belongs to, and the category's sales.
+
+    A category goes by its most frequent spelling.  Rows shrink to one for
+    each spelling before spellings are compared, so Python sees few of them.
+    """
+    spellings = valid_txns.groupBy(F.col("category").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum(line_total().cast("decimal(20,0)")).alias("_sales"))
+    alike = Window.partitionBy("_plain")
+    usual = F.min_by("spelling", F.struct(-F.col("txn_count"), F.col("spelling"))).over(alike)
+    return spellings.withColumn("_plain", plain_spelling("spelling")).select(
+        "spelling", F.when(F.col("_plain").isNotNull(), usual).alias("category"), "txn_count",
+        F.sum("_sales").over(alike).try_cast("bigint").alias("category_sales"))

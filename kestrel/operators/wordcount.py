@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import tokens as token_array
 from kestrel.operators.ranking import with_position
+from kestrel.session import new_work_path
 
 
 def tokens(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
@@ -97,3 +98,24 @@ def frequent(lines: DataFrame, support: float = 0.001, line_col: str = "line") -
     return counts.where(F.col("count") >= total * F.lit(support)).select(
         "word", F.col("count").alias("est_count")
     )
+
+
+def word_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``(word, next_word, count, lift)`` for every two tokens that follow each other in a line.
+
+    ``lift`` says how much more often than by chance: the pair's count times
+    the number of all pairs, over the pairs with this word first times those
+    with this next word second.  The pairs are counted in one pass over the
+    lines and kept, since three sums are taken from the counts.
+    """
+    words = token_array(F.col(line_col))
+    pairs = lines.select(words.alias("_words")).select(F.inline(F.arrays_zip(
+        F.expr("slice(_words, 1, greatest(size(_words) - 1, 0))").alias("word"), F.expr("slice(_words, 2, size(_words))").alias("next_word"))))
+    path = new_work_path(lines.sparkSession, "word-pairs")
+    pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count")).write.parquet(path)
+    counts = lines.sparkSession.read.parquet(path)
+    first = counts.groupBy("word").agg(F.sum("count").alias("_first"))
+    second = counts.groupBy("next_word").agg(F.sum("count").alias("_second"))
+    total = counts.agg(F.sum("count")).head()[0] or 0
+    lift = F.col("count") * F.lit(float(total)) / (F.col("_first").cast("double") * F.col("_second"))
+    return counts.join(first, "word").join(second, "next_word").select("word", "next_word", "count", lift.alias("lift"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.formatting import fixed2
 from kestrel.functions.vectors import nearest
 from kestrel.operators import kmeans as K
+from kestrel.operators.spatial import match_nearest
 from kestrel.sources import points as PT
 from kestrel.sources import scores as SC
 from kestrel.tables import read_table
@@ -240,6 +241,22 @@ def kmeans_centroid_sets(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def match_nearest_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Every comma point with the nearest of the many blank-separated points."""
+    found = match_nearest(scan_points_comma(spark, tables), scan_points_space(spark, tables), XY)
+    return found.select(*KEY, "site_x", "site_y", "dist")
+
+
+# Tried numbers of groups, and the shift that keeps points from lying halfway between two starting centroids.
+GROUP_COUNTS = range(1, 11)
+SEED_SHIFT = 0.0001
+
+
+def diagonal_seeds(k: int, dimensions: int = 3, highest: float = 100.0) -> list[list[float]]:
+    """k starting centroids spread evenly along the diagonal of the range of scores."""
+    return [[highest * (2 * i + 1) / (2 * k) + SEED_SHIFT] * dimensions for i in range(k)]
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``point_lines`` and ``score_lines``.
 
@@ -459,3 +476,11 @@ KMEANS_ITERATE_SCORES_3D_SQL = _iterate_sql(
 )
 # The trace's seed set is the nine-centroid grid of the seed table.
 KMEANS_ITERATE_TRACE_SQL = _iterate_sql(SCAN_POINTS_COMMA_SQL, XY, _table_start("grid9_2d", 9, 2), 10, None, True)
+MATCH_NEAREST_POINTS_SQL = f"""
+WITH points AS ({SCAN_POINTS_COMMA_SQL}), sites AS (SELECT DISTINCT x + 0.0 AS x, y + 0.0 AS y FROM ({SCAN_POINTS_SPACE_SQL})),
+best AS (
+  SELECT p.x, p.y, min({{'dist': (p.x - s.x) * (p.x - s.x) + (p.y - s.y) * (p.y - s.y), 'x': s.x, 'y': s.y}}) AS b
+  FROM (SELECT DISTINCT x, y FROM points) p CROSS JOIN sites s GROUP BY p.x, p.y
+)
+SELECT file_path, line_no, b.x AS site_x, b.y AS site_y, b.dist AS dist FROM points JOIN best USING (x, y)
+"""

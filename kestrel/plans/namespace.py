@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import namespace as N
-from kestrel.tables import read_table
+from kestrel.session import new_work_path
+from kestrel.sources.sinks import write_lines
+from kestrel.tables import read_table, table_path
 
 HOME = "/user/hadoop"
 LOGS = "/user/hadoop/logs"
@@ -82,6 +84,25 @@ def files_by_month(spark: SparkSession, tables: str) -> DataFrame:
     return N.files_by_month(_listing(spark, tables), HOME)
 
 
+def choose_files_to_delete(spark: SparkSession, listing_path: str, output_path: str, root: str = HOME) -> DataFrame:
+    """Choose the files below ``root``, longest unused first, whose deletion frees a tenth of the bytes stored there.
+
+    Their paths are stored below the new folder ``output_path``, one a line
+    and in this order, as input for a delete; nothing is deleted here.
+    """
+    listing = spark.read.parquet(listing_path).select("path", "kind", "length", "modified", "accessed")
+    work = new_work_path(spark, "longest-unused")
+    N.longest_unused(listing, root).write.parquet(work)
+    chosen = spark.read.parquet(work)
+    write_lines(chosen.orderBy("last_used", "path").select("path"), output_path)
+    return chosen
+
+
+def free_space_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Files to delete under /user/hadoop to free a tenth of its bytes."""
+    return choose_files_to_delete(spark, table_path(tables, "fs_entries"), new_work_path(spark, "files-to-delete"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``fs_entries`` and ``path_manifest``.
 
@@ -162,3 +183,11 @@ SELECT strftime(modified, '%Y-%m') AS month, COUNT(*) AS files, CAST(COALESCE(SU
 FROM {_ENTRIES} WHERE kind = 'file' AND starts_with(path, '{HOME}/') AND length(path) > {len(HOME) + 1}
 GROUP BY 1
 """
+FREE_SPACE_SQL = f"""
+WITH files AS (
+  SELECT path, ANY_VALUE(length) AS length, ANY_VALUE(greatest(modified, coalesce(accessed, modified))) AS last_used
+  FROM fs_entries WHERE kind = 'file' AND length > 0 AND starts_with(path, '{HOME}/') GROUP BY path
+)
+SELECT path, length, last_used, CAST(SUM(length) OVER (ORDER BY last_used, path) AS BIGINT) AS freed
+FROM files QUALIFY (freed - length) * 10 < SUM(length) OVER ()
+"""

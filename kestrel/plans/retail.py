@@ -276,3 +276,13 @@ WITH active AS (
 SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_since, COUNT(*) AS customers
 FROM since GROUP BY 1, 2
 """
+CATEGORY_CLEANUP_SQL = f"""
+{_VALID_CTE}, spellings AS (
+  SELECT category AS spelling, COUNT(*) AS txn_count, SUM({_TOTAL_SQL}) AS sales,
+    NULLIF(regexp_replace(nfc_normalize(lower(category)), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '') AS plain
+  FROM valid GROUP BY category
+)
+SELECT spelling, CASE WHEN plain IS NOT NULL THEN first(spelling) OVER (PARTITION BY plain ORDER BY txn_count DESC, spelling) END AS category,
+  txn_count, CAST(SUM(sales) OVER (PARTITION BY plain) AS BIGINT) AS category_sales
+FROM spellings
+"""

@@ -80,6 +80,11 @@ def read_job_output(spark: SparkSession, tables: str) -> DataFrame:
     return read_word_counts(spark, out)
 
 
+def word_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Which word follows which, how often, and how much more often than by chance."""
+    return W.word_pairs(read_table(spark, tables, "text_lines"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over ``text_lines``.
 
@@ -117,3 +122,11 @@ SELECT word, count AS est_count FROM c WHERE count >= (SELECT SUM(count) FROM c)
 KEY_VALUE_STORE_SQL = f"""
 SELECT word || chr(9) || CAST(count AS VARCHAR) AS line FROM ({WORD_COUNT_SQL})
 """
+WORD_PAIRS_SQL = _TOKENS_CTE + """, pairs AS (
+  SELECT word, next_word, COUNT(*) AS count
+  FROM (SELECT unnest(toks[1:len(toks) - 1]) AS word, unnest(toks[2:]) AS next_word FROM t WHERE len(toks) > 1) GROUP BY ALL
+)
+SELECT word, next_word, count, count * SUM(count) OVER ()
+  / (SUM(count) OVER (PARTITION BY word) * CAST(SUM(count) OVER (PARTITION BY next_word) AS DOUBLE)) AS lift
+FROM pairs
+"""

@@ -1,4 +1,4 @@
-"""Jobs that keep their results for later use: customer segments and a search index.
+"""Jobs that keep their results for later use: segments, categories, numbers of groups and a search index.
 
 Each takes an input location (a folder of text files, or a parquet line
 table with ``table``) and an output folder.
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from kestrel.operators import kmeans as K
 from kestrel.operators import retail as R
 from kestrel.operators import wordcount as W
+from kestrel.plans import clustering as C
 from kestrel.plans.jobs import read_input_lines
 from kestrel.session import new_work_path, path_exists
+from kestrel.sources import points as PT
+from kestrel.sources import scores as SC
 from kestrel.sources.files import inventory, visible_lines
 from kestrel.sources.sinks import OutputExistsError
 from kestrel.sources.transactions import parse_transactions
@@ -59,6 +62,52 @@ def customer_segments_job(spark: SparkSession, tables: str) -> DataFrame:
     return segment_customers(spark, table_path(tables, "txn_lines"), new_work_path(spark, "segments"), table=True)
 
 
+def clean_up_categories(spark: SparkSession, input_path: str, output_path: str, table: bool = False) -> DataFrame:
+    """Bring different spellings of a category together, so that 'Books', 'books' and 'Books ' count as one.
+
+    Writes ``spellings`` (spelling, category, txn_count) and ``sales``
+    (category, category_sales) below a new output folder, and returns both as
+    one row for each spelling.
+    """
+    if path_exists(spark, output_path):
+        raise OutputExistsError(f"output folder already exists: {output_path}")
+    work = new_work_path(spark, "category-spellings")
+    R.category_spellings(R.valid(parse_transactions(read_input_lines(spark, input_path, table, numbered=False)))).write.parquet(work)
+    found = spark.read.parquet(work)
+    found.select("spelling", "category", "txn_count").write.parquet(f"{output_path}/spellings")
+    found.select("category", "category_sales").distinct().write.parquet(f"{output_path}/sales")
+    return found
+
+
+def category_cleanup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Spellings of the categories in ``txn_lines`` and the sales of each category."""
+    return clean_up_categories(spark, table_path(tables, "txn_lines"), new_work_path(spark, "categories"), table=True)
+
+
+def compare_group_counts(spark: SparkSession, input_path: str, output_path: str, table: bool = False) -> DataFrame:
+    """Cluster students into one to ten groups and say how well each number of groups fits.
+
+    Returns ``(k, clusters, sse)``: groups that have students, and the sum of
+    squared distances to their centroids.  Writes the final ``groups`` (k,
+    cluster_id, math, science, english, n_points) below a new output folder.
+    """
+    if path_exists(spark, output_path):
+        raise OutputExistsError(f"output folder already exists: {output_path}")
+    lines = read_input_lines(spark, input_path, table, layout="csv3" if table else None, numbered=False)
+    points = PT.good(SC.judge_csv3_scores(lines), *C.SCORE3)
+    fits = K.iterate_sets(points, C.SCORE3, {k: C.diagonal_seeds(k) for k in C.GROUP_COUNTS})
+    groups = [(k, i, *centroid, n) for k, fit in fits.items() for i, (centroid, n) in enumerate(zip(fit.centroids, fit.n_points))]
+    spark.createDataFrame(groups, "k int, cluster_id int, math double, science double, english double, n_points bigint") \
+        .coalesce(1).write.parquet(f"{output_path}/groups")
+    rows = [(k, sum(n > 0 for n in fit.n_points), sum(fit.sse)) for k, fit in sorted(fits.items())]
+    return spark.createDataFrame(rows, "k int, clusters int, sse double")
+
+
+def kmeans_choose_k_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How well one to ten groups fit the students of the three-score sheets."""
+    return compare_group_counts(spark, table_path(tables, "score_lines"), new_work_path(spark, "group-counts"), table=True)
+
+
 def build_search_index(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Index the visible files of a folder tree by word: ``(word, path, count, files, weight)``.
 

@@ -31,6 +31,10 @@ CASES = [
     (retail.customer_cohorts, retail.CUSTOMER_COHORTS_SQL),
     (transaction_table.retail_load_job, retail.CLEAN_TRANSACTIONS_SQL),
     (text.tokens, text.TOKENS_SQL),
+    (text.word_pairs, text.WORD_PAIRS_SQL),
+    (clustering.match_nearest_points, clustering.MATCH_NEAREST_POINTS_SQL),
+    (warehouse.category_cleanup_job, retail.CATEGORY_CLEANUP_SQL),
+    (namespace.free_space_job, namespace.FREE_SPACE_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_sorted, text.WORD_COUNT_SORTED_SQL),
     (text.top_words, text.TOP_WORDS_SQL),

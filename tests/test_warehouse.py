@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import retail as R
 from kestrel.plans import transaction_table, warehouse
+from kestrel.plans.clustering import scan_scores_csv
 from kestrel.plans.retail import valid_transactions
 from kestrel.sources.sinks import OutputExistsError
 
@@ -109,6 +111,23 @@ def test_segments_match_a_plain_iteration(spark, request, which):
         assert (r.txn_count, r.total_spent) == tuple(want.loc[r.customer_id])
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_group_counts_match_plain_iterations(spark, request, which):
+    tables = request.getfixturevalue(which)
+    points = scan_scores_csv(spark, tables).select("math", "science", "english").toPandas().to_numpy()
+    got = warehouse.kmeans_choose_k_job(spark, tables).collect()
+    assert [r.k for r in got] == list(range(1, 11))
+    for r in got:
+        centroids = np.array([[100 * (2 * i + 1) / (2 * r.k) + 0.0001] * 3 for i in range(r.k)])
+        for _ in range(100):
+            nearest = ((points[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1)
+            moved = np.array([points[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(centroids)])
+            still, centroids = np.abs(moved - centroids).max() <= 1e-9, moved
+            if still:
+                break
+        assert r.clusters == len(set(nearest)) and r.sse == pytest.approx(((points - centroids[nearest]) ** 2).sum())
+
+
 def test_search_index(spark, scratch):
     _write(f"{scratch}/in/sub", "a.txt", "red red blue\r\n")
     _write(f"{scratch}/in", "b.txt", "blue\nRed")
