@@ -1,17 +1,18 @@
 """Find benchmark passages in documents by latent semantic retrieval, also when they were reworded.
 
-Benchmark passages become TF-IDF vectors with document frequencies counted
-over the whole corpus.  A randomised singular value decomposition, summed up
-over Spark partitions, gives the latent space they span.  Every passage of every document
-is projected into it, the benchmark passages with a high cosine are its
-candidates, and a candidate counts if its words recur in order: most of them,
-or fewer together with its answer.
-
-The latent space has fewer directions than a large benchmark has passages, and
-a short or common passage has little weight in a window, so a cosine can be low
-for an exact copy.  Passages are therefore also looked up by their words: one
-whose words recur within a stretch about as long as itself is a candidate
-whatever its cosine.
+Benchmark passages are cut into pieces of at most 32 words, which become
+TF-IDF vectors with document frequencies counted over the whole corpus.  A
+randomised singular value decomposition, summed up over Spark partitions,
+gives the latent space they span.  Every stretch of every document is
+projected into it, and a piece is a candidate where the stretch points its way
+(the cosine) and holds enough of it (the length along it).  A candidate's
+passage counts if its words recur in order: most of them, or fewer together
+with its answer.
+
+A few words, or common ones only, recur by chance: a find counts if words as
+rare as those found would hardly meet in any document of a corpus of this size.
+So a passage of one word is never reported.  Texts of any length are searched
+whole.
 """
 
 from __future__ import annotations
@@ -27,22 +28,31 @@ from pyspark.sql import functions as F
 from kestrel.llm.columns import text_buffer, text_runs
 from kestrel.llm.words import word_hashes
 
-# Passages of documents are windows of two blocks, each starting one block after the last.
-BLOCK_WORDS = 32
-RANK = 128
+# A stretch is three blocks long and starts at each block, so it covers any piece whole.
+BLOCK_WORDS = 16
+STRETCH_BLOCKS = 3
+STRETCH_WORDS = BLOCK_WORDS * STRETCH_BLOCKS
+PIECE_WORDS = STRETCH_WORDS - BLOCK_WORDS
+RANK = 512
 LEAST_COSINE = 0.2
+# How much of a piece's own length a stretch must show in the latent space, and
+# the share of its words that must then be there.
+LEAST_LENGTH = 0.35
+LEAST_WORDS_HELD = 0.4
 # Share of a benchmark passage's words that must recur in order, and the lower
 # share that is enough if its answer recurs too.
 LEAST_SHARE = 0.7
 LEAST_SHARE_WITH_ANSWER = 0.5
+# The words found must be so rare that at most this many documents would hold them all by chance.
+BY_CHANCE = 0.01
 # A benchmark without answers takes each passage's last words for one.
 ANSWER_WORDS = 5
-# Larger benchmarks are searched in parts of this many passages, so what goes to every task is bounded.
-PART_PASSAGES = 10_000
+# Larger benchmarks are searched in parts of about this many words, so what goes to every task is bounded.
+PART_WORDS = 64_000
 TABLE_BITS = 20
-# Words are counted for so many pairs of a block and a passage, and for so many
-# finds of a passage's word, at a time.
-COUNTED_AT_ONCE = 1 << 22
+# Text projected at a time, as the projections of its words are far larger.
+RUN_BYTES = 1 << 17
+CHECKED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -87,11 +97,20 @@ def document_frequencies(docs: DataFrame, vocabulary: Vocabulary, text: str) ->
     return counts[:-1], int(counts[-1])
 
 
+def pieces(ends: np.ndarray) -> list[tuple[int, int]]:
+    """Where the pieces of passages start and end, from the passages' own ends: as equal as possible, and short enough."""
+    found = []
+    for start, end in zip(ends.tolist(), ends[1:].tolist()):
+        cuts = np.linspace(start, end, -(-(end - start) // PIECE_WORDS) + 1).astype(int).tolist()
+        found += zip(cuts, cuts[1:])
+    return found
+
+
 def latent_space(passages: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, text: str, rank: int, rounds: int = 3) -> np.ndarray:
-    """Leading right singular vectors (one row per word) of the passages' unit TF-IDF vectors.
+    """Leading right singular vectors (one row per word) of the unit TF-IDF vectors of the passages' pieces.
 
     Randomised subspace iteration: each round adds up, over all partitions,
-    every passage's vector times its projection on the current subspace.
+    every piece's vector times its projection on the current subspace.
     """
     basis = np.random.default_rng(11).standard_normal((len(weights), min(rank, len(weights)) + 10)).astype(np.float32)
 
@@ -101,7 +120,7 @@ def latent_space(passages: DataFrame, vocabulary: Vocabulary, weights: np.ndarra
             data, offsets = text_buffer(batch.column(0))
             words, _, ends = word_hashes(data, offsets)
             place = vocabulary.places(words)
-            for a, b in zip(ends, ends[1:]):
+            for a, b in pieces(ends):
                 at, times = np.unique(place[a:b], return_counts=True)
                 vector = times * weights[at]
                 if norm := np.linalg.norm(vector):
@@ -117,70 +136,6 @@ def latent_space(passages: DataFrame, vocabulary: Vocabulary, weights: np.ndarra
     return (last @ turn[:, np.argsort(-size)[:rank]]).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class WordIndex:
-    """Which passages hold a word, and how many such words a stretch needs to hold a passage.
-
-    Each passage is listed under the rarest three quarters of its words only.
-    A copy with the least share of all words still has ``needed`` of those.
-    """
-
-    starts: np.ndarray
-    passages: np.ndarray
-    needed: np.ndarray
-    # Blocks that cover any stretch which begins in the first of them.
-    blocks: np.ndarray
-
-    @classmethod
-    def of(cls, items: list[np.ndarray], vocabulary: Vocabulary, seen: np.ndarray) -> WordIndex:
-        places, owners, needed = [], [], []
-        for i, words in enumerate(items):
-            at = np.searchsorted(vocabulary.words, words)
-            left_out = len(at) // 4
-            kept = np.unique(at[np.argsort(seen[at], kind="stable")][:len(at) - left_out])
-            places.append(kept)
-            owners.append(np.full(len(kept), i))
-            needed.append(max(1, int(np.ceil(LEAST_SHARE_WITH_ANSWER * len(at))) - left_out))
-        place, owner = np.concatenate(places), np.concatenate(owners)
-        order = np.argsort(place, kind="stable")
-        starts = np.searchsorted(place[order], np.arange(len(vocabulary.words) + 1))
-        blocks = np.array([-(-stretch_words(len(w)) // BLOCK_WORDS) + 1 for w in items])
-        return cls(starts, owner[order], np.array(needed), blocks)
-
-    def candidates(self, places: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs (block, passage) where enough of the passage's words stand in the blocks from there on."""
-        known = np.flatnonzero(places >= 0)
-        block = np.searchsorted(first, known, side="right") - 1
-        begin = self.starts[places[known]]
-        finds = np.concatenate([[0], np.cumsum(self.starts[places[known] + 1] - begin)])
-        widest, count = int(self.blocks.max()), len(self.needed)
-        step = max(widest, COUNTED_AT_ONCE // count)
-        for a in range(0, len(first), step):
-            stop = min(a + step + widest, len(first))
-            sums = np.zeros((stop - a + widest + 1, count), np.int32)
-            lo, end = np.searchsorted(block, [a, stop])
-            while lo < end:
-                hi = min(end, max(lo + 1, int(np.searchsorted(finds, finds[lo] + COUNTED_AT_ONCE, side="right")) - 1))
-                size = np.diff(finds[lo:hi + 1])
-                which = self.passages[np.arange(finds[lo], finds[hi]) + np.repeat(begin[lo:hi] - finds[lo:hi], size)]
-                b0, b1 = block[lo] - a, block[hi - 1] - a + 1
-                pairs = np.repeat(block[lo:hi] - a - b0, size) * count + which
-                sums[b0 + 1:b1 + 1] += np.bincount(pairs, minlength=(b1 - b0) * count).reshape(-1, count).astype(np.int32)
-                lo = hi
-            np.cumsum(sums, axis=0, out=sums)
-            rows = min(step, len(first) - a)
-            for width in np.unique(self.blocks):
-                held = np.flatnonzero(self.blocks == width)
-                some = sums if len(held) == count else sums[:, held]
-                for i, j in zip(*np.nonzero(some[width:width + rows] - some[:rows] >= self.needed[held])):
-                    yield int(a + i), int(held[j])
-
-
-def stretch_words(length: int) -> int:
-    """Words of text in which a passage of ``length`` words is looked for: half as many more."""
-    return length + length // 2
-
-
 def common_in_order(passage: np.ndarray, words: np.ndarray) -> int:
     """Length of the longest common subsequence, one bit per word of the passage."""
     bits: dict[int, int] = {}
@@ -193,6 +148,73 @@ def common_in_order(passage: np.ndarray, words: np.ndarray) -> int:
     return len(passage) - row.bit_count()
 
 
+def _has_answer(words: np.ndarray, answer: np.ndarray) -> bool:
+    return len(answer) > 0 and common_in_order(answer, words) == len(answer)
+
+
+@dataclass(frozen=True)
+class LatentSearch:
+    """Pieces of passages in the latent space, ready to be compared with stretches of text."""
+
+    vocabulary: Vocabulary
+    # The latent vector of each word, with a row of zeros for unknown words, and of each piece.
+    words: np.ndarray
+    pieces: np.ndarray
+    # Words of each piece as places in the vocabulary.
+    places: list[np.ndarray]
+
+    def members(self) -> np.ndarray:
+        """Which words each piece holds, with a last column for unknown words."""
+        held = np.zeros((len(self.places), len(self.vocabulary.words) + 1), bool)
+        for row, places in enumerate(self.places):
+            held[row, places] = True
+        return held
+
+    def candidates(self, members: np.ndarray, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Stretches and the pieces they may hold: (row, first word, piece, cosine)."""
+        counts = -(-np.diff(ends) // BLOCK_WORDS)
+        row = np.repeat(np.arange(len(counts)), counts)
+        if not len(row):
+            return
+        first = ends[row] + (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)) * BLOCK_WORDS
+        places = self.vocabulary.places(words)
+        padded = np.append(places, np.full(STRETCH_WORDS, -1))
+        # Word by word over all blocks at once; the last row stands for unknown words.
+        blocks = np.zeros((len(first) + STRETCH_BLOCKS - 1, self.words.shape[1]), np.float32)
+        for step in range(BLOCK_WORDS):
+            at = first + step
+            blocks[:len(first)] += self.words[np.where(at < ends[row + 1], padded[at], -1)]
+        sums = blocks[:len(first)].copy()
+        for step in range(1, STRETCH_BLOCKS):
+            same = np.append(row[step:] == row[:-step], np.zeros(min(step, len(row)), bool))[:len(row)]
+            sums += blocks[step:step + len(first)] * same[:, None]
+        along = sums @ self.pieces.T
+        lengths = np.linalg.norm(self.pieces, axis=1)
+        near, piece = np.nonzero((along > 0) & (along >= LEAST_LENGTH * lengths ** 2)
+                                 & (along >= LEAST_COSINE * lengths * np.linalg.norm(sums, axis=1)[:, None]))
+        needed = LEAST_WORDS_HELD * np.array([len(p) for p in self.places])
+        for a in range(0, len(near), CHECKED_AT_ONCE):
+            i, j = near[a:a + CHECKED_AT_ONCE], piece[a:a + CHECKED_AT_ONCE]
+            at = first[i][:, None] + np.arange(STRETCH_WORDS)
+            found = (members[j[:, None], padded[at]] & (at < ends[row[i] + 1][:, None])).sum(axis=1)
+            for x in np.flatnonzero(found >= needed[j]):
+                cosine = along[i[x], j[x]] / lengths[j[x]] / np.linalg.norm(sums[i[x]])
+                yield int(row[i[x]]), int(first[i[x]]), int(j[x]), float(cosine)
+
+
+def best_stretch(passage: np.ndarray, words: np.ndarray) -> tuple[float, np.ndarray]:
+    """The largest share of a passage that recurs in order within half as many words more than it has, and those words."""
+    size = len(passage) + len(passage) // 2
+    best, where = 0.0, words[:0]
+    # A longer stretch holds at least as much, so most candidates end here.
+    if common_in_order(passage, words) >= LEAST_SHARE_WITH_ANSWER * len(passage):
+        for start in range(0, max(1, len(words) - size + len(passage) // 4), max(1, len(passage) // 4)):
+            share = common_in_order(passage, words[start:start + size]) / len(passage)
+            if share > best:
+                best, where = share, words[start:start + size]
+    return best, where
+
+
 def _search_part(docs: DataFrame, part: DataFrame, key: str, text: str, item: str, passage: str, answer: str | None) -> DataFrame:
     # Benchmarks and documents are compared without letter case, accented letters included.
     part = part.withColumns({c: F.lower(c) for c in (passage, answer) if c})
@@ -211,39 +233,34 @@ def _search_part(docs: DataFrame, part: DataFrame, key: str, text: str, item: st
     vocabulary = Vocabulary(np.unique(words))
     seen, total = document_frequencies(docs, vocabulary, text)
     weights = np.log((total + 1) / (seen + 1)).astype(np.float32) + np.float32(1e-3)
-    # A word that no benchmark passage has counts like the middle one of those that do.
-    other = float(np.median(weights))
-    space = latent_space(part, vocabulary, weights, passage, RANK)
-    scaled = space * weights[:, None]
-    latent = np.zeros((len(items), space.shape[1]), np.float32)
-    for i, w in enumerate(items):
-        if len(w):
-            at, times = np.unique(np.searchsorted(vocabulary.words, w), return_counts=True)
-            latent[i] = times @ scaled[at] / np.linalg.norm(times * weights[at])
-    longest = max(map(len, items))
-    index = WordIndex.of(items, vocabulary, seen)
+    rarity = np.add.reduceat(weights[np.searchsorted(vocabulary.words, words)], ends[:-1])
+    least_rarity = np.log((total + 1) / BY_CHANCE)
+    spans = pieces(ends)
+    owner = np.searchsorted(ends, [a for a, _ in spans], side="right") - 1
+    scaled = latent_space(part, vocabulary, weights, passage, min(RANK, len(spans))) * weights[:, None]
+    places = [np.searchsorted(vocabulary.words, words[a:b]) for a, b in spans]
+    search = LatentSearch(vocabulary, np.vstack([scaled, np.zeros((1, scaled.shape[1]), np.float32)]), np.stack([scaled[p].sum(axis=0) for p in places]), places)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = search.members()
         for batch in batches:
             found: dict[tuple[int, int], tuple] = {}
             data, offsets = text_buffer(batch.column(1))
-            for a, b in text_runs(offsets, 1 << 20):
-                words, _, ends = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                for row, first, which, cosine, by_words in _candidates(vocabulary.places(words), ends, weights, other, scaled, latent, index):
-                    passage, stop = items[which], ends[row + 1]
-                    if by_words:
-                        size = stretch_words(len(passage))
-                        stretches = [(x, min(stop, x + size)) for x in range(first, min(stop, first + BLOCK_WORDS), max(1, len(passage) // 4))]
-                    else:
-                        stretches = [(max(ends[row], first - longest), min(stop, first + 2 * BLOCK_WORDS + longest))]
-                    for lo, hi in stretches:
-                        near = words[lo:hi]
-                        share = common_in_order(passage, near) / len(passage)
-                        if share < LEAST_SHARE_WITH_ANSWER or share < LEAST_SHARE and not _has_answer(near, answers[which]):
-                            continue
-                        at = (a + row, which)
-                        if at not in found or found[at][0] < share:
-                            found[at] = (share, float(cosine), int(first - ends[row]))
+            for a, b in text_runs(offsets, RUN_BYTES):
+                near, _, stops = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                for row, first, piece, cosine in search.candidates(members, near, stops):
+                    which = owner[piece]
+                    passage = items[which]
+                    start = first - (spans[piece][0] - ends[which]) - len(passage) // 4 - BLOCK_WORDS
+                    stop = start + len(passage) + len(passage) // 2 + STRETCH_WORDS + BLOCK_WORDS
+                    share, held = best_stretch(passage, near[max(start, stops[row]):min(stop, stops[row + 1])])
+                    if share < LEAST_SHARE_WITH_ANSWER or share * rarity[which] <= least_rarity:
+                        continue
+                    if share < LEAST_SHARE and not _has_answer(held, answers[which]):
+                        continue
+                    at = (a + row, int(which))
+                    if at not in found or found[at][0] < share:
+                        found[at] = (share, cosine, int(first - stops[row]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r for r, _ in found], pa.int64())), pa.array(item_ids[[w for _, w in found]], pa.int64()),
                  *[pa.array([f[i] for f in found.values()], kind) for i, kind in enumerate((pa.float64(), pa.float64(), pa.int64()))]],
@@ -252,38 +269,6 @@ def _search_part(docs: DataFrame, part: DataFrame, key: str, text: str, item: st
     return docs.select(F.col(key).cast("long"), text).mapInArrow(work, "id long, item_id long, share double, cosine double, word long")
 
 
-def _has_answer(words: np.ndarray, answer: np.ndarray) -> bool:
-    return len(answer) > 0 and common_in_order(answer, words) == len(answer)
-
-
-def _candidates(places: np.ndarray, ends: np.ndarray, weights: np.ndarray, other: float, scaled: np.ndarray,
-                latent: np.ndarray, index: WordIndex) -> Iterator[tuple[int, int, int, float, bool]]:
-    """Windows and the benchmark passages near them: (row, first word, passage, cosine, whether found by words)."""
-    counts = -(-np.diff(ends) // BLOCK_WORDS)
-    row = np.repeat(np.arange(len(counts)), counts)
-    if not len(row):
-        return
-    first = ends[row] + (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)) * BLOCK_WORDS
-    norms = np.add.reduceat(np.where(places >= 0, weights[places], np.float32(other)) ** 2, first)
-    known = np.flatnonzero(places >= 0)
-    sums = np.zeros((len(first), scaled.shape[1]), np.float32)
-    if len(known):
-        starts = np.searchsorted(known, first)
-        held = starts < np.append(starts[1:], len(known))
-        sums[held] = np.add.reduceat(scaled[places[known]], starts[held], axis=0)
-    follows = np.append(row[1:] == row[:-1], False)
-    sums[:-1] += sums[1:] * follows[:-1, None]
-    norms[:-1] += norms[1:] * follows[:-1]
-    lengths = np.sqrt(norms)
-    # No cosine exceeds the length of the projection.
-    near = np.flatnonzero(np.linalg.norm(sums, axis=1) >= LEAST_COSINE * lengths)
-    cosines = sums[near] @ latent.T / lengths[near, None]
-    for i, which in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-        yield int(row[near[i]]), int(first[near[i]]), int(which), float(cosines[i, which]), False
-    for i, which in index.candidates(places, first):
-        yield int(row[i]), int(first[i]), which, float(sums[i] @ latent[which] / lengths[i]), True
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                passage: str = "text", answer: str | None = None) -> DataFrame:
     """Benchmark passages found in documents: (id, item_id, share, cosine, word).
@@ -295,8 +280,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     for each id, and passages with a null id are left out.
     """
     columns = [item, passage, *([answer] if answer else [])]
-    wanted = benchmark.select(*columns).where(F.col(item).isNotNull() & F.col(passage).rlike(r"[^\x20\x09-\x0D]"))
-    parts = -(-wanted.count() // PART_PASSAGES)
+    size = F.size(F.array_remove(F.split(passage, r"[\x20\x09-\x0D]+"), ""))
+    wanted = benchmark.select(*columns).where(F.col(item).isNotNull() & F.col(passage).isNotNull() & (size > 0))
+    parts = -(-(wanted.agg(F.sum(size)).head()[0] or 0) // PART_WORDS)
     out = docs.sparkSession.createDataFrame([], "id long, item_id long, share double, cosine double, word long")
     for part in range(parts):
         held = wanted.where(F.pmod(F.xxhash64(item), F.lit(parts)) == part)

@@ -113,6 +113,23 @@ def test_leaks_are_found_in_a_large_benchmark(spark):
     assert len(found) == len(passages) and all(i == item for i, item in found)
 
 
+def test_short_and_common_passages_flag_nothing(spark):
+    # Made-up sentences; the third passage has only words that every document has.
+    texts = [f"he said yes to the plan of the day number{i} and it was {prose(i, 60)}" for i in range(300)]
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "the plan"), (3, "he said yes to the plan of the day"), (4, prose(7, 30))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), benchmark).collect()
+    assert {(r.id, r.item_id) for r in found} == {(7, 4)}
+
+
+def test_leaks_come_from_the_latent_search(spark, monkeypatch):
+    passages = [(i, prose(900 + i, 80 if i % 2 else 20)) for i in range(20)]
+    docs = spark.createDataFrame([(i, f"{prose(950 + i, 60)} {text} {prose(980 + i, 60)}") for i, text in passages], "doc_id long, text string")
+    benchmark = spark.createDataFrame(passages, "item_id long, text string")
+    assert {(r.id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(20)}
+    monkeypatch.setattr(decontamination, "latent_space", lambda part, vocabulary, weights, *_: np.zeros((len(weights), 4), np.float32))
+    assert decontamination.find_leaks(docs, benchmark).count() == 0
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, none, rows):
     tokenizer = queries.word_tokenizer()
     found = sequence_packing.pack(docs, tokenizer).toPandas()
