@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.llm import decontamination, near_duplicates, secret_scan, sequence_packing, toxicity
 from kestrel.llm.columns import free_name
 from kestrel.llm.queries import word_tokenizer
+from kestrel.operators.ranking import with_position
 from kestrel.session import new_work_path
 from kestrel.tables import read_table
 
@@ -27,13 +28,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates, and one row of each id."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where(~F.col("kept")).select(F.col("id").alias("doc_id")).distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").head(1):
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    """Keep one document, that of the smallest id, of each group of near duplicates.
+
+    Where an id comes with several texts, each is judged on its own, and a row
+    that repeats both id and text goes.  Rows without an id all stay.
+    """
+    number, known = "doc_id", docs
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").head(1):
+        # Ids that repeat cannot tell rows apart, so rows are numbered in the order of their ids.
+        number, path = free_name(docs.columns, "number"), new_work_path(spark, "numbered")
+        single = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+        with_position(single, [F.col("doc_id"), F.col("text")], number).write.parquet(path)
+        known = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(known, key=number)
+    copies = groups.where(~F.col("kept")).select(F.col("id").alias(number)).distinct()
+    kept = known.join(copies, number, "left_anti").select(*docs.columns)
+    return kept if known is docs else kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
