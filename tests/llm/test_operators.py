@@ -324,6 +324,13 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, sf0001, docs, none, ro
         assert sorted(r.doc_id for r in kept.where("doc_id is not null").select("doc_id").collect()) == [0, 3, 5, 6, 7, 8, 9, 10, 11, 12, 13]
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark, sf0001):
+    rows = [(1, prose(1, 50)), (2, prose(2, 50)), (2, prose(1, 50)), (2, prose(3, 50)), (2, prose(3, 50)), (3, ""), (3, ""), (None, prose(1, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[5], rows[7]], key=str)
+
+
 def test_digest_of_kept_bytes(spark):
     table = spark.createDataFrame([(1, "abc")], "doc_id long, text string")
     assert bytes(repeated_strings.remove_repeats(table, digest=True).first().kept) == hashlib.sha256(b"abc").digest()
