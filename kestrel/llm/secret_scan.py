@@ -35,12 +35,14 @@ WINDOW = 20
 CLASSES = (("hex", re.compile(r"[0-9a-fA-F]{20,}"), 3.3), ("base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
-# Strings that look random but are no secrets: UUIDs, words in lower case, upper
-# case or capitalised (also joined by hyphens, slashes or underscores) and plain
-# numbers.  Letters of mixed case are left to their entropy.
+# Strings that look random but are no secrets: UUIDs, plain numbers, and names
+# whose parts between hyphens, slashes or underscores are words, also run together
+# in mixed case and with a short number at the end.  Other letters of mixed case
+# are left to their entropy; of random keys without a digit, a few in a hundred are
+# built like a name and missed.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?:[+/_=-]|(?<![A-Za-z])(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z]))*",
+    r"(?:[+/_=-]|(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+|(?:[A-Z]?[a-z](?=[A-Z][a-z]{3})|[A-Z]{0,5}+[a-z]{2,}+)++)[0-9]{0,3}(?![A-Za-z0-9]))*",
     r"[0-9+/_=-]*",
 )
 

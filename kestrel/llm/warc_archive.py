@@ -37,8 +37,8 @@ def write_archive(pages: DataFrame, path: str, date: str, page_id: str = "page_i
     with the largest id is the response that holds it and the others are
     revisits of that response; smaller payloads always stay responses.  A
     null URL is written as ``about:blank``.  A row that repeats gives a record
-    each time.  Only ids and digests are compared across rows, so a payload
-    crosses the network once, however many pages share it.
+    each time.  Pages are grouped by id and digest alone; each page's payload
+    crosses the network once, when its record's type is joined to it.
     """
     payload = F.coalesce(F.col(body).cast("binary"), F.lit("").cast("binary"))
     digests = pages.select(

@@ -181,7 +181,8 @@ def test_secrets_are_found_and_redacted(docs, none, rows):
     kinds = [k for k, *_ in secret_scan.find_spans("x9Qf7LmZ2pRt5VbK8nWc 123e4567-e89b-12d3-a456-426614174000 " + "abcdefghijklmnopqrstuvwxyz", allowed)]
     assert kinds == ["entropy"]
     # Made-up keys without a digit, and words that only look long.
-    for text, held in (("xQfLmZpRtVbKnWcHsGyD", 1), ("qW+eRtYuIo/PaSdFgHjKl", 1), ("Some-Long_PATH/of/ordinary-Words", 0), ("INTERNATIONALIZATIONS", 0)):
+    for text, held in (("xQfLmZpRtVbKnWcHsGyD", 1), ("qW+eRtYuIo/PaSdFgHjKl", 1), ("Some-Long_PATH/of/ordinary-Words", 0), ("INTERNATIONALIZATIONS", 0),
+                       ("src/main/java/com/Example2/MyControllerTest", 0), ("thumbnail_widget_v2_background", 0), ("IPhoneMacBookWristband", 0), ("z" * 50_000, 0)):
         assert len(secret_scan.find_spans(text, allowed)) == held
 
 
