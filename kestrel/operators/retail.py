@@ -225,9 +225,14 @@ def customer_cohorts(clean_txns: DataFrame) -> DataFrame:
 
 
 def customer_activity(valid_txns: DataFrame) -> DataFrame:
-    """``(customer_id, txn_count, total_spent)`` of every known customer; without any line total, 0 spent."""
+    """``(customer_id, txn_count, total_spent)`` of every known customer; without any line total, 0 spent.
+
+    A sum that does not fit 64 bits counts as the largest number that does.
+    """
+    total = F.coalesce(F.sum(line_total().cast("decimal(20,0)")), F.lit(0))
+    held = F.greatest(F.least(total, F.lit(2**63 - 1)), F.lit(-(2**63 - 1)))
     return valid_txns.where("customer_id is not null").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("txn_count"), F.coalesce(total_of(line_total()), F.lit(0).cast("bigint")).alias("total_spent"))
+        F.count(F.lit(1)).alias("txn_count"), held.cast("bigint").alias("total_spent"))
 
 
 def top_products(valid_txns: DataFrame, n: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ so header and blank lines load as rows with a null ``txn_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import truncating_int
@@ -26,12 +26,6 @@ TXN_SCHEMA = (
 )
 
 
-def _raw_fields(line: Column) -> list[Column]:
-    """The seven raw text fields of a line; missing ones are null."""
-    parts = F.split(drop_final_cr(line), ",", -1)
-    return [F.get(parts, i) for i in range(len(TXN_FIELDS))]
-
-
 def parse_transactions(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """One typed row per input line, repeats kept.
 
@@ -46,11 +40,13 @@ def field_errors(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     One row per line and failing field: the ``keep`` columns, ``field`` and
     ``value``.  Empty and missing fields are not errors.
     """
-    fields = _raw_fields(F.col(line_col))
+    # Leaving through a one-element inline, each line is split once and not once for every field.
+    once = F.array(F.struct(F.split(drop_final_cr(F.col(line_col)), ",", -1).alias("_parts")))
+    fields = [F.get("_parts", i) for i in range(len(TXN_FIELDS))]
     checks = F.array(*[
         F.struct(F.lit(name).alias("field"), fields[i].alias("value"))
         for i, name in enumerate(TXN_FIELDS)
         if name in INT_FIELDS
     ])
-    exploded = lines.select(*keep, F.inline(checks))
+    exploded = lines.select(*keep, F.inline(once)).select(*keep, F.inline(checks))
     return exploded.where((F.col("value") != "") & truncating_int(F.col("value")).isNull())

@@ -89,6 +89,12 @@ def test_loading_folder_by_folder_adds_up(spark, request, which):
     assert held[held != 0].to_dict() == want.to_dict()
 
 
+def test_a_sum_beyond_64_bits_is_a_large_one(spark):
+    rows = [(1, 7, 2**31 - 1, 2**31 - 1)] * 3 + [(2, 8, None, 5), (3, 9, -3, 2)]
+    txns = spark.createDataFrame(rows, "txn_id int, customer_id int, quantity int, price int")
+    assert _rows(R.customer_activity(txns)) == [(7, 3, 2**63 - 1), (8, 1, 0), (9, 1, -6)]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_segments_match_a_plain_iteration(spark, request, which):
     tables = request.getfixturevalue(which)
