@@ -60,11 +60,6 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{base}/kestrel-work/{label}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path; other strings unchanged."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the path's own file system."""
     jvm = spark.sparkContext._jvm
@@ -105,4 +100,4 @@ def versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return {int(p.getName().removeprefix("version=")): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
 
 
-__all__ = ["get_session", "checkpoint_dir", "new_work_path", "path_exists", "create_file", "list_data_files", "local_path", "versions"]
+__all__ = ["get_session", "checkpoint_dir", "new_work_path", "path_exists", "create_file", "list_data_files", "versions"]

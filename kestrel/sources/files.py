@@ -13,13 +13,12 @@ cannot reach the file system they fall back to Spark's readers.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import drop_final_cr
 from kestrel.session import checkpoint_dir
+from kestrel.sources.filesystem import open_file
 
 
 def qualified_root(spark: SparkSession, root: str) -> str:
@@ -190,11 +189,10 @@ def _head_reader(n: int):
     def read(batches):
         import pandas as pd
 
-        cache: dict = {}
         for pdf in batches:
             paths, numbers, texts = [], [], []
             for uri, path in zip(pdf["_uri"], pdf["path"]):
-                with _open_by_uri(cache, uri) as fh:
+                with open_file(uri) as fh:
                     first = _first_lines(fh, n)
                 for i, raw in enumerate(first, start=1):
                     paths.append(path)
@@ -261,11 +259,10 @@ def _tail_lines_reader(n: int):
     def read(batches):
         import pandas as pd
 
-        cache: dict = {}
         for pdf in batches:
             paths, places, texts = [], [], []
             for uri, path, length in zip(pdf["_uri"], pdf["path"], pdf["length"]):
-                with _open_by_uri(cache, uri) as fh:
+                with open_file(uri) as fh:
                     last = _last_lines(fh, int(length), n)
                 for i, raw in enumerate(last):
                     paths.append(path)
@@ -276,36 +273,15 @@ def _tail_lines_reader(n: int):
     return read
 
 
-_URI = re.compile(r"\A([A-Za-z][A-Za-z0-9+.-]*):(//[^/]*)?(/.*)\Z", re.S)
-
-
-def _open_by_uri(cache: dict, uri: str):
-    """Open a file named by a Hadoop-style URI (``file:/a``, ``hdfs://nn/a``, ``s3a://b/k``) with pyarrow."""
-    import pyarrow.fs as pafs
-
-    m = _URI.match(uri)
-    if not m:
-        return pafs.LocalFileSystem().open_input_file(uri)
-    scheme, authority, path = m.group(1), m.group(2) or "", m.group(3)
-    key = (scheme, authority)
-    if key not in cache:
-        base_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-        fs, base = pafs.FileSystem.from_uri(f"{base_scheme}:{authority or '//'}/")
-        cache[key] = (fs, base.rstrip("/"))
-    fs, base = cache[key]
-    return fs.open_input_file(base + path)
-
-
 def _tail_reader(n_bytes: int):
     def read(batches):
         import pandas as pd
 
-        cache: dict = {}
         for pdf in batches:
             tails = []
             for uri, length in zip(pdf["_uri"], pdf["length"]):
                 start = max(0, int(length) - n_bytes)
-                with _open_by_uri(cache, uri) as fh:
+                with open_file(uri) as fh:
                     fh.seek(start)
                     tails.append(fh.read(int(length) - start))
             yield pd.DataFrame({"path": pdf["path"], "tail": tails})
@@ -334,7 +310,7 @@ def tails(spark: SparkSession, root: str, n_bytes: int = 1024) -> DataFrame:
 def _opens(uri: str) -> bool:
     """Whether pyarrow can open the file named by ``uri`` from this process."""
     try:
-        with _open_by_uri({}, uri):
+        with open_file(uri):
             return True
     except Exception:  # any failure means the file system is out of reach
         return False
