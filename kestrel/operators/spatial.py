@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.space import Boxes, squared_distances
+from kestrel.functions.space import Boxes, nearest_of
 from kestrel.session import new_work_path
 
 SITES_PER_BOX = 1_000
@@ -69,10 +69,15 @@ def match_nearest(points: DataFrame, sites: DataFrame, axes: Sequence[str], per_
             held = batch.column(0).flatten().to_numpy().reshape(-1, width)
             yield pa.RecordBatch.from_arrays([pa.array(boxes.of(held)), batch.column(0)], names=["box", "site"])
 
-    def first_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def placed_spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spots = batch.column(0).flatten().to_numpy().reshape(-1, width)
-            yield _questions(spots, np.full(len(spots), np.inf), boxes.of(spots))
+            yield pa.RecordBatch.from_arrays([pa.array(boxes.of(spots)), batch.column(0)], names=["box", "spot"])
+
+    def first_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spots = batch.column("spot").flatten().to_numpy().reshape(-1, width)
+            yield _questions(spots, np.full(len(spots), np.inf), batch.column("box").to_numpy())
 
     def answers(batches: Iterator[pa.RecordBatch], ask_others: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +86,7 @@ def match_nearest(points: DataFrame, sites: DataFrame, axes: Sequence[str], per_
                 spots, sites = spots.reshape(-1, width), sites.reshape(-1, width)
                 for first in range(0, len(spots), 1_000):
                     some, limit = spots[first:first + 1_000], limits[first:first + 1_000]
-                    away = squared_distances(some, sites)
-                    at = np.argmin(away, axis=1)
-                    away = away[np.arange(len(some)), at]
+                    away, at = nearest_of(some, sites)
                     near = away <= limit
                     yield _step(int(near.sum()), spot=_vectors(some[near]), dist=pa.array(away[near]), site=_vectors(sites[at[near]]))
                     if ask_others:
@@ -95,7 +98,11 @@ def match_nearest(points: DataFrame, sites: DataFrame, axes: Sequence[str], per_
     held = placed.mapInArrow(box_sites, "box long, site array<double>").groupBy("box").agg(
         F.flatten(F.sort_array(F.collect_list("site"))).alias("sites"))
     spots = known(points).select(place.alias("spot")).distinct()
-    asked = spots.mapInArrow(first_questions, STEP_SCHEMA).select("box", "spots", "limits")
+    path = new_work_path(spark, "spots")
+    spots.mapInArrow(placed_spots, "box long, spot array<double>").write.parquet(path)
+    # Sorted by box, the spots of a box ask its sites together; a box with very many spots is spread over tasks.
+    sorted_spots = spark.read.parquet(path).repartitionByRange("box", "spot").sortWithinPartitions("box")
+    asked = sorted_spots.mapInArrow(first_questions, STEP_SCHEMA).select("box", "spots", "limits")
     path = new_work_path(spark, "nearest")
     asked.join(held, "box").mapInArrow(lambda batches: answers(batches, True), STEP_SCHEMA).write.parquet(path)
     first = spark.read.parquet(path)

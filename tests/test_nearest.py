@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.functions.space import NearestTarget
+from kestrel.functions.space import Boxes, NearestTarget, nearest_of
 from kestrel.functions.vectors import nearest
+from kestrel.operators import spatial
 from kestrel.operators.kmeans import assign
 from kestrel.operators.spatial import match_nearest
+from kestrel.session import new_work_path
 
 
 def places(kind: str, count: int, seed: int) -> np.ndarray:
@@ -36,6 +38,23 @@ def test_sites_match_all_pairs(spark, kind):
         assert r.dist == away.min() and (r.site_x, r.site_y) == min(map(tuple, sites[away == r.dist]))
 
 
+def test_the_points_of_a_box_ask_together(spark, monkeypatch):
+    points, sites = np.random.default_rng(7).random((60_000, 2)), np.random.default_rng(8).random((1_000, 2))
+    stored = {}
+    monkeypatch.setattr(spatial, "new_work_path", lambda spark, label: stored.setdefault(label, new_work_path(spark, label)))
+    given = spark.createDataFrame(points.tolist(), "x double, y double")
+    match_nearest(given, spark.createDataFrame(sites.tolist(), "x double, y double"), ["x", "y"], per_box=10)
+    boxes = Boxes(sites, 10)
+    own = boxes.of(points)
+    held, away = boxes.of(sites), np.empty(len(points))
+    for b in np.unique(own):
+        away[own == b] = nearest_of(points[own == b], sites[held == b])[0]
+    row, box = boxes.within(points, away)
+    neighbours = {(own[r], b) for r, b in zip(row, box) if own[r] != b}
+    # A few more where a task's rows end within a box.
+    assert 0 < spark.read.parquet(stored["nearest"]).where("box is not null").count() <= 1.5 * len(neighbours)
+
+
 def test_no_sites_and_no_points(spark):
     some, none = spark.createDataFrame([(1.0, 2.0)], "x double, y double"), spark.createDataFrame([], "x double, y double")
     assert match_nearest(some, none, ["x", "y"]).count() == match_nearest(none, some, ["x", "y"]).count() == 0
