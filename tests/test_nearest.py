@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.space import Boxes, NearestTarget, nearest_of
 from kestrel.functions.vectors import nearest
 from kestrel.operators import spatial
-from kestrel.operators.kmeans import assign
+from kestrel.operators.kmeans import assign, iterate_sets
 from kestrel.operators.spatial import match_nearest
 from kestrel.session import new_work_path
 
@@ -78,3 +80,20 @@ def test_most_centroids_are_skipped():
     compared = np.diff(search.starts)[own].sum() + np.diff(search.starts)[box].sum()
     assert compared < 0.05 * 10_000 * len(points)
     assert (dist == ((points - search.targets[best]) ** 2).sum(axis=1)).mean() > 0.9
+
+
+def test_several_sets_with_very_many_centroids_iterate_together(spark):
+    points = np.random.default_rng(9).integers(0, 100, (2_000, 2)).astype(float)
+    sets = {k: (np.random.default_rng(k).random((k, 2)) * 100).tolist() for k in (1, 600, *range(30, 60))}
+    begun = time.monotonic()
+    got = iterate_sets(spark.createDataFrame(points.tolist(), "x double, y double"), ["x", "y"], sets, max_steps=8)
+    # Each set's centroids were once written out in the code of every step.
+    assert time.monotonic() - begun < 60
+    for k, centroids in sets.items():
+        centroids = np.array(centroids)
+        for _ in range(got[k].step):
+            best = np.square(points[:, None] - centroids).sum(axis=2).argmin(axis=1)
+            start, centroids = centroids, np.array([points[best == i].mean(axis=0) if (best == i).any() else c for i, c in enumerate(centroids)])
+        assert got[k].n_points == np.bincount(best, minlength=k).tolist()
+        assert np.allclose(got[k].centroids, centroids) and got[k].moved == pytest.approx(np.abs(start - centroids).max(), abs=1e-9)
+        assert sum(got[k].sse) == pytest.approx(np.square(points - centroids[best]).sum())
