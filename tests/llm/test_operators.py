@@ -7,6 +7,7 @@ import glob
 import hashlib
 import itertools
 import random
+import time
 import zlib
 
 import numpy as np
@@ -258,6 +259,20 @@ def test_answers_leave_in_bounded_batches():
     assert [len(held) for held in exchange.bounded(rows)] == [2, 2, 1]
 
 
+def test_answers_on_repeated_parts_do_not_walk_the_corpus_for_every_block():
+    rng, none = np.random.default_rng(1), np.zeros(0, np.uint32)
+    corpus = np.unique(rng.integers(0, 2**32, 400_000, dtype=np.uint32))
+    everything = [exchange.message(0, repeated_strings.PARTS, block, corpus, none) for block in (0, 1)]
+    few = [exchange.message(0, repeated_strings.PARTS, block, np.sort(rng.choice(corpus, 50)), none) for block in range(2, 2_000)]
+    phrases = [exchange.message(0, repeated_strings.PHRASES, 0, none.astype(np.uint64), none.astype(np.int64))]
+    begun = time.process_time()
+    found = [m for m in repeated_strings._first_documents(0, phrases + everything + few) if m["tag"] == repeated_strings.PARTS]
+    # Looking the parts up takes about a second; 2,000 walks through 400,000 parts take minutes.
+    assert time.process_time() - begun < 20
+    assert all(np.array_equal(np.frombuffer(m["a"], np.uint32), np.unique(np.frombuffer(asked["a"], np.uint32)))
+               for m, asked in zip(found, everything + few))
+
+
 def test_repeated_strings_match_brute_force(docs, none, rows):
     found = {r.id: bytes(r.kept) for r in repeated_strings.remove_repeats(docs).collect() if r.id is not None}
     seen: set[bytes] = set()
