@@ -191,7 +191,8 @@ def manifest_check(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     )
     known = (
         own.unionByName(ancestors)
-        .join(wanted, F.col("path") == F.col("_p"), "left_semi")
+        # Only the manifest's paths are held in memory; the listing, many times longer, passes by unsorted.
+        .join(wanted.hint("shuffle_hash"), F.col("path") == F.col("_p"), "left_semi")
         .groupBy("path")
         .agg(F.max("_is_dir").alias("_is_dir"), F.max("_is_file").alias("_is_file"))
         .withColumnRenamed("path", "_known")

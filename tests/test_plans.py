@@ -62,16 +62,26 @@ def test_each_line_is_split_once(spark, sf001):
         assert optimized(q(spark, sf001)).count("split(") == 1, q.__name__
 
 
-def test_manifest_folds_ancestors_before_they_are_shuffled(spark, sf001):
+def large_manifest_plan(spark, tables) -> list[str]:
+    """The plan of the manifest check where no side is small enough to broadcast."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {k: spark.conf.get(k) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        lines = plan(namespace.manifest_check(spark, sf001)).splitlines()
+        return plan(namespace.manifest_check(spark, tables)).splitlines()
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_manifest_check_does_not_sort_the_listing(spark, sf001):
+    joins = [line for line in large_manifest_plan(spark, sf001) if "LeftSemi" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_manifest_folds_ancestors_before_they_are_shuffled(spark, sf001):
+    lines = large_manifest_plan(spark, sf001)
     at = next(i for i, line in enumerate(lines) if "Generate explode" in line)
     above = [line for line in lines[:at] if "HashAggregate" in line or "Exchange" in line]
     assert "HashAggregate" in above[-1]
