@@ -321,6 +321,38 @@ def test_context_trees_predict_better_than_word_counts(spark, docs, none, rows):
     assert context_tree.score(none, F.lit(True)).count() == 0
 
 
+def weighted_likelihood(seen: list[tuple[bytes, int]], depth: int = 0) -> float:
+    """Likelihood of bits after their contexts under all context trees, straight from the definition."""
+    own, counts = 1.0, [0.5, 0.5]
+    for _, bit in seen:
+        own *= counts[bit] / sum(counts)
+        counts[bit] += 1
+    if depth == context_tree.DEPTH or not seen:
+        return own
+    children = itertools.groupby(sorted(seen, key=lambda s: s[0][depth]), key=lambda s: s[0][depth])
+    return own / 2 + np.prod([weighted_likelihood(list(held), depth + 1) for _, held in children]) / 2
+
+
+def test_bytes_are_weighted_over_contexts_of_every_length():
+    # Latest byte first.
+    contexts = [b"abcabca", b"abcabcb", b"abbbbbb", b"bbbbbbb", b"cabcabc"]
+    seen = {(c, byte): (3 * i + j) % 4 for i, c in enumerate(contexts) for j, byte in enumerate(b"ax")}
+    grams = np.array([int.from_bytes(c + bytes([byte])) for c, byte in seen], np.uint64)
+    counts = np.array(list(seen.values()))
+    known = context_tree.byte_log_probabilities(grams, counts)
+    for (context, byte), found in zip(seen, known):
+        expected = 1.0
+        for level in range(8):
+            held = [(c, other >> 7 - level & 1) for (c, other), n in seen.items() for _ in range(n) if other >> 8 - level == byte >> 8 - level]
+            expected *= weighted_likelihood([*held, (context, byte >> 7 - level & 1)]) / weighted_likelihood(held)
+        assert np.isclose(10 ** found, expected)
+    # Divided by their last two context bytes, grams get the same answers.
+    parts = [grams >> np.uint64(48) == p for p in np.unique(grams >> np.uint64(48))]
+    shallow = context_tree.shallow_guesses(sum(context_tree.shallow_sums(grams[p], counts[p]) for p in parts))
+    for p in parts:
+        assert np.allclose(context_tree.byte_log_probabilities(grams[p], counts[p], shallow), known[p])
+
+
 def test_byte_probabilities_of_a_context_add_up_to_one():
     rng = np.random.default_rng(5)
     context = np.uint64(int.from_bytes(b"gfedcba", "big") << 8)
