@@ -12,8 +12,8 @@ by writing the last of them:
 ``rejected``      lines that could not be used
 ``changes``       the transactions that the load added or replaced
 ``transactions``  the touched months, whole
-``ids``           the touched ranges of the lookup, whole
-``state``         which version holds each month and range now
+``ids``           what the load adds to the touched ranges of the lookup
+``state``         which versions hold each month and range now
 
 Readers follow the newest finished state, so they never see half a load, and
 a load that broke off leaves nothing behind that is read.  One load runs at a
@@ -22,6 +22,7 @@ time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ from kestrel.tables import table_path
 NO_MONTH = "none"
 # Ids are looked up in ranges of about a million, so new ids touch few ranges.
 RANGE_BITS = 20
+# A range of the lookup is written whole again once this many loads have added to it.
+MOST_VERSIONS = 32
 
 TABLE_SCHEMA = ("txn_id int, txn_date date, customer_id int, product_id int, category string, quantity int, price int, "
                 "file_path string, line_no bigint")
@@ -44,22 +47,23 @@ TABLE_SCHEMA = ("txn_id int, txn_date date, customer_id int, product_id int, cat
 PARTS = {"transactions": (TABLE_SCHEMA, "month", "string"),
          "ids": ("txn_id int, old_month string, old_file string, old_line bigint", "id_range", "int")}
 
-State = dict[tuple[str, str], int]
+# The part, the month or range, and a version that holds rows of it: one for a month, several for a range.
+State = set[tuple[str, str, int]]
 
 
 def current_state(spark: SparkSession, output_path: str) -> State:
-    """The version that holds each month and each range of ids; empty before the first load."""
+    """The versions that hold each month and each range of ids; empty before the first load."""
     finished = [n for n, done in versions(spark, f"{output_path}/state").items() if done]
     if not finished:
-        return {}
-    return {(r.part, r.value): r.version for r in spark.read.parquet(f"{output_path}/state/version={max(finished)}").collect()}
+        return set()
+    return {(r.part, r.value, r.version) for r in spark.read.parquet(f"{output_path}/state/version={max(finished)}").collect()}
 
 
 def _read_part(spark: SparkSession, output_path: str, state: State, part: str, values: Iterable[str] | None = None) -> DataFrame:
     """The current rows of one part, for all or the given months or ranges."""
     schema, column, kind = PARTS[part]
     wanted = None if values is None else set(values)
-    paths = [f"{output_path}/{part}/version={version}/{column}={value}" for (held, value), version in sorted(state.items())
+    paths = [f"{output_path}/{part}/version={version}/{column}={value}" for held, value, version in sorted(state)
              if held == part and (wanted is None or value in wanted)]
     schema = f"{schema}, {column} {kind}"
     if not paths:
@@ -77,6 +81,12 @@ def _write_part(rows: DataFrame, output_path: str, part: str, version: int) -> l
     return [str(r[0]) for r in written.select(column).distinct().collect()]
 
 
+def _latest(ids: DataFrame) -> DataFrame:
+    """One row for each id of the lookup: its last copy, which is the one in the table."""
+    last = F.max(F.struct("old_file", "old_line", "old_month", "id_range")).alias("_last")
+    return ids.groupBy("txn_id").agg(last).select("txn_id", "_last.*")
+
+
 def read_clean_transactions(spark: SparkSession, output_path: str) -> DataFrame | None:
     """The stored transactions with their ``month``, as of the newest finished load; None before the first."""
     state = current_state(spark, output_path)
@@ -108,7 +118,7 @@ def merge_transactions(lines: DataFrame, output_path: str) -> int:
     state = current_state(spark, output_path)
     # Months and ranges are few: a range is a million ids.
     ranges = {str(r[0]) for r in rows.select("id_range").distinct().collect()}
-    known = _read_part(spark, output_path, state, "ids", ranges).drop("id_range")
+    known = _latest(_read_part(spark, output_path, state, "ids", ranges)).drop("id_range")
     later = F.struct("file_path", "line_no") > F.struct(F.col("old_file").alias("file_path"), F.col("old_line").alias("line_no"))
     changes_path = f"{output_path}/changes/version={version}"
     rows.join(known, "txn_id", "left").where(F.col("old_month").isNull() | later).write.parquet(changes_path)
@@ -118,15 +128,16 @@ def merge_transactions(lines: DataFrame, output_path: str) -> int:
     ranges = {str(r[0]) for r in changes.select("id_range").distinct().collect()}
     replaced = changes.select("txn_id")
     table = _read_part(spark, output_path, state, "transactions", months).join(replaced, "txn_id", "left_anti")
-    ids = _read_part(spark, output_path, state, "ids", ranges).join(replaced, "txn_id", "left_anti")
-    now = {(part, value): at for (part, value), at in state.items() if value not in (months if part == "transactions" else ranges)}
-    for part, kept, fresh in (
-        ("transactions", table, changes.select(table.columns)),
-        ("ids", ids, changes.select("txn_id", F.col("month").alias("old_month"), F.col("file_path").alias("old_file"),
-                                    F.col("line_no").alias("old_line"), "id_range")),
-    ):
-        now |= {(part, value): version for value in _write_part(kept.unionByName(fresh), output_path, part, version)}
-    spark.createDataFrame([(*key, at) for key, at in now.items()], "part string, value string, version int").coalesce(1) \
+    # Most loads only add to the lookup, so that what is written grows with the load and not with the table.
+    held = Counter(value for part, value, _ in state if part == "ids")
+    crowded = {value for value in ranges if held[value] >= MOST_VERSIONS}
+    ids = changes.select("txn_id", F.col("month").alias("old_month"), F.col("file_path").alias("old_file"), F.col("line_no").alias("old_line"), "id_range")
+    if crowded:
+        ids = _latest(ids.unionByName(_read_part(spark, output_path, state, "ids", crowded)))
+    now = {(part, value, at) for part, value, at in state if value not in (months if part == "transactions" else crowded)}
+    for part, rows in (("transactions", table.unionByName(changes.select(table.columns))), ("ids", ids)):
+        now |= {(part, value, version) for value in _write_part(rows, output_path, part, version)}
+    spark.createDataFrame(sorted(now), "part string, value string, version int").coalesce(1) \
         .write.parquet(f"{output_path}/state/version={version}")
     return version
 

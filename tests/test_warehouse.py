@@ -78,6 +78,20 @@ def test_a_load_leaves_untouched_months_alone(spark, scratch):
     assert _rows(transaction_table.month_changes(spark, out, again)) == []
 
 
+def test_a_load_adds_to_the_lookup_what_it_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(transaction_table, "MOST_VERSIONS", 3)
+    out, written = f"{scratch}/out", []
+    # Made-up transactions: every load brings a new one and the first one again, later in another month.
+    for load in range(1, 6):
+        _write(f"{scratch}/{load}", f"{load}.csv", f"1,2024-0{load}-05,7,1,Books,2,{load}\n{load + 1},2024-01-05,7,1,Toys,1,5\n")
+        version = transaction_table.merge_transactions(transaction_table.read_input_lines(spark, f"{scratch}/{load}"), out)
+        written.append(spark.read.parquet(f"{out}/ids/version={version}").count())
+    # The fourth load finds three versions and writes the lookup whole.
+    assert written == [2, 2, 2, 5, 2]
+    table = transaction_table.read_clean_transactions(spark, out)
+    assert _rows(table.select("txn_id", "month", "price")) == [(1, "2024-05", 5), *[(i, "2024-01", 5) for i in range(2, 7)]]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_loading_folder_by_folder_adds_up(spark, request, which):
     tables = request.getfixturevalue(which)
