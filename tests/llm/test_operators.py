@@ -285,6 +285,21 @@ def test_repeated_strings_match_brute_force(docs, none, rows):
     assert repeated_strings.remove_repeats(none).count() == 0
 
 
+def test_repeated_strings_keep_little_beside_the_texts():
+    texts = [[f"{prose(b * 1000 + i, 300)} {prose(i, 20)} {prose(b * 1000 + i + 500, 300)}" for i in range(60)] for b in range(1, 4)]
+    blocks = [block_of(b, held) for b, held in enumerate(texts)]
+    size = lambda messages: sum(len(m[x]) for m in messages for x in "abcd" if m.get(x))
+    asked = [m for b in repeated_strings._ask(4)(exchange.batch_of([b]) for b in blocks) for m in b.to_pylist()]
+    answers = deliver(asked, repeated_strings._first_documents)
+    # Only phrases that a document repeats come back, and what a block keeps for later takes a few bytes per run.
+    assert size(m for m in answers if m["tag"] == repeated_strings.PHRASES) < size(m for m in asked if m["tag"] == repeated_strings.PHRASES) / 10
+    left = deliver(blocks + answers, repeated_strings._suffixes(4))
+    runs = sum(len(m["b"]) // 4 for m in left if m["tag"] == repeated_strings.SUFFIXES)
+    assert runs > 500 and size(m for m in left if m["tag"] == repeated_strings.DONE) < 4 * runs
+    found = deliver(blocks + deliver(left, repeated_strings._first_holders), repeated_strings._cut)
+    assert len(found) == 180 and all((r["n_removed"] > 0) == (r["id"] >= 10_000) for r in found)
+
+
 def test_a_common_line_does_not_gather_in_one_place():
     line = " ".join(VOCABULARY[:16])
     texts = [[f"{prose(b * 1000 + i, 40)} {line} {prose(b * 1000 + i + 500, 40)}" for i in range(300)] for b in range(1, 4)]
