@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -199,6 +200,15 @@ def test_toxicity_is_learnt(spark, docs, none, rows):
     assert toxicity.score(none, toxicity.train(none, labels.limit(0), F.lit(True))).count() == 0
 
 
+def test_fitting_toxicity_takes_little_memory_where_it_is_called(spark):
+    texts = spark.createDataFrame([(i, prose(i, 60), i % 2) for i in range(200)], "doc_id long, text string, toxic int")
+    tracemalloc.start()
+    model = toxicity.train(texts.select("doc_id", "text"), texts.select("doc_id", "toxic"), F.lit(True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.count_nonzero(model.weights) and peak < 5 * model.weights.nbytes
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 16))
